@@ -2,4 +2,4 @@
 SELECT id, review, category, aspect, sentiment, unnest(pieces) AS word,
        generate_subscripts(pieces, 1)::INTEGER AS pos,
        unnest(pieces[2:]) AS second_token, unnest(pieces[3:]) AS third_token
-FROM (SELECT *, regexp_extract_all(lower(review), '[^ ",()*]+') AS pieces FROM reviews)
+FROM token_lists

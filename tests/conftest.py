@@ -1,13 +1,18 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starword.runtime.session import build_session
+from tests import odd_rows
+from tests.support import tuples, write_dataset
 
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
+    # The tables are tiny, so quick compilation pays more than well-optimised code.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
@@ -15,23 +20,74 @@ SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+FIRST_ADDED_LINE = 10**9
+
+
+def sample(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+def sample_rows(scale: str, name: str) -> list[tuple]:
+    return tuples(pq.read_table(Path(sample(scale), f"{name}.parquet")))
+
+
+def with_odd_rows(scale: str, folder: Path) -> str:
+    def numbered(rows):
+        return [(line_no, *row) for line_no, row in enumerate(rows, FIRST_ADDED_LINE)]
+
+    added = {
+        "ratings": odd_rows.RATINGS,
+        "movies": numbered(odd_rows.MOVIES),
+        "users": numbered(odd_rows.USERS),
+        "reviews": odd_rows.REVIEWS,
+        "stopwords": list(zip(odd_rows.STOPWORDS)),
+        "rating_lines": numbered((2, line) for line in odd_rows.RATING_LINES),
+        "movie_lines": numbered(zip(odd_rows.MOVIE_LINES)),
+        "user_lines": numbered(zip(odd_rows.USER_LINES)),
+        "review_lines": numbered(zip(odd_rows.REVIEW_LINES)),
+    }
+    return write_dataset(folder, **{name: sample_rows(scale, name) + added[name] for name in added})
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("starword tests", SETTINGS)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    """The smallest sample, as it is."""
+    return sample("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    """The smallest sample, with the odd rows added."""
+    return with_odd_rows("sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def medium_data(spark, tmp_path_factory) -> str:
+    """A sample that is large enough to learn from, with the odd rows added."""
+    return with_odd_rows("sf0.01", tmp_path_factory.mktemp("medium"))
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def skewed_data(spark, tmp_path_factory) -> str:
+    """Ratings of which one user gave a third, and one movie got another third."""
+    ratings = [
+        (1 if number % 3 == 0 else user, 1 if number % 3 == 1 else movie, *rest)
+        for number, (user, movie, *rest) in enumerate(sample_rows("sf0.01", "ratings"))
+    ]
+    return write_dataset(
+        tmp_path_factory.mktemp("skewed"),
+        ratings=ratings,
+        movies=[*sample_rows("sf0.01", "movies"), (FIRST_ADDED_LINE, 1, "Hit (2020)", "A|B")],
+        users=[*sample_rows("sf0.01", "users"), (FIRST_ADDED_LINE, 1, "F", 30, 1, "0")],
+    )
 
 
 @pytest.fixture
