@@ -44,13 +44,13 @@ def merge_catalog(spark: SparkSession, movie_file: str, table: str, delivery: st
 def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each user's latest rating of each movie."""
     schema = "user_id bigint, movie_id bigint, rating double, ts bigint, source string"
-    return KeyedTable(spark, path, schema, ("user_id", "movie_id"))
+    return KeyedTable(spark, path, schema, ("user_id", "movie_id"), merges.latest_ratings)
 
 
 def start_current_ratings(ratings: DataFrame, table: str) -> None:
     """Fill a new table of current ratings from the stored ratings."""
     rows = merges.rating_candidates(ratings, merges.STORED)
-    current_ratings_table(ratings.sparkSession, table).merge(HISTORY, rows, merges.latest_ratings)
+    current_ratings_table(ratings.sparkSession, table).merge(HISTORY, rows)
 
 
 def merge_current_ratings(
@@ -60,7 +60,7 @@ def merge_current_ratings(
     require_inputs(spark, *rating_files)
     current = current_ratings_table(spark, table)
     rows = merges.rating_candidates(text_files.read_ratings(spark, rating_files), merges.DELIVERED)
-    current.merge(delivery, rows, merges.latest_ratings)
+    current.merge(delivery, rows)
     return current.read()
 
 
@@ -70,14 +70,14 @@ def movie_totals_table(spark: SparkSession, path: str) -> KeyedTable:
         "movie_id bigint, total_ratings bigint, rating_sum double, avg_rating double, "
         "num_shards bigint, last_shard int"
     )
-    return KeyedTable(spark, path, schema, ("movie_id",))
+    return KeyedTable(spark, path, schema, ("movie_id",), merges.pooled_shard_totals)
 
 
 def add_shard_totals(ratings: DataFrame, shard: int, table: str) -> DataFrame:
     """Add the ratings of one shard to the movie totals, unless that shard is in them already."""
     totals = movie_totals_table(ratings.sparkSession, table)
     rows = movie_totals(ratings).withColumns({"num_shards": F.lit(1), "last_shard": F.lit(shard)})
-    totals.merge(f"shard-{shard}", rows, merges.pooled_shard_totals)
+    totals.merge(f"shard-{shard}", rows)
     return totals.read()
 
 

@@ -50,7 +50,7 @@ def discover_topics(
     if not vocabulary:
         return Topics(*[spark.createDataFrame([], s) for s in (THEMES_SCHEMA, MIXES_SCHEMA)])
 
-    documents = counter.transform(texts).select("id", "features")
+    documents = materialize(counter.transform(texts).select("id", "features"))
     sampled_part = min(1.0, TEXTS_PER_UPDATE / texts.count())
     model = LDA(
         k=topics, maxIter=iterations, subsamplingRate=sampled_part, learningOffset=1.0, seed=seed

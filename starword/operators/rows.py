@@ -17,6 +17,14 @@ def filter_above(df: DataFrame, measure: str, threshold: float) -> DataFrame:
     return df.where(F.col(measure) > threshold)
 
 
+def explode_with_total(values: Column) -> Column:
+    """A generator of one row for each string in an array, and a null one that stands for all.
+
+    Grouping by it gives a total in which every input row counts once, however many values it has.
+    """
+    return F.explode(F.array_append(F.coalesce(values, F.array()), F.lit(None).cast("string")))
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once for a row.
 

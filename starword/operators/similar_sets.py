@@ -1,14 +1,15 @@
 """Pairs of nearly equal sets, found by MinHash banding and then checked exactly.
 
-A set is the rows of one ``owner``, each with an ``item``. Sets stay rows throughout, so a very
-large one is no harder than many small ones.
+A set is the rows of one ``owner``, each with an ``item``. No step needs a whole set in one
+place, so a very large one is no harder than many small ones.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starword.functions.minhash import band_buckets, minhash
 from starword.operators.joins import lookup
 from starword.operators.tiles import tiled_self_join, with_large_group_size
 from starword.runtime.scratch import materialize, spool
@@ -20,6 +21,7 @@ MISS_RATE = 0.01
 MIN_ITEMS_PER_BAND = 3
 # From this many common items on, that rule costs a true pair under 3% of its matching bands.
 MIN_OVERLAP_FOR_BAND_RULE = 8
+ITEMS_PER_PART = 2048
 
 _PAIR = ["owner_a", "owner_b"]
 
@@ -57,28 +59,45 @@ def _fingerprints(members: DataFrame) -> DataFrame:
 
 
 def _pairs_sharing_a_band(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
-    bands = F.explode(F.sequence(F.lit(1), F.lit(band_count(min_jaccard)))).alias("band")
-    picks = [
-        F.min_by("item", F.xxhash64(F.lit(row), "band", "item")) for row in range(HASHES_PER_BAND)
-    ]
-    signatures = (
-        members.select("*", bands).groupBy("owner", "size", "band").agg(F.array(picks).alias("picks"))
-    )
+    bands = band_count(min_jaccard)
     least_overlap = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard))
-    if least_overlap >= MIN_OVERLAP_FOR_BAND_RULE:
-        signatures = signatures.where(F.size(F.array_distinct("picks")) >= MIN_ITEMS_PER_BAND)
-    buckets = materialize(
-        signatures.select(F.xxhash64("band", "picks").alias("bucket"), "owner", "size")
-    )
-    pairs = tiled_self_join(with_large_group_size(buckets, ["bucket"]), ["bucket"], "owner")
+    min_items = MIN_ITEMS_PER_BAND if least_overlap >= MIN_OVERLAP_FOR_BAND_RULE else 1
+    bucket = F.explode(band_buckets(F.col("signature"), bands, HASHES_PER_BAND, min_items))
+    signed = _signatures(members, bands * HASHES_PER_BAND)
+    buckets = materialize(signed.select(bucket.alias("bucket"), "owner", "size"))
+
+    pairs = tiled_self_join(_sharing(buckets, "bucket"), ["bucket"], "owner")
     sizes_allow_it = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard
     return spool(pairs.where(sizes_allow_it).drop("bucket").distinct())
 
 
+def _signatures(members: DataFrame, length: int) -> DataFrame:
+    """Each set's MinHash ``signature``. A large set is signed in parts, which are then merged."""
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_PART)).alias("part")
+    signature = minhash(F.collect_list(F.xxhash64("item")), length).alias("signature")
+    parts = members.groupBy("owner", "size", part).agg(signature).drop("part")
+
+    signatures = F.collect_list("signature")
+    lowest = F.aggregate(signatures, signatures[0], lambda a, b: F.zip_with(a, b, _least))
+    is_whole = F.col("size") <= ITEMS_PER_PART
+    merged = parts.where(~is_whole).groupBy("owner", "size").agg(lowest.alias("signature"))
+    return parts.where(is_whole).unionByName(merged)
+
+
+def _least(a: Column, b: Column) -> Column:
+    return F.least(a, b)
+
+
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their key with another, which are few, with their ``group_size``."""
+    return with_large_group_size(rows, [key], above=1).dropna(subset="group_size")
+
+
 def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Count the items that each candidate pair has in common."""
     items_a, items_b = (members.select(F.col("owner").alias(side), "item") for side in _PAIR)
-    shared = lookup(items_a, candidates, ["owner_a"]).join(items_b, ["owner_b", "item"], "left_semi")
+    offered = lookup(items_a, candidates, ["owner_a"])
+    shared = offered.join(items_b, ["owner_b", "item"], "left_semi")
     counted = shared.groupBy(*_PAIR, "size_a", "size_b").agg(F.count("*").alias("common"))
     either = F.col("size_a") + F.col("size_b") - F.col("common")
     return counted.select(*_PAIR, "common", (F.col("common") / either).alias("jaccard"))
@@ -95,5 +114,5 @@ def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _equal_pairs(sets: DataFrame) -> DataFrame:
-    pairs = tiled_self_join(with_large_group_size(sets, ["fingerprint"]), ["fingerprint"], "owner")
+    pairs = tiled_self_join(_sharing(sets, "fingerprint"), ["fingerprint"], "owner")
     return pairs.select(*_PAIR, F.col("size_a").alias("common"), F.lit(1.0).alias("jaccard"))

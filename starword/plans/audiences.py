@@ -7,6 +7,7 @@ from starword.functions.movies import release_decade
 from starword.operators.aggregates import mean_and_count, pooled_totals
 from starword.operators.joins import lookup
 from starword.operators.ranking import top_k_per_group
+from starword.operators.rows import explode_with_total
 from starword.plans.rating_steps import (
     SEGMENT_FALLBACKS,
     attributed_ratings,
@@ -19,6 +20,13 @@ from starword.plans.rating_steps import (
 from starword.runtime.scratch import materialize, spool
 
 
+def segment_totals(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Count, sum and mean of each movie's ratings by gender and age group. Unlisted users drop."""
+    segments = user_segments(users).fillna(SEGMENT_FALLBACKS)
+    rated = enrich_ratings(attributed_ratings(ratings), segments, "user_id")
+    return mean_and_count(rated, ["movie_id", "gender", "age_group"])
+
+
 def genre_demographic_cube(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, mean and distinct users by genre, gender and age group, with all subtotals.
 
@@ -28,7 +36,7 @@ def genre_demographic_cube(ratings: DataFrame, users: DataFrame, movies: DataFra
     """
     listed = genre_lists(movies).where(F.size("genres") > 0)
     rated = enrich_ratings(attributed_ratings(ratings), listed, "movie_id")
-    votes = rated.select("user_id", "rating", _genres_and_total())
+    votes = rated.select("user_id", "rating", explode_with_total(F.col("genres")).alias("genre"))
     cells = (
         mean_and_count(votes, ["user_id", "genre"])
         .join(user_segments(users).fillna(SEGMENT_FALLBACKS), "user_id")
@@ -122,7 +130,7 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     pairs = mean_and_count(attributed_ratings(ratings), ["user_id", "movie_id"])
     per_genre = (
         lookup(pairs, movie_facts, ["movie_id"])
-        .select("*", _genres_and_total())
+        .select("*", explode_with_total(F.col("genres")).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(
             *pooled_totals(),
@@ -134,20 +142,14 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     def overall(column: str) -> Column:
         return F.max(F.when(F.col("genre").isNull(), F.col(column)))
 
-    most_rated_first = F.when(F.col("genre").isNotNull(), F.struct(-F.col("total_ratings"), "genre"))
+    most_rated_first = F.struct(-F.col("total_ratings"), "genre")
     return per_genre.groupBy("user_id").agg(
         *[overall(name).alias(name) for name in ("total_ratings", "num_movies", "avg_rating")],
         (overall("crowd_sum") / overall("total_ratings")).alias("crowd_avg"),
-        F.min(most_rated_first)["genre"].alias("top_genre"),
+        F.min(F.when(F.col("genre").isNotNull(), most_rated_first))["genre"].alias("top_genre"),
     )
 
 
-def _genres_and_total() -> Column:
-    """One ``genre`` for each entry of ``genres``, and a null one that stands for all together."""
-    entries = F.coalesce("genres", F.array())
-    return F.explode(F.array_append(entries, F.lit(None).cast("string"))).alias("genre")
-
-
 def _variance_of_mean(value: Column) -> Column:
     """Exactly 0 for equal values, where merging partial variances could leave rounding noise."""
     varies = F.min(value) < F.max(value)

@@ -16,7 +16,7 @@ from starword.plans.review_words import (
     word_sequences,
 )
 from starword.plans.vocabulary import reviews_per_word
-from starword.runtime.scratch import materialize
+from starword.runtime.scratch import materialize, spool
 
 
 def distinctive_words_per_category(
@@ -24,11 +24,12 @@ def distinctive_words_per_category(
 ) -> DataFrame:
     """Each category's ``k`` top words by TF-IDF, which weights down words that all reviews use."""
     used = reviews.dropna(subset=["id", "category"])
-    spread, total_reviews = reviews_per_word(used, stopwords)
+    holders = reviews_per_word(used, stopwords)
+    total_reviews = holders.where(F.col("word").isNull()).select("num_reviews").scalar()
     score = F.col("freq") * F.log(total_reviews / F.col("num_reviews"))
     scored = (
         word_counts(clean_review_tokens(used, stopwords), "category")
-        .join(spread, "word")
+        .join(holders, "word")
         .select("category", "word", "freq", "num_reviews", score.alias("score"))
     )
     return top_k_per_group(scored, ["category"], F.round("score", 6), k, "word")
@@ -76,23 +77,23 @@ def category_keyword_centrality(
     damping: float = 0.85,
 ) -> DataFrame:
     """Each category's ``k`` top words by TextRank over the network of neighbouring words."""
-    links = materialize(neighbouring_words(reviews, stopwords))
-    links = both_directions(links, "word", "neighbour")
+    words, links = _numbered(neighbouring_words(reviews, stopwords))
 
-    def scored(rows: DataFrame, word: str, score: Column) -> DataFrame:
-        # Links go both ways, so the weight that reaches a word is also the weight that leaves it.
-        words = rows.groupBy("category", F.col(word).alias("word"))
-        return words.agg(score.alias("score"), (score / F.sum("weight")).alias("score_per_weight"))
+    def with_score(score: Column, total_weight: Column) -> list[Column]:
+        return [score.alias("score"), (score / total_weight).alias("score_per_weight")]
 
-    with RepeatedLookup(links, ["category", "word"]) as network:
+    # Links go both ways, so the weight that reaches a word is also the weight that leaves it.
+    inflow = F.sum(F.col("score_per_weight") * F.col("weight"))
+    updated = with_score((1 - damping) + damping * inflow, F.sum("weight"))
+    with RepeatedLookup(links, ["node"]) as network:
 
         def step(scores: DataFrame) -> DataFrame:
-            inflow = F.sum(F.col("score_per_weight") * F.col("weight"))
-            return scored(network.join(scores), "neighbour", (1 - damping) + damping * inflow)
+            return network.join(scores).groupBy(F.col("to_node").alias("node")).agg(*updated)
 
-        scores = iterate(scored(links, "word", F.lit(1.0)), step, iterations)
-    scores = scores.select("category", "word", "score")
-    return top_k_per_group(scores, ["category"], F.round("score", 6), k, "word")
+        start = words.select("node", *with_score(F.lit(1.0), F.col("total_weight")))
+        scores = iterate(start, step, iterations)
+    scored = words.join(scores, "node").select("category", "word", "score")
+    return top_k_per_group(scored, ["category"], F.round("score", 6), k, "word")
 
 
 def neighbouring_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -101,9 +102,9 @@ def neighbouring_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     Each pair appears once, with ``word`` before ``neighbour`` in sort order.
     """
     texts = word_sequences(distinct_texts(reviews, "category"), stopwords)
-    adjacent = texts.select("category", F.inline(runs(F.col("words"), 2)).alias("word", "next_word"))
     return (
-        adjacent.where(F.col("word") != F.col("next_word"))
+        texts.select("category", F.inline(runs(F.col("words"), 2)).alias("word", "next_word"))
+        .where(F.col("word") != F.col("next_word"))
         .groupBy(
             "category",
             F.least("word", "next_word").alias("word"),
@@ -111,3 +112,18 @@ def neighbouring_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("weight"))
     )
+
+
+def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words with a ``node`` number each, and the links both ways between these numbers.
+
+    Numbers are joined and shuffled at half the cost of two strings, in every iteration.
+    """
+    pairs = materialize(pairs)
+    ends = both_directions(pairs, "word", "neighbour").groupBy("category", "word")
+    totals = ends.agg(F.sum("weight").alias("total_weight"))
+    words = spool(totals.withColumn("node", F.monotonically_increasing_id()))
+    for word, node in [("word", "node"), ("neighbour", "to_node")]:
+        numbers = words.drop("total_weight").toDF("category", word, node)
+        pairs = lookup(pairs, numbers, ["category", word])
+    return words, both_directions(pairs.select("node", "to_node", "weight"), "node", "to_node")

@@ -15,7 +15,7 @@ from starword.operators.joins import lookup
 from starword.operators.ranking import order_by_count, top_k_per_group
 from starword.operators.rows import filter_above
 from starword.plans.review_labels import NEGATIVE, POSITIVE, filter_sentiment
-from starword.runtime.sizing import estimated_bytes
+from starword.runtime.sizing import estimated_bytes, spread
 
 FREQUENT_ABOVE = 500
 TOP_WORDS = 5
@@ -65,7 +65,7 @@ def clean_review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def distinct_texts(reviews: DataFrame, *labels: str) -> DataFrame:
     """Each combination of ``id``, the given labels and ``review`` once, if none of them is null."""
-    return reviews.select("id", *labels, "review").dropna().distinct()
+    return spread(reviews.select("id", *labels, "review").dropna().distinct())
 
 
 def word_sequences(

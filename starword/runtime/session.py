@@ -16,6 +16,7 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sketches per genre and year make a few hundred groups; past this limit Spark sorts the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets all iterations of a loop share one compiled class instead of each compiling its own.

@@ -28,9 +28,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Share a small, densely compressed input among the cores before costly work on each row.
 
-    A large input is returned as it is, so this never adds a large shuffle.
+    An input that is large, or has a file for every core, is returned as it is, so this never adds
+    a large shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else df
+    if size >= cores * AMPLE_BYTES_PER_CORE or tasks <= max(len(df.inputFiles()), 1):
+        return df
+    return df.repartition(tasks)

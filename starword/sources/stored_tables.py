@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 from starword.operators.ranking import rows_at_max
 from starword.operators.rows import union_shards
 from starword.runtime.filesystem import SUCCESS_MARKER, glob, join_path
-from starword.runtime.scratch import cached
-from starword.runtime.sizing import estimated_bytes
+from starword.runtime.sizing import estimated_bytes, fits_broadcast
 from starword.sources.sinks import WRITE_MARKER
 
 SNAPSHOT = "snapshot"
@@ -87,64 +86,52 @@ class AppendTable(_StepTable):
 
 @dataclass(frozen=True)
 class KeyedTable(_StepTable):
-    """A table in which a step replaces all rows of the keys that it brings. Null is a key too.
+    """A table whose steps merge rows by key. Null is a key too.
 
-    Steps on a large table write only the keys that they touch, and reading lays these changes over
-    the last full snapshot. After ``max_changes`` of them, the next step writes a new snapshot. A
-    table of up to ``rewrite_bytes`` is cheaper to write whole in every merge.
+    ``combine`` reduces rows of the table's schema to the rows that each key should have. It must
+    treat keys independently, and give the same result when applied in stages. Without it, the rows
+    of a step replace all earlier rows of their keys.
+
+    A merge into a large table neither reads nor rewrites what is stored: it writes its own rows,
+    and reading folds them into the last full snapshot. After ``max_changes`` such steps the next
+    one writes a new snapshot. A table of up to ``rewrite_bytes`` gets a snapshot in every step.
     """
 
     keys: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 16
-    rewrite_bytes: int = 256 * 1024 * 1024
+    rewrite_bytes: int = 1024 * 1024
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._live_commits()
-        if not changes:
-            return self._scan(snapshot)
-        versions = union_shards(
-            *[self._scan([c]).withColumn("_version", F.lit(c.number)) for c in changes]
-        )
-        newest = rows_at_max(versions, "_version", self.keys).drop("_version")
-        return self._by_key(self._scan(snapshot), versions, "left_anti").unionByName(newest)
+        live = self._live_commits()
+        if len(live) <= 1:
+            return self._scan(live)
+        changed_keys = self._scan(live[1:]).select(*self.keys)
+        if not fits_broadcast(changed_keys):
+            return self._fold([self._scan([commit]) for commit in live])
+        untouched = self._by_key(self._scan(live[:1]), changed_keys, "left_anti")
+        return untouched.unionByName(self.read_keys_of(changed_keys))
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
-        return self._by_key(self.read(), rows, "left_semi")
+        versions = [self._scan([commit]) for commit in self._live_commits()]
+        matching = [self._by_key(version, rows, "left_semi") for version in versions]
+        return self._fold(matching) if matching else self._scan([])
 
     def replace(self, step: str, rows: DataFrame) -> None:
         """Make these rows the whole table, unless this step has been applied."""
         self._commit(step, SNAPSHOT, rows)
 
-    def upsert(self, step: str, rows: DataFrame) -> None:
-        """Insert the rows, in place of any with their keys, unless this step has been applied."""
-        snapshot, changes = self._live_commits()
-        if not snapshot:
-            self.replace(step, rows)
-        elif len(changes) < self.max_changes:
-            self._commit(step, CHANGES, rows)
-        else:
-            current = self.read()
-            with cached(rows.select(*current.columns)) as new:
-                self.replace(step, self._by_key(current, new, "left_anti").unionByName(new))
-
-    def merge(self, step: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold new rows into the stored ones, unless this step has been applied.
-
-        ``combine`` reduces rows of the table's schema to the rows that each key should have. It
-        must treat keys independently, and give the same result when applied in stages.
-        """
-        if step in self.applied_steps():
-            return
-        snapshot, changes = self._live_commits()
-        stored = self._scan(snapshot + changes)
+    def merge(self, step: str, rows: DataFrame) -> None:
+        """Merge rows into the table, unless this step has been applied."""
+        live = self._live_commits()
+        stored = self._scan(live)
         rows = rows.select(*stored.columns)
-        if not snapshot or estimated_bytes(stored) <= self.rewrite_bytes:
-            self.replace(step, combine(self.read().unionByName(rows)))
+        if 0 < len(live) <= self.max_changes and estimated_bytes(stored) > self.rewrite_bytes:
+            self._commit(step, CHANGES, self._fold([rows]))
         else:
-            with cached(combine(rows)) as new:
-                self.upsert(step, combine(self.read_keys_of(new).unionByName(new)))
+            self.replace(step, self._fold([*[self._scan([commit]) for commit in live], rows]))
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the last snapshot, whose data files a retention job may remove.
@@ -154,10 +141,19 @@ class KeyedTable(_StepTable):
         commits = self._commits()
         return [commit.folder for commit in commits[: _last_snapshot(commits)]]
 
-    def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
+    def _live_commits(self) -> list[_Commit]:
+        """The last snapshot and the changes after it."""
         commits = self._commits()
-        live = commits[_last_snapshot(commits) :]
-        return live[:1], live[1:]
+        return commits[_last_snapshot(commits) :]
+
+    def _fold(self, versions: list[DataFrame]) -> DataFrame:
+        """Reduce sets of rows, oldest first, to the rows that hold."""
+        if self.combine:
+            return self.combine(union_shards(*versions)).select(*versions[0].columns)
+        if len(versions) == 1:
+            return versions[0]
+        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
+        return rows_at_max(union_shards(*numbered), "_version", self.keys).drop("_version")
 
     def _by_key(self, stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self.keys])

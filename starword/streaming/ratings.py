@@ -1,30 +1,21 @@
 """Live rating figures. Each function starts its stream and returns at once."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starword.functions.parsing import is_finite
-from starword.operators.aggregates import mean_and_count, pooled_totals
-from starword.plans import trends
-from starword.plans.rating_steps import (
-    SEGMENT_FALLBACKS,
-    attach_titles,
-    attributed_ratings,
-    enrich_ratings,
-    movie_totals,
-    user_segments,
-)
+from starword.operators.aggregates import pooled_totals
+from starword.plans import audiences, trends
+from starword.plans.rating_steps import attach_titles, attributed_ratings, movie_totals
 from starword.runtime.filesystem import join_path
 from starword.runtime.scratch import cached
 from starword.sources.records import parse_ratings
 from starword.sources.stored_tables import AppendTable, KeyedTable
-from starword.streaming.runner import (
-    BatchHandler,
-    LiveResult,
-    append_to_parquet,
-    first_sightings,
-    maintain,
-)
+from starword.streaming.runner import LiveResult, append_to_parquet, first_sightings, maintain
 
 TOTALS = "total_ratings bigint, rating_sum double, avg_rating double"
 RATING_IDENTITY = ("user_id", "movie_id", "rating", "ts")
@@ -35,15 +26,16 @@ def movie_rating_stats(
 ) -> LiveResult:
     """Keep each movie's title, count and mean current from a stream of raw rating lines.
 
-    The totals are Spark's own state, and each batch writes only the movies that it changed.
+    The totals are Spark's own state, and each batch hands on only the movies that it changed.
     """
     schema = "movie_id bigint, title string, total_ratings bigint, avg_rating double"
     stats = KeyedTable(lines.sparkSession, join_path(output, "movies"), schema, ("movie_id",))
 
     def apply(step: str, changed: DataFrame) -> None:
-        stats.upsert(step, attach_titles(changed, movies))
+        stats.merge(step, attach_titles(changed, movies))
 
-    return LiveResult([maintain(movie_totals(parse_ratings(lines)), stats, apply, every)], stats.read)
+    totals = movie_totals(parse_ratings(lines))
+    return LiveResult([maintain(totals, stats, apply, every)], stats.read)
 
 
 def distinct_ratings(ratings: DataFrame, output: str, every: str | None = None) -> LiveResult:
@@ -68,41 +60,27 @@ def genre_daily_ratings(
     ratings: DataFrame, movies: DataFrame, output: str, every: str | None = None
 ) -> LiveResult:
     """Keep the count and mean of each genre and UTC day current. A late rating corrects its day."""
-    schema = f"genre string, rating_date date, {TOTALS}"
-    keys = ("genre", "rating_date")
-    days = KeyedTable(ratings.sparkSession, join_path(output, "genre_days"), schema, keys)
-
-    def apply(step: str, batch: DataFrame) -> None:
-        _add_totals(days, step, trends.genre_daily_ratings(batch, movies))
-
-    return _live_totals(ratings, days, apply, every)
+    days = _totals_table(
+        ratings.sparkSession, join_path(output, "genre_days"), "genre string, rating_date date"
+    )
+    return _live_totals(ratings, days, partial(trends.genre_daily_ratings, movies=movies), every)
 
 
 def segment_ratings(
     ratings: DataFrame, users: DataFrame, output: str, every: str | None = None
 ) -> LiveResult:
     """Keep each movie's count and mean by gender and age group current. Unlisted users drop."""
-    schema = f"movie_id bigint, gender string, age_group string, {TOTALS}"
-    keys = ("movie_id", "gender", "age_group")
-    cells = KeyedTable(ratings.sparkSession, join_path(output, "segments"), schema, keys)
-    segments = user_segments(users).fillna(SEGMENT_FALLBACKS)
-
-    def apply(step: str, batch: DataFrame) -> None:
-        rated = enrich_ratings(attributed_ratings(batch), segments, "user_id")
-        _add_totals(cells, step, mean_and_count(rated, keys))
-
-    return _live_totals(ratings, cells, apply, every)
+    keys = "movie_id bigint, gender string, age_group string"
+    cells = _totals_table(ratings.sparkSession, join_path(output, "segments"), keys)
+    return _live_totals(ratings, cells, partial(audiences.segment_totals, users=users), every)
 
 
 def rating_sessions(ratings: DataFrame, output: str, every: str | None = None) -> LiveResult:
     """Keep each user's sittings current. A late rating may extend one, or join two into one."""
     schema = f"user_id bigint, first_ts bigint, last_ts bigint, {TOTALS}"
-    sessions = KeyedTable(ratings.sparkSession, join_path(output, "sessions"), schema, ("user_id",))
-
-    def apply(step: str, batch: DataFrame) -> None:
-        sessions.merge(step, trends.single_rating_sessions(batch), trends.merge_sessions)
-
-    return _live_totals(ratings, sessions, apply, every)
+    path = join_path(output, "sessions")
+    sessions = KeyedTable(ratings.sparkSession, path, schema, ("user_id",), trends.merge_sessions)
+    return _live_totals(ratings, sessions, trends.single_rating_sessions, every)
 
 
 def current_movie_ratings(ratings: DataFrame, output: str, every: str | None = None) -> LiveResult:
@@ -124,12 +102,9 @@ def current_movie_ratings(ratings: DataFrame, output: str, every: str | None = N
         join_path(output, "movies"),
         f"movie_id bigint, {TOTALS}, changed_users bigint",
         ("movie_id",),
+        _pool_entries,
     )
 
-    def pool(entries: DataFrame) -> DataFrame:
-        changed_users = F.sum("changed_users").alias("changed_users")
-        return entries.groupBy("movie_id").agg(*pooled_totals(), changed_users)
-
     def apply(step: str, batch: DataFrame) -> None:
         offered = attributed_ratings(batch).select(*RATING_IDENTITY, F.lit(False).alias("changed"))
         with (
@@ -137,8 +112,8 @@ def current_movie_ratings(ratings: DataFrame, output: str, every: str | None = N
             cached(votes.read_keys_of(new)) as before,
             cached(_winning_votes(before.unionByName(new))) as after,
         ):
-            movies.merge(step, _entries(after, 1).unionByName(_entries(before, -1)), pool)
-            votes.upsert(step, after)
+            movies.merge(step, _entries(after, 1).unionByName(_entries(before, -1)))
+            votes.merge(step, after)
 
     def read() -> DataFrame:
         return movies.read().drop("rating_sum").withColumnRenamed("total_ratings", "num_users")
@@ -167,13 +142,27 @@ def _entries(votes: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_totals(table: KeyedTable, step: str, totals: DataFrame) -> None:
-    table.merge(step, totals, lambda rows: rows.groupBy(*table.keys).agg(*pooled_totals()))
+def _pool_entries(entries: DataFrame) -> DataFrame:
+    changed_users = F.sum("changed_users").alias("changed_users")
+    return entries.groupBy("movie_id").agg(*pooled_totals(), changed_users)
+
+
+def _totals_table(spark: SparkSession, path: str, key_schema: str) -> KeyedTable:
+    """A table of counts, sums and means that add up by key."""
+    keys = tuple(StructType.fromDDL(key_schema).fieldNames())
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*keys).agg(*pooled_totals())
+
+    return KeyedTable(spark, path, f"{key_schema}, {TOTALS}", keys, add_up)
 
 
 def _live_totals(
-    ratings: DataFrame, table: KeyedTable, apply: BatchHandler, every: str | None
+    ratings: DataFrame,
+    table: KeyedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    every: str | None,
 ) -> LiveResult:
-    """Maintain a table of totals, whose sums are kept for merging but left out of the result."""
-    query = maintain(ratings, table, apply, every)
+    """Merge a summary of each batch into a table. Its sums serve merging, and are not shown."""
+    query = maintain(ratings, table, lambda step, batch: table.merge(step, summarize(batch)), every)
     return LiveResult([query], lambda: table.read().drop("rating_sum"))

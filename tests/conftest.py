@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     # The tables are tiny, so quick compilation pays more than well-optimised code.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",

@@ -29,40 +29,48 @@ def kinds(path: Path) -> list[str]:
     ids=["small table", "large table"],
 )
 def test_merges_add_up_and_apply_once(spark, tmp_path, rewrite_bytes, expected_kinds):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), 2, rewrite_bytes)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), add_up, 2, rewrite_bytes)
     deliveries = [["a", "a", "b", None], ["a", "c"], [None, "c", "d"], ["b"], ["a", None]]
     totals = Counter()
     for number, keys in enumerate(deliveries):
         rows = frame(spark, [(key, 1) for key in keys], SCHEMA)
-        table.merge(f"step-{number}", rows, add_up)
-        table.merge("step-0", rows, add_up)
+        table.merge(f"step-{number}", rows)
+        table.merge("step-0", rows)
         totals.update(keys)
         assert_same_rows(table.read(), totals.items())
     assert kinds(tmp_path) == expected_kinds
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_writes_no_others(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
-    table.upsert("first", frame(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA))
-    table.upsert("second", frame(spark, [("a", 4), ("a", 5)], SCHEMA))
+def test_without_a_rule_a_step_replaces_its_keys_and_writes_no_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), rewrite_bytes=0)
+    table.merge("first", frame(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA))
+    table.merge("second", frame(spark, [("a", 4), ("a", 5)], SCHEMA))
     assert_same_rows(table.read(), [("a", 4), ("a", 5), ("b", 3)])
     assert spark.read.parquet(str(next(tmp_path.glob("*.second.*")))).count() == 2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_changes_too_large_to_broadcast_are_folded_in_as_well(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), add_up, rewrite_bytes=0)
+    table.merge("first", frame(spark, [("a", 1), (None, 2)], SCHEMA))
+    table.merge("second", frame(spark, [(None, 4), ("b", 5)], SCHEMA))
+    assert_same_rows(table.read(), [("a", 1), (None, 6), ("b", 5)])
+
+
 def test_a_stopped_step_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), add_up)
     rows = frame(spark, [("a", 1)], SCHEMA)
     table.replace("first", rows)
     failing = spark.range(2).select(F.lit("a").alias("key"), F.raise_error("stop").alias("n"))
     with pytest.raises(PySparkException):
         table.replace("second", failing)
-    table.merge("second", rows, add_up)
+    table.merge("second", rows)
     # As if the writer had died between its last data file and the marker.
     next(tmp_path.glob("*.second.*/_SUCCESS")).unlink()
     assert table.applied_steps() == ["first"]
     assert_same_rows(table.read(), [("a", 1)])
 
-    table.merge("second", rows, add_up)
+    table.merge("second", rows)
     assert_same_rows(table.read(), [("a", 2)])
     assert [".first." in folder for folder in table.superseded_folders()] == [True]
 

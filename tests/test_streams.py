@@ -92,14 +92,18 @@ def test_a_crash_between_totals_and_votes_withdraws_a_vote_only_once(spark, inbo
     def follow():
         return following.follow_votes(spark, str(inbox), str(out))
 
-    def crash(*_):
-        raise InterruptedError
+    merge = KeyedTable.merge
+
+    def crash_before_the_votes(table, step, rows):
+        if table.path.endswith("votes"):
+            raise InterruptedError
+        merge(table, step, rows)
 
     deliver(inbox, [(1, 1, 1.0, 10, 1), (2, 1, 2.0, 10, 1)])
     follow()
     deliver(inbox, [(1, 1, 5.0, 20, 2), (2, 1, 4.0, 5, 2), (3, 1, 2.0, None, 2)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", crash)
+        patch.setattr(KeyedTable, "merge", crash_before_the_votes)
         follow()
     assert_same_rows(follow(), [(1, 3, 3.0, 2)])
 
