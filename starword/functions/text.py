@@ -36,15 +36,24 @@ def strip_punctuation(word: Column) -> Column:
     return F.regexp_replace(word, rf"\A{PUNCTUATION}+|(?<!{PUNCTUATION}){PUNCTUATION}++\z", "")
 
 
-def base_form(word: Column) -> Column:
-    """A word with its accents composed (Unicode NFC) and without punctuation at its ends.
+def compose_accents(text: Column) -> Column:
+    """The text in Unicode NFC, so that a letter and its accent are always coded the same way.
 
-    Spark has no built-in for composing, so this goes through Python: apply it to a vocabulary,
-    not to every occurrence.
+    Spark has no built-in for this, so the text goes through Python.
     """
 
     @F.pandas_udf("string")
-    def compose(words: pd.Series) -> pd.Series:
-        return words.str.normalize("NFC")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return compose(text)
+
+
+def base_form(word: Column) -> Column:
+    """A word with its accents composed and without punctuation at its ends."""
+    return strip_punctuation(compose_accents(word))
+
 
-    return strip_punctuation(compose(word))
+def normal_tokens(text: Column) -> Column:
+    """The bare tokens with their accents composed, where spellings must not pass for meanings."""
+    return bare_tokens(compose_accents(text))

@@ -1,12 +1,14 @@
 """Following a folder of arriving files with one of the streams.
 
 Without ``every``, a job works off the files that have arrived and ends, which suits a scheduler.
-With an interval such as ``1 minute`` it keeps running. Either way the next run resumes.
+With an interval such as ``1 minute`` it keeps running. Either way the next run resumes. Movies and
+users are prepared once when a run starts, not again for every batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starword.runtime.filesystem import require_inputs
+from starword.runtime.scratch import spool
 from starword.sources.dataset import SCHEMAS, Dataset
 from starword.sources.text_files import read_movies, read_stopwords
 from starword.streaming import ratings, reviews
@@ -18,7 +20,7 @@ def follow_movie_ratings(
 ) -> DataFrame:
     """Keep each movie's mean and count current while raw rating files arrive."""
     require_inputs(spark, inbox, movie_file)
-    lines, movies = arriving_lines(spark, inbox), read_movies(spark, movie_file)
+    lines, movies = arriving_lines(spark, inbox), spool(read_movies(spark, movie_file))
     return ratings.movie_rating_stats(lines, movies, output, every).wait()
 
 
@@ -33,7 +35,7 @@ def follow_genre_days(
     spark: SparkSession, inbox: str, output: str, data_dir: str, *, every: str | None = None
 ) -> DataFrame:
     """Keep daily counts and means per genre current while Parquet ratings arrive."""
-    stream, movies = _arriving(spark, inbox, "ratings"), Dataset(spark, data_dir).movies
+    stream, movies = _arriving(spark, inbox, "ratings"), spool(Dataset(spark, data_dir).movies)
     return ratings.genre_daily_ratings(stream, movies, output, every).wait()
 
 
@@ -41,7 +43,7 @@ def follow_segments(
     spark: SparkSession, inbox: str, output: str, data_dir: str, *, every: str | None = None
 ) -> DataFrame:
     """Keep each movie's mean by gender and age group current while Parquet ratings arrive."""
-    stream, users = _arriving(spark, inbox, "ratings"), Dataset(spark, data_dir).users
+    stream, users = _arriving(spark, inbox, "ratings"), spool(Dataset(spark, data_dir).users)
     return ratings.segment_ratings(stream, users, output, every).wait()
 
 
@@ -79,7 +81,7 @@ def follow_top_words(
 def follow_aspect_leaders(
     spark: SparkSession, inbox: str, output: str, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the reviews per aspect and sentiment, and the leaders, current as Parquet reviews arrive."""
+    """Keep the review counts per aspect, and the leaders, current while Parquet reviews arrive."""
     stream = _arriving(spark, inbox, "reviews")
     return reviews.aspect_sentiment_leaders(stream, output, every).wait()
 

@@ -64,7 +64,7 @@ def audit_delivery(
 
 
 def quarantine_lines(lines_by_source: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Write the faulty lines to ``quarantine``, and their number per source and reason to ``counts``."""
+    """Write the faulty lines to ``quarantine``, and their number for each reason to ``counts``."""
     faulty = write_table(malformed_lines(lines_by_source), join_path(output, "quarantine"))
     counts = faulty.groupBy("source", "reason").count().orderBy("source", "reason")
     write_delimited(counts, join_path(output, "counts"))

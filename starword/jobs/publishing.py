@@ -19,7 +19,7 @@ def movie_scorecard(spark: SparkSession, data_dir: str, output: str) -> DataFram
 
 
 def genre_audience_sketches(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Write a small sketch of each genre's raters per year, from which any period can be counted."""
+    """Write a small sketch of each genre's raters per year, to count any span of years from."""
     data = Dataset(spark, data_dir).checked(["ratings", "movies"], output)
     return write_table(estimates.genre_audience_sketches(data.ratings, data.movies), output)
 

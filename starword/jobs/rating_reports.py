@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starword.plans import rankings, rating_stats
 from starword.plans.rating_steps import attach_titles
 from starword.runtime.filesystem import check_paths, require_inputs
-from starword.runtime.scratch import materialize
+from starword.runtime.scratch import materialize, spool
+from starword.runtime.sizing import fits_broadcast
 from starword.sources.sinks import Layout, unfinished, write_outputs, write_report
 from starword.sources.text_files import read_movies, read_ratings, read_reports, read_users
 
@@ -111,8 +112,11 @@ def all_rating_reports(
 def _read_delivery(
     spark: SparkSession, rating_files: Sequence[str], user_file: str, movie_file: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ratings = read_ratings(spark, rating_files)
-    return ratings, read_users(spark, user_file), read_movies(spark, movie_file)
+    ratings, users = read_ratings(spark, rating_files), read_users(spark, user_file)
+    if not fits_broadcast(users):
+        # Finding the hot users takes a pass of its own, which should not parse the text again.
+        ratings = spool(ratings.select("user_id", "movie_id", "rating"))
+    return ratings, users, read_movies(spark, movie_file)
 
 
 def _report(result: DataFrame, layout: Layout, output: str) -> DataFrame:

@@ -47,7 +47,10 @@ def review_statistics_report(
     check_paths(spark, [review_file, stopword_file], output)
     words = _read_clean_words(spark, review_file, stopword_file)
     reports = _statistics(read_reviews(spark, review_file), words, threshold)
-    named = [df.select(F.lit(name), "*").toDF("report", "item", "total") for name, df in reports.items()]
+    named = [
+        rows.select(F.lit(name), "*").toDF("report", "item", "total")
+        for name, rows in reports.items()
+    ]
     totals = materialize(union_shards(*named))
 
     def lines(name: str) -> DataFrame:

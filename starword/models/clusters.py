@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starword.operators.joins import lookup
 from starword.operators.ordered import number_rows
-from starword.plans.rating_steps import explode_genres, genre_lists, rated_pairs
+from starword.plans.rating_steps import genre_lists, rated_pairs
 from starword.runtime.scratch import materialize, spool
 
 # Centres are sent to every task, so they have to stay small. Further genres share dimensions.
@@ -46,7 +46,7 @@ def cluster_profiles(
         return profiles.withColumn("cluster_id", F.lit(0))
 
     dimension = F.col("number") % dimensions
-    values = [F.sum(F.when(dimension == d, F.col("share")).otherwise(0.0)) for d in range(dimensions)]
+    values = [F.sum(F.col("share") * (dimension == d).cast("int")) for d in range(dimensions)]
     vectors = materialize(
         lookup(shares, genres, ["genre"])
         .groupBy("user_id")

@@ -24,7 +24,7 @@ class DemographicModel(TableModel):
     """A rating is the overall mean, the movie's bias and the leanings of the user's traits.
 
     A trait is a gender, an age group or an occupation. Its leaning toward a genre is how far above
-    their usual level it rates that genre's movies; toward a movie, the mean over the movie's genres.
+    their usual level it rates that genre's movies; toward a movie, the mean over its genres.
     """
 
     overall: DataFrame
@@ -44,8 +44,9 @@ class DemographicModel(TableModel):
         )
 
         by_trait = lookup(centred, _traits(users), ["user_id"])
-        cells = mean_and_count(by_trait.withColumn("trait", F.explode("traits")), ["movie_id", "trait"])
-        by_genre = explode_genres(cells.join(catalogue, "movie_id").withColumn("parts", F.size("genres")))
+        by_trait = by_trait.withColumn("trait", F.explode("traits"))
+        cells = mean_and_count(by_trait, ["movie_id", "trait"]).join(catalogue, "movie_id")
+        by_genre = explode_genres(cells.withColumn("parts", F.size("genres")))
         excess = (F.col("rating_sum") - F.col("total_ratings") * F.col("bias")) / F.col("parts")
         evidence = F.col("total_ratings") / F.col("parts")
         leaning = (F.sum(excess) / (F.sum(evidence) + LEANING_PRIOR)).alias("leaning")
@@ -54,7 +55,7 @@ class DemographicModel(TableModel):
     def predict(self, pairs: DataFrame, users: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to distinct rows. Whatever is unknown contributes nothing."""
         described = lookup(pairs, _traits(users), ["user_id"], "left")
-        described = lookup(described, self.movies, ["movie_id"], "left")
+        described = lookup(described, self.movies, ["movie_id"], "left", hot_keys_from=pairs)
         combinations = described.withColumn("trait", F.explode_outer("traits")).select(
             *pairs.columns,
             "bias",

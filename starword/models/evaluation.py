@@ -34,7 +34,8 @@ def rating_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """Root mean squared error of the predictions, and of guessing each movie's training mean."""
     movie_means = training.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     baseline = F.coalesce("movie_mean", training.agg(F.avg("rating")).scalar())
-    guesses = lookup(predictions, movie_means, ["movie_id"], "left").withColumn("baseline", baseline)
+    compared = lookup(predictions, movie_means, ["movie_id"], "left")
+    guesses = compared.withColumn("baseline", baseline)
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg((F.col(guess) - F.col("actual_rating")) ** 2))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starword.functions.text import bare_tokens
+from starword.functions.text import normal_tokens
 from starword.operators.graphs import both_directions
 from starword.operators.joins import lookup
 from starword.plans.review_words import distinct_texts, word_sequences
@@ -17,6 +17,7 @@ from starword.runtime.scratch import materialize, spool
 FREQUENT_SHARE = 1e-4
 # Contexts are hashed into this many dimensions. All frequent words then take at most 80 MB.
 DIMENSIONS = 1024
+ROWS_PER_PRODUCT = 256
 
 NEIGHBOURS_SCHEMA = "word string, related_word string, similarity double, place int"
 
@@ -30,7 +31,7 @@ def word_vectors(
     ``window`` places of it at least ``min_count`` times (Levy, Goldberg and Dagan, TACL 2015).
     Signed hashing folds the contexts into a fixed size and keeps cosines about the same.
     """
-    texts = word_sequences(distinct_texts(reviews), stopwords, bare_tokens)
+    texts = word_sequences(distinct_texts(reviews), stopwords, normal_tokens)
     following = F.explode(F.slice("words", F.col("position") + 2, window)).alias("context")
     placed = texts.select("words", F.posexplode_outer("words").alias("position", "word"))
     nearby = both_directions(placed.select("word", following), "word", "context")
@@ -73,12 +74,19 @@ def related_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataF
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, unit_vectors = shared.value
         for batch in batches:
-            found = []
-            for row in batch["id"]:
-                cosines = (unit_vectors @ unit_vectors[row]).round(9)
-                cosines[row] = 0
-                best = [other for other in np.argsort(-cosines, stable=True)[:k] if cosines[other] > 0]
-                found += [(words[row], words[o], cosines[o], place) for place, o in enumerate(best, 1)]
-            yield pd.DataFrame(found, columns=["word", "related_word", "similarity", "place"])
+            rows = batch["id"].to_numpy()
+            for block in np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1):
+                cosines = (unit_vectors[block] @ unit_vectors.T).round(9)
+                cosines[np.arange(len(block)), block] = 0
+                best = np.argsort(-cosines, kind="stable")[:, :k]
+                yield pd.DataFrame(
+                    {
+                        "word": words[block].repeat(best.shape[1]),
+                        "related_word": words[best].ravel(),
+                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+                        "place": np.tile(np.arange(best.shape[1]) + 1, len(block)),
+                    }
+                )
 
-    return spark.range(len(vectors)).mapInPandas(nearest, NEIGHBOURS_SCHEMA)
+    neighbours = spark.range(len(vectors)).mapInPandas(nearest, NEIGHBOURS_SCHEMA)
+    return neighbours.where(F.col("similarity") > 0)

@@ -57,8 +57,9 @@ class TasteModel(TableModel):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``. A user or movie unseen in training contributes nothing."""
-        known = lookup(pairs, self.users.toDF("user_id", "_user"), ["user_id"], "left")
-        known = lookup(known, self.movies.toDF("movie_id", "_movie"), ["movie_id"], "left")
+        users, movies = self.users.toDF("user_id", "_user"), self.movies.toDF("movie_id", "_movie")
+        known = lookup(pairs, users, ["user_id"], "left")
+        known = lookup(known, movies, ["movie_id"], "left", hot_keys_from=pairs)
         products = F.zip_with("_user", "_movie", lambda user, movie: user * movie)
         match = F.aggregate(F.slice(products, 2, F.size("_user")), F.lit(0.0), lambda a, b: a + b)
         terms = [F.get("_user", 0), F.get("_movie", 0), match]

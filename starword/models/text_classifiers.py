@@ -36,7 +36,7 @@ class SentimentClassifier(TableModel):
         return cls(_feature_weights(examples, [F.col("sentiment") == POSITIVE]))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """Replace each row's ``review`` by ``predicted_sentiment``. Without evidence it is praise."""
+        """Replace each row's ``review`` by ``predicted_sentiment``; positive without evidence."""
         kept = [column for column in reviews.columns if column != "review"]
         numbered = materialize(reviews.withColumn("_row", F.monotonically_increasing_id()))
         evidence = _evidence(_with_annotation_features(numbered), self.weights, ["_row", *kept], 1)

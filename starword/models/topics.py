@@ -2,13 +2,15 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starword.functions.text import bare_tokens
+from starword.functions.text import normal_tokens
 from starword.plans.review_words import distinct_texts, word_sequences
 from starword.runtime.scratch import materialize
 
@@ -16,6 +18,8 @@ from starword.runtime.scratch import materialize
 MAX_VOCABULARY = 20_000
 # Each update of the online optimiser looks at about this many texts.
 TEXTS_PER_UPDATE = 4096
+# From 0, which ranks a topic's words by probability, to 1, which ranks them by lift.
+COMMON_WORD_DISCOUNT = 0.6
 
 THEMES_SCHEMA = "topic int, top_words array<string>, word_weights array<double>"
 MIXES_SCHEMA = "id string, topic int, weight double"
@@ -42,7 +46,7 @@ def discover_topics(
     A review with several texts gets the mean of their mixes; one without a known word gets none.
     """
     spark = reviews.sparkSession
-    texts = materialize(word_sequences(distinct_texts(reviews), stopwords, bare_tokens))
+    texts = materialize(word_sequences(distinct_texts(reviews), stopwords, normal_tokens))
     counter = CountVectorizer(
         inputCol="words", outputCol="features", minDF=min_texts, vocabSize=MAX_VOCABULARY
     ).fit(texts)
@@ -56,12 +60,26 @@ def discover_topics(
         k=topics, maxIter=iterations, subsamplingRate=sampled_part, learningOffset=1.0, seed=seed
     ).fit(documents)
 
-    word_list = F.split(F.lit(" ".join(vocabulary)), " ")
-    themes = model.describeTopics(top_words).select(
-        "topic",
-        F.transform("termIndices", lambda index: word_list[index]).alias("top_words"),
-        F.col("termWeights").alias("word_weights"),
-    )
     per_topic = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
     weights = model.transform(documents).select("id", per_topic).where(F.col("weight") > 0)
-    return Topics(themes, weights.groupBy("id", "topic").agg(F.avg("weight").alias("weight")))
+    mixes = weights.groupBy("id", "topic").agg(F.avg("weight").alias("weight"))
+    themes = _themes(model.topicsMatrix().toArray(), vocabulary, top_words)
+    return Topics(spark.createDataFrame(themes, THEMES_SCHEMA), mixes)
+
+
+def _themes(counts: np.ndarray, vocabulary: list[str], top_words: int) -> pa.Table:
+    """Each topic's most relevant words (Sievert and Shirley, 2014), from a word-by-topic matrix.
+
+    By probability alone, the words that all reviews use would head every topic.
+    """
+    in_topic = counts / counts.sum(axis=0)
+    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
+    relevance = np.log(in_topic) - COMMON_WORD_DISCOUNT * np.log(overall)
+    best = np.argsort(-relevance, axis=0, kind="stable")[:top_words].T
+    return pa.table(
+        {
+            "topic": range(len(best)),
+            "top_words": [[vocabulary[word] for word in words] for words in best],
+            "word_weights": [in_topic[words, topic] for topic, words in enumerate(best)],
+        }
+    )

@@ -46,10 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not remaining.isEmpty():
         merges.append(spool(_lowest_neighbour(remaining, seed=len(merges))))
-        for end in ("a", "b"):
-            renamed = lookup(remaining, merges[-1].withColumnRenamed("node", end), [end])
-            remaining = renamed.drop(end).withColumnRenamed("component", end)
-        remaining = _simple_edges(remaining)
+        remaining = _simple_edges(_between_merged(remaining, merges[-1]))
 
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
@@ -64,6 +61,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return spool(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
+def _between_merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by what they merge into."""
+    renamed = edges
+    for end in ("a", "b"):
+        renamed = lookup(renamed, merge.toDF(end, f"new_{end}"), [end], hot_keys_from=edges)
+    return renamed.select("new_a", "new_b").toDF("a", "b")
+
+
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))

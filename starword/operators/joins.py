@@ -13,14 +13,20 @@ LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts with a table that has few rows for each key.
 
     A table within the session's broadcast threshold is broadcast, and the facts stay where they
-    are. Otherwise both are shuffled, with the facts' hot keys split into lanes. Finding those takes
-    an extra pass over the key columns, so materialize facts that are costly to compute. A stream
-    cannot be measured ahead and is shuffled as it is.
+    are. Otherwise both are shuffled, with the facts' hot keys split into lanes. A stream cannot be
+    measured ahead and is shuffled as it is.
+
+    Finding the hot keys takes a pass over the key columns. Where the facts are costly to compute,
+    ``hot_keys_from`` names cheaper rows with the same keys; it affects the speed, never the result.
     """
     if how not in LOOKUP_TYPES:
         raise ValueError(f"a lookup is one of {', '.join(LOOKUP_TYPES)}, not {how!r}")
@@ -28,7 +34,7 @@ def lookup(
         return facts.join(F.broadcast(table), list(keys), how)
     if facts.isStreaming:
         return facts.join(table, list(keys), how)
-    lanes = Lanes.measure(facts, keys)
+    lanes = Lanes.measure(facts if hot_keys_from is None else hot_keys_from, keys)
     return lanes.split(facts).join(lanes.copy(table), lanes.columns, how).drop(LANE)
 
 

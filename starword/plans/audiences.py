@@ -129,7 +129,7 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     movie_facts = spool(movie_means.join(genre_lists(movies), "movie_id", "left"))
     pairs = mean_and_count(attributed_ratings(ratings), ["user_id", "movie_id"])
     per_genre = (
-        lookup(pairs, movie_facts, ["movie_id"])
+        lookup(pairs, movie_facts, ["movie_id"], hot_keys_from=ratings)
         .select("*", explode_with_total(F.col("genres")).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(

@@ -18,7 +18,7 @@ from starword.sources.records import field
 
 
 def malformed_lines(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
-    """The faulty lines of the sources in ``LINE_CHECKS``, each with the first reason that applies."""
+    """The faulty lines of sources named in ``LINE_CHECKS``, each with its first fault."""
     faulty = []
     for source, lines in lines_by_source.items():
         fields, reason = LINE_CHECKS[source](F.col("line"))
@@ -83,10 +83,12 @@ def rating_shard_audit(ratings: DataFrame, users: DataFrame, movies: DataFrame)
         F.count_if(finite & ~rating.isin(RATING_SCALE)).alias("off_scale"),
         F.count_if(~is_plausible_time(F.col("ts")).eqNullSafe(True)).alias("bad_time"),
     )
-    for name, key, listed in [("unknown_user", "user_id", users), ("unknown_movie", "movie_id", movies)]:
+    for kind, listed in {"user": users, "movie": movies}.items():
+        key = f"{kind}_id"
         per_id = ratings.dropna(subset=key).groupBy("shard", key).count()
         unknown = per_id.join(listed.select(key).distinct(), key, "left_anti")
-        audit = audit.join(unknown.groupBy("shard").agg(F.sum("count").alias(name)), "shard", "left")
+        per_shard = unknown.groupBy("shard").agg(F.sum("count").alias(f"unknown_{kind}"))
+        audit = audit.join(per_shard, "shard", "left")
 
     distinct_rows = ratings.groupBy("user_id", "movie_id", "rating", "ts")
     originals = distinct_rows.agg(F.min("shard").alias("shard")).groupBy("shard").count()

@@ -95,7 +95,8 @@ def frequent_words(
             F.count("*").alias("words"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant: without a key, the combine function fails on an empty partition.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("words").alias("total_words"),
     )

@@ -123,7 +123,8 @@ def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ends = both_directions(pairs, "word", "neighbour").groupBy("category", "word")
     totals = ends.agg(F.sum("weight").alias("total_weight"))
     words = spool(totals.withColumn("node", F.monotonically_increasing_id()))
+    links = pairs
     for word, node in [("word", "node"), ("neighbour", "to_node")]:
         numbers = words.drop("total_weight").toDF("category", word, node)
-        pairs = lookup(pairs, numbers, ["category", word])
-    return words, both_directions(pairs.select("node", "to_node", "weight"), "node", "to_node")
+        links = lookup(links, numbers, ["category", word], hot_keys_from=pairs)
+    return words, both_directions(links.select("node", "to_node", "weight"), "node", "to_node")

@@ -11,7 +11,7 @@ DELIVERED = "delivered"
 
 
 def merged_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """All movies of either catalogue, the delivered entry winning, and each one's ``change_kind``."""
+    """The movies of both catalogues, the delivered entry winning, each with a ``change_kind``."""
     old, new = F.col("old"), F.col("new")
     entry = F.struct("title", "genres")
     change_kind = (

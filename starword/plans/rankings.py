@@ -63,7 +63,7 @@ def weighted_movie_ranking(
 def unseen_movies_for_segment(
     ratings: DataFrame, users: DataFrame, k: int = 5, min_count: int = 5
 ) -> DataFrame:
-    """For each user of known gender and age, their segment's ``k`` best movies they did not rate."""
+    """For users of known gender and age, their segment's ``k`` best movies they did not rate."""
     segment = F.concat_ws(" ", "gender", "age_group").alias("segment")
     people = materialize(user_segments(users).dropna().select("user_id", segment))
     counted = attributed_ratings(ratings)

@@ -7,6 +7,7 @@ from starword.operators.aggregates import mean_and_count, pooled_totals
 from starword.operators.graphs import connected_components, iterate
 from starword.operators.joins import RepeatedLookup, lookup
 from starword.operators.ordered import consecutive_pairs
+from starword.operators.page_rank import page_rank
 from starword.plans.rating_steps import attributed_ratings, dated_ratings
 from starword.runtime.scratch import materialize, spool
 
@@ -58,49 +59,10 @@ def movie_transitions(ratings: DataFrame) -> DataFrame:
 def movie_walk_centrality(
     ratings: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """PageRank over ``movie_transitions``: where viewers' paths tend to lead. Scores add up to 1.
-
-    In each step every movie also gets an equal share of the random jumps and of the score in dead
-    ends. That share is carried as one more node, the pool, so that a step is one join and one sum,
-    with no separate pass to total the dead ends.
-    """
-    transitions = materialize(movie_transitions(ratings))
-    movies = spool(_degrees(_visits(ratings).select("movie_id"), transitions))
-    num_movies, num_dead_ends = movies.agg(F.count("*"), F.count_if("dead_end")).first()
-    equal_part = 1 / max(num_movies, 1)
-
-    weighted = lookup(transitions, movies.select("movie_id", "out_weight"), ["movie_id"])
-    passed_on = damping * F.col("weight") / F.col("out_weight")
-    to_movies = weighted.select(
-        *_node(F.col("movie_id")), *_node(F.col("next_movie_id"), "to_"), passed_on.alias("share")
-    ).unionByName(
-        movies.select(*_node(None), *_node(F.col("movie_id"), "to_"), F.lit(1.0).alias("share"))
-    )
-    # Whatever reaches a dead end in this step is handed out to all movies in the next.
-    dead_ends = movies.where("dead_end").select(F.col("movie_id").alias("to_movie_id"))
-    handed_out = (F.col("share") * damping * equal_part).alias("share")
-    to_pool = lookup(to_movies, dead_ends, ["to_movie_id"], "left_semi").select(
-        "pool", "movie_id", *_node(None, "to_"), handed_out
-    )
-    pool = ratings.sparkSession.range(0, 1, numPartitions=1)
-    pool_stays = pool.select(*_node(None), *_node(None, "to_"), F.lit(0.0).alias("share"))
-    links = to_movies.unionByName(to_pool).unionByName(pool_stays)
-
-    jumps = (1 - damping) * equal_part
-    first_share = jumps + damping * equal_part * (num_dead_ends * equal_part)
-    start = movies.select(*_node(F.col("movie_id")), F.lit(equal_part).alias("score")).unionByName(
-        pool.select(*_node(None), F.lit(first_share).alias("score"))
-    )
-    with RepeatedLookup(links, ["pool", "movie_id"]) as outgoing:
-
-        def step(scores: DataFrame) -> DataFrame:
-            inflow = F.sum(F.col("score") * F.col("share"))
-            score = inflow + F.when(F.col("to_pool"), jumps).otherwise(0.0)
-            arrived = outgoing.join(scores).groupBy("to_pool", "to_movie_id").agg(score)
-            return arrived.toDF("pool", "movie_id", "score")
-
-        scores = iterate(start, step, iterations).where(~F.col("pool"))
-    return movies.join(scores, "movie_id").select("movie_id", "in_weight", "score")
+    """PageRank over ``movie_transitions``: where viewers' paths tend to lead."""
+    movies = _visits(ratings).select(F.col("movie_id").alias("node"))
+    edges = movie_transitions(ratings).toDF("node", "to_node", "weight")
+    return page_rank(movies, edges, iterations, damping).withColumnRenamed("node", "movie_id")
 
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
@@ -132,26 +94,3 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 
 def _visits(ratings: DataFrame) -> DataFrame:
     return dated_ratings(attributed_ratings(ratings)).select("user_id", "ts", "movie_id")
-
-
-def _degrees(movies: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Each movie once, with the weight that enters and leaves it."""
-    leaving = transitions.select("movie_id", "weight").toDF("movie_id", "out_weight")
-    entering = transitions.select("next_movie_id", "weight").toDF("movie_id", "in_weight")
-    ends = leaving.unionByName(entering, allowMissingColumns=True)
-    return (
-        ends.unionByName(movies, allowMissingColumns=True)
-        .groupBy("movie_id")
-        .agg(
-            F.coalesce(F.sum("in_weight"), F.lit(0)).alias("in_weight"),
-            F.sum("out_weight").alias("out_weight"),
-            F.sum("out_weight").isNull().alias("dead_end"),
-        )
-    )
-
-
-def _node(movie_id: Column | None, prefix: str = "") -> list[Column]:
-    """The two key columns of a movie's node, or of the pool for ``None``."""
-    is_pool = movie_id is None
-    number = F.lit(0).cast("bigint") if is_pool else movie_id
-    return [F.lit(is_pool).alias(f"{prefix}pool"), number.alias(f"{prefix}movie_id")]

@@ -37,37 +37,13 @@ def similar_movies(
     aside are added back for just the pairs that met. Someone who rated everything links nothing.
     """
     all_scores = materialize(pair_ratings(ratings))
-    norms = spool(
-        all_scores.groupBy("movie_id")
-        .agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"), F.count("*").alias("raters"))
-        .where((F.col("raters") >= min_common) & (F.col("norm") > 0))
-        .drop("raters")
-    )
+    norms = _norms(all_scores, min_common)
     eligible = lookup(all_scores, norms, ["movie_id"], "left_semi")
-    scores = with_large_group_size(eligible, ["user_id"], busy_above)
-    busy = materialize(scores.where(F.col("group_size").isNotNull()))
-    busiest = top_k_per_group(busy, ["movie_id"], "group_size", min_common - 1, "user_id")
-    aside = busiest.groupBy("movie_id").agg(F.collect_list("user_id").alias("aside"))
-    movies = spool(
-        norms.join(aside, "movie_id", "left").withColumn("aside", F.coalesce("aside", F.array()))
-    )
-
-    set_aside = movies.select(F.explode("aside").alias("user_id"), "movie_id")
-    linking = scores.join(set_aside, ["user_id", "movie_id"], "left_anti")
-    pairs = _overlap(tiled_self_join(linking, ["user_id"], "movie_id"))
-    for side in "ab":
-        pairs = pairs.join(_suffixed(movies, side), f"movie_id_{side}")
-    missing = F.array_union("aside_a", "aside_b")
-    candidates = materialize(
-        pairs.where(F.col("common_users") + F.size(missing) >= min_common).select(
-            *_PAIR,
-            "common_users",
-            "dot",
-            (F.col("norm_a") * F.col("norm_b")).alias("norms"),
-            missing.alias("missing"),
-        )
-    )
+    scores = materialize(with_large_group_size(eligible, ["user_id"], busy_above))
+    busy = spool(scores.dropna(subset="group_size"))
+    movies = _with_users_aside(norms, busy, min_common - 1)
 
+    candidates = _candidate_pairs(scores, movies, min_common)
     complete = _add_missing_users(candidates, busy).where(F.col("common_users") >= min_common)
     neighbours = both_directions(complete, *_PAIR).select(
         F.col("movie_id_a").alias("movie_id"),
@@ -79,6 +55,35 @@ def similar_movies(
     return top_k_per_group(neighbours, ["movie_id"], closeness, k, "similar_movie_id")
 
 
+def _norms(scores: DataFrame, min_common: int) -> DataFrame:
+    """The ``norm`` of each movie that can have a neighbour at all."""
+    movies = scores.groupBy("movie_id").agg(
+        F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"), F.count("*").alias("raters")
+    )
+    return spool(movies.where((F.col("raters") >= min_common) & (F.col("norm") > 0)).drop("raters"))
+
+
+def _with_users_aside(movies: DataFrame, busy: DataFrame, count: int) -> DataFrame:
+    """Add ``aside``: up to ``count`` of each movie's busy raters, by one order for all movies."""
+    busiest = top_k_per_group(busy, ["movie_id"], "group_size", count, "user_id")
+    aside = busiest.groupBy("movie_id").agg(F.collect_list("user_id").alias("aside"))
+    joined = movies.join(aside, "movie_id", "left")
+    return spool(joined.withColumn("aside", F.coalesce("aside", F.array())))
+
+
+def _candidate_pairs(scores: DataFrame, movies: DataFrame, min_common: int) -> DataFrame:
+    """The pairs that could reach ``min_common`` users with those ``missing`` from their overlap."""
+    set_aside = movies.select(F.explode("aside").alias("user_id"), "movie_id")
+    linking = scores.join(set_aside, ["user_id", "movie_id"], "left_anti")
+    pairs = _overlap(tiled_self_join(linking, ["user_id"], "movie_id"))
+    for side in "ab":
+        pairs = pairs.join(movies.select(*_suffix(movies.columns, side)), f"movie_id_{side}")
+    missing = F.array_union("aside_a", "aside_b").alias("missing")
+    norms = (F.col("norm_a") * F.col("norm_b")).alias("norms")
+    hopeful = pairs.where(F.col("common_users") + F.size(missing) >= min_common)
+    return materialize(hopeful.select(*_PAIR, "common_users", "dot", norms, missing))
+
+
 def _overlap(co_ratings: DataFrame) -> DataFrame:
     product = F.col("rating_a") * F.col("rating_b")
     return co_ratings.groupBy(*_PAIR).agg(
@@ -102,7 +107,3 @@ def _add_missing_users(candidates: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _suffix(columns: list[str], suffix: str) -> list[Column]:
     return [F.col(column).alias(f"{column}_{suffix}") for column in columns]
-
-
-def _suffixed(df: DataFrame, suffix: str) -> DataFrame:
-    return df.select(*_suffix(df.columns, suffix))

@@ -13,7 +13,8 @@ _VIEWS = _STATEMENTS / "views"
 
 def defined_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in _STATEMENTS.iterdir() if file.is_file())
+    files_there = [file.name for file in _STATEMENTS.iterdir() if file.is_file()]
+    return sorted(name.removesuffix(".sql") for name in files_there)
 
 
 def definition(name: str) -> str:

@@ -59,7 +59,8 @@ def aspect_sentiment_leaders(
     def apply(step: str, new_reviews: DataFrame) -> None:
         ones = new_reviews.select(*groups, F.lit(1).alias("num_reviews"))
         entries = aspects.read().drop("is_leader").unionByName(ones)
-        with cached(entries.groupBy(*groups).agg(F.sum("num_reviews").alias("num_reviews"))) as counts:
+        added_up = entries.groupBy(*groups).agg(F.sum("num_reviews").alias("num_reviews"))
+        with cached(added_up) as counts:
             highest = counts.groupBy("sentiment").agg(F.max("num_reviews").alias("highest"))
             leads = F.col("num_reviews") == F.col("highest")
             aspects.replace(step, counts.join(highest, "sentiment").withColumn("is_leader", leads))

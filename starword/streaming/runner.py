@@ -85,7 +85,8 @@ def maintain(
         else:
             apply(step, batch)
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(apply_once), table.path, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    return _start(writer, table.path, every)
 
 
 def append_to_parquet(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
@@ -95,7 +96,7 @@ def append_to_parquet(stream: DataFrame, path: str, every: str | None) -> Stream
 
 def _start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table_path}_checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}_checkpoint")
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -22,7 +22,8 @@ RATING_LINES = [
     "9003, \u0669, 4, 0",
     f"9004, {LARGEST_ID}, 4, {LARGEST_ID + 1}",
     f"9004, {LARGEST_ID + 1}, 4, 0",
-    *[f"9004, 9103, {bad}, 0" for bad in ("NaN", "inf", "1e999", "4f", "0x1p2", '"4"', ".", "4 .5")],
+    *[f"9004, 9103, {bad}, 0" for bad in ("NaN", "inf", "1e999", "4f", "0x1p2")],
+    *[f"9004, 9103, {bad}, 0" for bad in ('"4"', ".", "4 .5")],
     *[f"{user}, 9104, 5, 1" for user in range(9001, 9008)],
     *[f"9005, {movie}, 2.5, 1" for movie in range(9103, 9109)],
     "9001, 9101, 4.0, 100",

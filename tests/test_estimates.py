@@ -52,7 +52,7 @@ def test_genre_audience(spark, data):
         for genre in genres[row.movie_id] if row.user_id is not None else ():
             audiences[genre, datetime.fromtimestamp(row.ts, UTC).year].add(row.user_id)
             audiences[genre, None].add(row.user_id)
-    found = {(genre, year): n for genre, year, n in tuples(ratings.approx_genre_audience(spark, data))}
+    found = {row[:2]: row[2] for row in tuples(ratings.approx_genre_audience(spark, data))}
     assert found.keys() == audiences.keys()
     assert all(is_near(found[key], len(users), len(users)) for key, users in audiences.items())
 
@@ -84,13 +84,15 @@ def test_review_counts(spark, data):
         assert num_rows == len(groups[kind, label]) and is_near(estimate, exact, exact)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_frequent_words(spark, data):
     stopwords = plain.stopwords(data)
     identified = [row for row in plain.table(data, "reviews") if row.id is not None]
     counts = Counter(word for row in identified for word in plain.words(row.review, stopwords))
     total = counts.total()
     found = tuples(reviews.approx_frequent_words(spark, data))
-    assert {word for word, count in counts.items() if count > 0.001 * total} <= {row[0] for row in found}
+    frequent = {word for word, count in counts.items() if count > 0.001 * total}
+    assert frequent and frequent <= {row[0] for row in found}
     for word, estimate, reported_total in found:
         assert reported_total == total and counts[word] >= 0.0009 * total
         assert abs(estimate - counts[word]) <= 0.0001 * total

@@ -19,7 +19,8 @@ def check(spark):
 
 
 def test_trim_removes_control_characters_but_not_other_spaces(check):
-    check(parsing.trim, {"\t a b\x00\x1f ": "a b", "\u00a0a\x7f": "\u00a0a\x7f", " ": "", None: None})
+    unpadded = "\N{NO-BREAK SPACE}a\x7f"
+    check(parsing.trim, {"\t a b\x00\x1f ": "a b", unpadded: unpadded, " ": "", None: None})
 
 
 def test_trailing_commas_add_no_fields(check):
@@ -50,12 +51,14 @@ def test_genre_entries(check):
 
 
 def test_release_decade_needs_a_year_at_the_very_end(check):
-    expected = {"A (1999) ": 1990, "(2000)": 2000, "A (1999) B": None, "A (19999)": None, None: None}
+    without_year = dict.fromkeys(["A (1999) B", "A (19999)", None])
+    expected = {"A (1999) ": 1990, "(2000)": 2000, **without_year}
     check(movies.release_decade, expected)
 
 
 def test_an_age_on_a_bound_is_in_the_younger_group(check):
-    expected = {-1: "0-18", 18: "0-18", 19: "18-35", 35: "18-35", 50: "35-50", 51: "50+", None: None}
+    groups = {"0-18": [-1, 18], "18-35": [19, 35], "35-50": [36, 50], "50+": [51], None: [None]}
+    expected = {age: label for label, ages in groups.items() for age in ages}
     check(people.age_group, expected, "int")
 
 

@@ -24,7 +24,7 @@ def test_debiased_scores(spark, odd_data):
             for movie, rows in by_movie.items()
         }
         user_bias = {
-            user: sum(row.rating - mean - movie_bias[row.movie_id] for row in rows) / (len(rows) + 5)
+            user: sum(r.rating - mean - movie_bias[r.movie_id] for r in rows) / (len(rows) + 5)
             for user, rows in by_user.items()
         }
     expected = [
@@ -35,7 +35,8 @@ def test_debiased_scores(spark, odd_data):
 
 
 def test_walk_centrality(spark, odd_data):
-    visits = sorted((row.user_id, row.ts, row.movie_id) for row in plain.dated_ratings(odd_data) if row.user_id is not None)
+    dated = [row for row in plain.dated_ratings(odd_data) if row.user_id is not None]
+    visits = sorted((row.user_id, row.ts, row.movie_id) for row in dated)
     edges = Counter((a[2], b[2]) for a, b in pairwise(visits) if a[0] == b[0] and a[2] != b[2])
     leaving, entering = Counter(), Counter()
     for (source, target), weight in edges.items():

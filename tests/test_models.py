@@ -16,6 +16,8 @@ from starword.sources.dataset import SCHEMAS, Dataset
 from tests import odd_rows, plain
 from tests.support import assert_same_rows, frame, tuples, write_dataset, write_text
 
+PAIR_SCHEMA = "user_id bigint, movie_id bigint"
+
 
 def last_digit(value) -> str:
     return str(value)[-1:]
@@ -77,7 +79,7 @@ def test_taste_model(spark, medium_data, tmp_path):
     assert_same_rows(learned.rating_prediction(spark, spoilt).drop("actual_rating"), expected)
 
     pairs = str(tmp_path / "pairs")
-    frame(spark, [row[:2] for row in expected], "user_id bigint, movie_id bigint").write.parquet(pairs)
+    frame(spark, [row[:2] for row in expected], PAIR_SCHEMA).write.parquet(pairs)
     again = learning.predict_ratings(spark, str(output / "model"), pairs, str(tmp_path / "again"))
     assert_same_rows(again, expected)
 
@@ -96,9 +98,10 @@ def test_newcomer_model(spark, medium_data, tmp_path):
     expected = [(user, movie, predicted) for user, movie, _, predicted in predictions]
 
     spoilt = changed_copy(tmp_path / "spoilt", medium_data, "ratings", spoil)
-    assert_same_rows(learned.new_user_rating_prediction(spark, spoilt).drop("actual_rating"), expected)
+    again = learned.new_user_rating_prediction(spark, spoilt)
+    assert_same_rows(again.drop("actual_rating"), expected)
 
-    pairs = frame(spark, [row[:2] for row in expected], "user_id bigint, movie_id bigint")
+    pairs = frame(spark, [row[:2] for row in expected], PAIR_SCHEMA)
     model = DemographicModel.load(spark, str(output / "model"))
     assert_same_rows(model.predict(pairs, Dataset(spark, medium_data).users), expected)
 
@@ -149,7 +152,7 @@ def test_taste_clusters(spark, medium_data, tmp_path):
     centres = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(8)])
     distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-    assert ((vectors - centres[clusters]) ** 2).sum() <= 0.6 * vectors.var(axis=0).sum() * len(found)
+    assert ((vectors - centres[clusters]) ** 2).mean() <= 0.6 * vectors.var(axis=0).mean()
 
     for cluster, size, centre in tuples(pq.read_table(tmp_path / "out" / "centres")):
         assert size == (clusters == cluster).sum()
@@ -166,8 +169,9 @@ def test_sentiment_classifier(spark, medium_data, tmp_path):
     wanted = [row for row in used if is_held_out(row) or row.sentiment is None]
     output = tmp_path / "out"
     found = tuples(learning.train_sentiment_classifier(spark, medium_data, str(output)))
-    assert_same_rows([row[:4] for row in found], [(r.id, r.category, r.aspect, r.sentiment) for r in wanted])
-    recall = {label: fmean(row[4] == label for row in found if row[3] == label) for label in opposite}
+    labels = [(row.id, row.category, row.aspect, row.sentiment) for row in wanted]
+    assert_same_rows([row[:4] for row in found], labels)
+    recall = {side: fmean(row[4] == side for row in found if row[3] == side) for side in opposite}
     assert fmean(recall.values()) >= 0.75
     assert {row["sentiment"]: row["recall"] for row in metrics(output)} == pytest.approx(recall)
 
@@ -182,11 +186,12 @@ def test_sentiment_classifier(spark, medium_data, tmp_path):
 
     fresh = write_text(tmp_path / "fresh.txt", ["1;neverseenbefore", "2"])
     labelled = learning.label_reviews(spark, str(output / "model"), fresh, str(tmp_path / "labels"))
-    assert_same_rows(labelled.select("id", "predicted_sentiment"), [("1", "positive"), ("2", "positive")])
+    assert_same_rows(labelled, [(key, None, None, None, "positive") for key in "12"])
 
 
 def test_aspect_tagger(spark, medium_data, tmp_path):
-    used = [r for r in plain.table(medium_data, "reviews") if None not in (r.id, r.review, r.aspect)]
+    annotations = plain.table(medium_data, "reviews")
+    used = [row for row in annotations if None not in (row.id, row.review, row.aspect)]
     aspects = {key: {row.aspect for row in rows} for key, rows in plain.grouped(used, "id").items()}
     held_out = {key for key in aspects if last_digit(key) in ("0", "5")}
     carried = Counter(aspect for key in aspects.keys() - held_out for aspect in aspects[key])
@@ -216,7 +221,8 @@ def themed_data(spark, tmp_path_factory) -> str:
     reviews = []
     for number in range(300):
         theme = ("pool", "meal", "desk")[number % 3]
-        text = " the ".join(f"{theme}{draw.randrange(12)}{draw.choice(['', '.'])}" for _ in range(25))
+        words = [f"{theme}{draw.randrange(12)}{draw.choice(['', '.'])}" for _ in range(25)]
+        text = " the ".join(words)
         reviews += [(f"{theme}-{number}", text, None, None, None)] * 2
     folder = tmp_path_factory.mktemp("themed")
     return write_dataset(folder, reviews=reviews + odd_rows.REVIEWS, stopwords=[("the",), (None,)])
@@ -233,7 +239,8 @@ def test_topics_recover_planted_themes(spark, themed_data, tmp_path):
 
 
 def test_words_are_related_to_those_of_their_own_theme(spark, themed_data):
-    neighbours = plain.grouped(learned.related_words_by_meaning(spark, themed_data).collect(), "word")
+    found = learned.related_words_by_meaning(spark, themed_data).collect()
+    neighbours = plain.grouped(found, "word")
     for word in (f"{theme}{n}" for theme in ("pool", "meal", "desk") for n in range(12)):
         rows = sorted(neighbours[word], key=lambda row: (-row.similarity, row.related_word))
         assert [row.place for row in rows] == [1, 2, 3, 4, 5]

@@ -29,15 +29,8 @@ def facts(spark):
 
 @pytest.fixture
 def table(spark):
-    return frame(spark, [(key, f"row {key}") for key in [None, *range(500)]], "key int, name string")
-
-
-@pytest.fixture
-def many_ranges(spark):
-    """Keep small shuffles from being merged into one partition, so that groups span several."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = [(key, f"row {key}") for key in [None, *range(500)]]
+    return frame(spark, rows, "key int, name string")
 
 
 def test_a_small_table_is_broadcast(facts, table):
@@ -81,7 +74,8 @@ def test_a_repeated_lookup_moves_only_the_table(spark, facts):
 def test_the_last_record_wins_with_its_nulls(spark):
     rows = [(1, 1, "old"), (5, 1, None), (2, 2, "only"), (9, None, "no key")]
     records = frame(spark, rows, "line_no int, key int, value string")
-    assert_same_rows(aggregates.last_record_per_key(records, "key", "line_no"), [(1, None), (2, "only")])
+    current = aggregates.last_record_per_key(records, "key", "line_no")
+    assert_same_rows(current, [(1, None), (2, "only")])
 
 
 def test_ties_at_the_maximum_all_stay(spark):
@@ -93,7 +87,7 @@ def test_ties_at_the_maximum_all_stay(spark):
 
 def test_top_k_cuts_ties_and_limits_before_the_shuffle(spark):
     numbers = spark.range(0, 100, numPartitions=4)
-    scored = numbers.select((F.col("id") % 2).alias("team"), "id", F.least("id", F.lit(50)).alias("n"))
+    scored = numbers.selectExpr("id % 2 AS team", "id", "least(id, 50) AS n")
     top = ranking.top_k_per_group(scored, ["team"], "n", 2, "id")
     assert "row_number(), 2, Partial" in physical_plan(top)
     assert_same_rows(top, [(0, 50, 50, 1), (0, 52, 50, 2), (1, 51, 50, 1), (1, 53, 50, 2)])
@@ -105,7 +99,7 @@ def test_order_by_count_puts_ties_in_code_point_order(spark):
     assert tuples(ranking.order_by_count(counts, "n", "word")) == rows
 
 
-@pytest.mark.usefixtures("many_ranges")
+@pytest.mark.usefixtures("many_partitions")
 class TestOrderedGroups:
     GROUPS = {"hot": list(range(0, 600, 2)), None: list(range(90)), "one": [5], "two": [8, 9]}
 
@@ -142,14 +136,12 @@ def test_first_unseen_searches_past_whole_pages(spark):
     rankings = {"up": list(range(30)), "down": list(range(29, 9, -1))}
     people = {"new": "up", "most": "up", "all": "down", "gaps": "down", "lost": "nowhere"}
     seen = {"most": range(28), "all": range(40), "gaps": [29, 29, 28, 26, 25, 24, 23, 22, 3]}
+    ranks = [(team, item, n) for team in rankings for n, item in enumerate(rankings[team], 1)]
+    sightings = [(person, item) for person in seen for item in seen[person]]
     found = first_unseen(
         frame(spark, people.items(), "person string, team string"),
-        frame(
-            spark,
-            [(team, item, rank) for team, items in rankings.items() for rank, item in enumerate(items, 1)],
-            "team string, item int, rank bigint",
-        ),
-        frame(spark, [(p, item) for p, items in seen.items() for item in items], "person string, item int"),
+        frame(spark, ranks, "team string, item int, rank bigint"),
+        frame(spark, sightings, "person string, item int"),
         3,
         person="person",
         group="team",
@@ -167,7 +159,7 @@ def test_tiles_give_each_pair_once(spark):
     groups = {"large": range(40), "small": range(3), "single": range(1)}
     rows = [(key, member) for key, members in groups.items() for member in members]
     sized = with_large_group_size(frame(spark, rows, "key string, member int"), ["key"], above=8)
-    expected = [(key, *pair) for key, members in groups.items() for pair in combinations(members, 2)]
+    expected = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
     assert_same_rows(tiled_self_join(sized, ["key"], "member", tile_side=8), expected)
 
 

@@ -107,7 +107,12 @@ def run(spark, tmp_path, out):
 
 @pytest.mark.parametrize(
     ("report", "side_files"),
-    [("movie", "movies"), ("genre", "movies"), ("gender", "users movies"), ("age_group", "users movies")],
+    [
+        ("movie", "movies"),
+        ("genre", "movies"),
+        ("gender", "users movies"),
+        ("age_group", "users movies"),
+    ],
 )
 def test_rating_report(run, out, report, side_files):
     assert run(f"{report.replace('_', '-')}-report ratings_1 ratings_2 out {side_files}") == 0

@@ -30,7 +30,12 @@ def test_shards_come_from_file_or_folder_names(spark, tmp_path):
     ]
     assert_same_rows(
         text_files.read_ratings(spark, paths),
-        [(1, 1, 10, 1.0, 100), (12, 2, 20, 2.0, 200), (3, 3, 30, 3.0, 300), (None, 4, 40, 4.0, 400)],
+        [
+            (1, 1, 10, 1.0, 100),
+            (12, 2, 20, 2.0, 200),
+            (3, 3, 30, 3.0, 300),
+            (None, 4, 40, 4.0, 400),
+        ],
     )
 
 
@@ -52,7 +57,11 @@ def test_stop_list_entries_are_kept_as_written(spark, tmp_path):
 
 
 def test_reviews_survive_writing_and_reading(spark, tmp_path):
-    rows = [("1", ' "quoted\\ ', None, "A&B", "positive "), (None,) * 5, ("#2", "é", "x", None, None)]
+    rows = [
+        ("1", ' "quoted\\ ', None, "A&B", "positive "),
+        (None, None, None, None, None),
+        ("#2", "é", "x", None, None),
+    ]
     path = str(tmp_path / "reviews")
     sinks.write_delimited(frame(spark, rows, "reviews"), path)
     assert_same_rows(text_files.read_reviews(spark, path), rows)
@@ -69,13 +78,15 @@ def test_a_report_is_in_key_order_across_files(spark, tmp_path):
     padded = numbers.withColumn("text", F.md5(F.col("n").cast("string")))
     sinks.write_report(padded, sinks.Layout("{n} {text}", "n"), str(tmp_path / "report"))
     assert len(list((tmp_path / "report").glob("part-*"))) > 1
-    assert [int(line.split()[0]) for line in written_lines(tmp_path / "report")] == [*range(300_000)]
+    keys = [int(line.split()[0]) for line in written_lines(tmp_path / "report")]
+    assert keys == list(range(300_000))
 
 
 def test_a_failed_write_leaves_no_output_and_can_be_repeated(spark, tmp_path):
     path = tmp_path / "report"
+    failing = spark.range(3).select(F.raise_error("stopped on purpose").alias("value"))
     with pytest.raises(PySparkException, match="stopped on purpose"):
-        sinks.write_delimited(spark.range(3).select(F.raise_error("stopped on purpose").alias("x")), str(path))
+        sinks.write_delimited(failing, str(path))
     assert not path.exists()
     sinks.write_delimited(spark.range(1), str(path))
     assert written_lines(path) == ["0"]

@@ -92,9 +92,14 @@ def test_a_step_name_cannot_be_a_path(spark, tmp_path):
 def test_merging_a_catalogue_again_changes_no_entry(spark, tmp_path):
     table = str(tmp_path / "catalog")
     stored = [(1, "Kept", None), (2, "Null Genres", None)]
-    upkeep.start_catalog(frame(spark, stored, "movie_id bigint, title string, genres string"), table)
+    schema = "movie_id bigint, title string, genres string"
+    upkeep.start_catalog(frame(spark, stored, schema), table)
     file = write_text(tmp_path / "movies.txt", ["2, Null Genres,", "3, New, Drama"])
-    merged = [(1, "Kept", None, "kept"), (2, "Null Genres", "", "updated"), (3, "New", "Drama", "inserted")]
+    merged = [
+        (1, "Kept", None, "kept"),
+        (2, "Null Genres", "", "updated"),
+        (3, "New", "Drama", "inserted"),
+    ]
     for _ in range(2):
         assert_same_rows(upkeep.merge_catalog(spark, file, table, "monday"), merged)
     unchanged = [merged[0], *[(*row[:3], "unchanged") for row in merged[1:]]]
@@ -103,7 +108,8 @@ def test_merging_a_catalogue_again_changes_no_entry(spark, tmp_path):
 
 def test_a_late_older_rating_replaces_nothing(spark, tmp_path):
     table = str(tmp_path / "current")
-    upkeep.start_current_ratings(frame(spark, [(1, 1, 3.0, 50, 1), (1, 2, 3.0, 50, 1)], "ratings"), table)
+    stored = frame(spark, [(1, 1, 3.0, 50, 1), (1, 2, 3.0, 50, 1)], "ratings")
+    upkeep.start_current_ratings(stored, table)
     newer = write_text(tmp_path / "newer.txt", ["1, 1, 1.0, 60", "1, 2, 3.0, 50"])
     older = write_text(tmp_path / "older.txt", ["1, 1, 5.0, 55", "1, 1, 5.0, never"])
     upkeep.merge_current_ratings(spark, [newer], table, "newer")

@@ -88,7 +88,7 @@ def test_a_late_rating_joins_two_sessions_while_the_stream_runs(spark, inbox, ou
     assert_same_rows(live.read(), [(1, 0, 3600, 3, 2.0), (1, 5401, 5401, 1, 5.0)])
 
 
-def test_a_crash_between_totals_and_votes_withdraws_a_vote_only_once(spark, inbox, out, monkeypatch):
+def test_a_crash_between_totals_and_votes_withdraws_a_vote_once(spark, inbox, out, monkeypatch):
     def follow():
         return following.follow_votes(spark, str(inbox), str(out))
 
