@@ -46,9 +46,13 @@ JOBS: list[Callable[..., DataFrame]] = [
     loading.load_users,
     loading.load_reviews,
     loading.audit_delivery,
+    upkeep.start_catalog,
     upkeep.merge_catalog,
+    upkeep.start_current_ratings,
     upkeep.merge_current_ratings,
+    upkeep.update_movie_totals,
     upkeep.merge_movie_totals,
+    upkeep.start_word_counts,
     upkeep.merge_word_counts,
     publishing.movie_scorecard,
     publishing.genre_audience_sketches,

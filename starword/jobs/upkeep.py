@@ -14,6 +14,7 @@ from starword.plans.rating_steps import movie_totals
 from starword.plans.review_words import clean_review_tokens, word_counts
 from starword.runtime.filesystem import require_inputs
 from starword.sources import text_files
+from starword.sources.dataset import Dataset
 from starword.sources.stored_tables import KeyedTable
 
 # The step that fills a table from the stored history.
@@ -26,10 +27,11 @@ def catalog_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("movie_id",))
 
 
-def start_catalog(movies: DataFrame, table: str) -> None:
-    """Fill a new catalogue table with the stored movies."""
-    rows = movies.withColumn("change_kind", F.lit("kept"))
-    catalog_table(movies.sparkSession, table).replace(HISTORY, rows)
+def start_catalog(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Fill a new catalogue table with the movies of a dataset."""
+    catalog, movies = catalog_table(spark, table), Dataset(spark, data_dir).movies
+    catalog.replace(HISTORY, movies.withColumn("change_kind", F.lit("inserted")))
+    return catalog.read()
 
 
 def merge_catalog(spark: SparkSession, movie_file: str, table: str, delivery: str) -> DataFrame:
@@ -47,10 +49,12 @@ def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("user_id", "movie_id"), merges.latest_ratings)
 
 
-def start_current_ratings(ratings: DataFrame, table: str) -> None:
-    """Fill a new table of current ratings from the stored ratings."""
-    rows = merges.rating_candidates(ratings, merges.STORED)
-    current_ratings_table(ratings.sparkSession, table).merge(HISTORY, rows)
+def start_current_ratings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Fill a new table of each user's latest ratings from the ratings of a dataset."""
+    current = current_ratings_table(spark, table)
+    stored = merges.rating_candidates(Dataset(spark, data_dir).ratings, merges.STORED)
+    current.merge(HISTORY, stored)
+    return current.read()
 
 
 def merge_current_ratings(
@@ -73,18 +77,20 @@ def movie_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("movie_id",), merges.pooled_shard_totals)
 
 
-def add_shard_totals(ratings: DataFrame, shard: int, table: str) -> DataFrame:
-    """Add the ratings of one shard to the movie totals, unless that shard is in them already."""
-    totals = movie_totals_table(ratings.sparkSession, table)
-    rows = movie_totals(ratings).withColumns({"num_shards": F.lit(1), "last_shard": F.lit(shard)})
-    totals.merge(f"shard-{shard}", rows)
+def update_movie_totals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Add those shards of a dataset's ratings that the per-movie totals lack, one after another."""
+    data, totals = Dataset(spark, data_dir), movie_totals_table(spark, table)
+    for shard in data.shards("ratings"):
+        _add_shard(totals, data.ratings.where(F.col("shard") == shard), shard)
     return totals.read()
 
 
 def merge_movie_totals(spark: SparkSession, rating_file: str, table: str, shard: int) -> DataFrame:
     """Add a delivered rating file to the per-movie totals, as the shard with the given number."""
     require_inputs(spark, rating_file)
-    return add_shard_totals(text_files.read_ratings(spark, rating_file), shard, table)
+    totals = movie_totals_table(spark, table)
+    _add_shard(totals, text_files.read_ratings(spark, rating_file), shard)
+    return totals.read()
 
 
 def word_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -93,12 +99,10 @@ def word_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("category", "word"))
 
 
-def add_word_counts(reviews: DataFrame, stopwords: DataFrame, table: str, step: str) -> DataFrame:
-    """Add the words of some reviews to the stored counts. Earlier reviews are not split again."""
-    counts = word_counts_table(reviews.sparkSession, table)
-    words = clean_review_tokens(reviews.where(F.col("id").isNotNull()), stopwords)
-    counts.replace(step, merges.added_word_counts(counts.read(), word_counts(words, "category")))
-    return counts.read()
+def start_word_counts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Fill a new table of word counts per category from the reviews of a dataset."""
+    data = Dataset(spark, data_dir)
+    return _add_words(word_counts_table(spark, table), HISTORY, data.review_texts, data.stopwords)
 
 
 def merge_word_counts(
@@ -108,4 +112,18 @@ def merge_word_counts(
     require_inputs(spark, review_file, stopword_file)
     reviews = text_files.read_reviews(spark, review_file)
     stopwords = text_files.read_stopwords(spark, stopword_file)
-    return add_word_counts(reviews, stopwords, table, delivery)
+    return _add_words(word_counts_table(spark, table), delivery, reviews, stopwords)
+
+
+def _add_shard(totals: KeyedTable, ratings: DataFrame, shard: int) -> None:
+    step = f"shard-{shard}"
+    if not totals.has_applied(step):
+        origin = {"num_shards": F.lit(1), "last_shard": F.lit(shard)}
+        totals.merge(step, movie_totals(ratings).withColumns(origin))
+
+
+def _add_words(table: KeyedTable, step: str, reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Add the words of some reviews to the stored counts. Earlier reviews are not split again."""
+    words = clean_review_tokens(reviews.where(F.col("id").isNotNull()), stopwords)
+    table.replace(step, merges.added_word_counts(table.read(), word_counts(words, "category")))
+    return table.read()

@@ -17,6 +17,7 @@ from starword.plans.review_words import (
 )
 from starword.plans.vocabulary import reviews_per_word
 from starword.runtime.scratch import materialize, spool
+from starword.runtime.sizing import spread
 
 
 def distinctive_words_per_category(
@@ -28,7 +29,7 @@ def distinctive_words_per_category(
     total_reviews = holders.where(F.col("word").isNull()).select("num_reviews").scalar()
     score = F.col("freq") * F.log(total_reviews / F.col("num_reviews"))
     scored = (
-        word_counts(clean_review_tokens(used, stopwords), "category")
+        word_counts(clean_review_tokens(spread(used), stopwords), "category")
         .join(holders, "word")
         .select("category", "word", "freq", "num_reviews", score.alias("score"))
     )

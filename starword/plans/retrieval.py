@@ -13,6 +13,7 @@ from starword.plans.review_words import (
     top_related_words,
 )
 from starword.runtime.scratch import materialize, spool
+from starword.runtime.sizing import spread
 
 # The usual BM25 constants: how soon repeats of a word stop adding, and how much length counts.
 BM25_SATURATION = 1.2
@@ -38,7 +39,7 @@ def word_review_index(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 def representative_reviews(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` reviews of each category that best match its most frequent words, by BM25."""
     labelled = reviews.dropna(subset=["id", "category"])
-    top_words = top_related_words(clean_review_tokens(labelled, stopwords))
+    top_words = top_related_words(clean_review_tokens(spread(labelled), stopwords))
     queries = spool(top_words.select("category", "word"))
     scores = word_scores(reviews, stopwords, queries.select("word").distinct())
     totals = (

@@ -1,7 +1,6 @@
 """The file jobs, run on the delivery that a dataset holds: reports, loads, audits and merges."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starword.jobs import loading, rating_reports, review_reports, upkeep
 from starword.plans.audits import LINE_CHECKS
@@ -108,14 +107,14 @@ def malformed_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after the delivered one is merged into it."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "catalog")
-    upkeep.start_catalog(data.movies, table)
+    upkeep.start_catalog(spark, data_dir, table)
     return upkeep.merge_catalog(spark, *data.unpack("movie_lines"), table, "delivery")
 
 
 def current_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie, after the delivered shards are merged one by one."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "current_ratings")
-    upkeep.start_current_ratings(data.ratings, table)
+    upkeep.start_current_ratings(spark, data_dir, table)
     shards = glob(spark, join_path(*data.unpack("rating_lines"), "shard=*"))
     for number, shard in enumerate(shards, 1):
         upkeep.merge_current_ratings(spark, [shard], table, f"delivery-{number}")
@@ -123,18 +122,16 @@ def current_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-movie totals built shard by shard. The first shard is offered twice and counts once."""
-    data, table = Dataset(spark, data_dir), scratch_path(spark, "movie_totals")
-    shards = data.shards("ratings")
-    for shard in shards + shards[:1]:
-        upkeep.add_shard_totals(data.ratings.where(F.col("shard") == shard), shard, table)
-    return upkeep.movie_totals_table(spark, table).read()
+    """Per-movie totals built shard by shard. The shards are offered twice and count once."""
+    table = scratch_path(spark, "movie_totals")
+    upkeep.update_movie_totals(spark, data_dir, table)
+    return upkeep.update_movie_totals(spark, data_dir, table)
 
 
 def word_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per category, before and after the delivered reviews are added."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "word_counts")
-    upkeep.add_word_counts(data.review_texts, data.stopwords, table, upkeep.HISTORY)
+    upkeep.start_word_counts(spark, data_dir, table)
     files = data.unpack("review_lines", "stopwords")
     return upkeep.merge_word_counts(spark, *files, table, "delivery")
 

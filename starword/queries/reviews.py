@@ -81,7 +81,7 @@ def aspect_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinctive_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five top words once words common to all reviews are weighted down."""
     data = Dataset(spark, data_dir)
-    return keywords.distinctive_words_per_category(data.review_texts, data.stopwords)
+    return keywords.distinctive_words_per_category(data.reviews, data.stopwords)
 
 
 def polar_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviews that best match each category's most frequent words."""
     data = Dataset(spark, data_dir)
-    return retrieval.representative_reviews(data.review_texts, data.stopwords)
+    return retrieval.representative_reviews(data.reviews, data.stopwords)
 
 
 def word_review_index(spark: SparkSession, data_dir: str) -> DataFrame:

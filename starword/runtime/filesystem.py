@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach, through the session's Hadoop configuration."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,10 +26,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in name order."""
+def glob(spark: SparkSession, pattern: str, descending: bool = False) -> Iterator[str]:
+    """The paths that match a pattern, in name order. Each is fetched only when it is asked for."""
     filesystem, location = _resolve(spark, pattern)
-    return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
+    matches = filesystem.globStatus(location) or []
+    return (match.getPath().toString() for match in (reversed(matches) if descending else matches))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -50,7 +51,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def require_inputs(spark: SparkSession, *patterns: str) -> None:
     """Fail, naming all that are missing, unless every path or pattern matches something."""
-    missing = [pattern for pattern in patterns if not glob(spark, pattern)]
+    missing = [pattern for pattern in patterns if not any(glob(spark, pattern))]
     if missing:
         raise FileNotFoundError(f"input not found: {', '.join(missing)}")
 

@@ -9,8 +9,9 @@ renamed or removed. A table takes one writer at a time and any number of readers
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, dropwhile, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from starword.operators.ranking import rows_at_max
 from starword.operators.rows import union_shards
 from starword.runtime.filesystem import SUCCESS_MARKER, glob, join_path
 from starword.runtime.sizing import estimated_bytes, fits_broadcast
-from starword.sources.sinks import WRITE_MARKER
+from starword.sources.sinks import WRITE_MARKER, is_finished
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -31,9 +32,13 @@ STEP_NAME = re.compile(r"[A-Za-z0-9_-]+")
 class _Commit(NamedTuple):
     number: int
     kind: str
-    step: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> "_Commit":
+        number, kind, *_ = posixpath.basename(folder).split(".")
+        return cls(int(number), kind, folder)
+
 
 @dataclass(frozen=True)
 class _StepTable:
@@ -41,30 +46,28 @@ class _StepTable:
     path: str
     schema: str
 
-    def applied_steps(self) -> list[str]:
-        """The names of the finished steps, oldest first."""
-        return [commit.step for commit in self._commits()]
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in glob(self.spark, join_path(self.path, "*.*.*.*", SUCCESS_MARKER)):
-            folder = posixpath.dirname(marker)
-            number, kind, step, _ = posixpath.basename(folder).split(".")
-            commits.append(_Commit(int(number), kind, step, folder))
-        if len({commit.number for commit in commits}) < len(commits):
-            raise RuntimeError(f"two writers changed {self.path} at the same time")
-        return commits
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def has_applied(self, step: str) -> bool:
+        """Whether the step of this name is finished."""
+        if not STEP_NAME.fullmatch(step):
+            raise ValueError(f"a step is named by letters, digits, '_' and '-', not by {step!r}")
+        return any(glob(self.spark, join_path(self.path, f"*.*.{step}.*", SUCCESS_MARKER)))
+
+    def _commits(self) -> Iterator[_Commit]:
+        """The finished steps, newest first. Most callers need only the first few of very many."""
+        folders = glob(self.spark, join_path(self.path, "[0-9]*.*.*.*"), descending=True)
+        commits = (_Commit.of(folder) for folder in folders if is_finished(self.spark, folder))
+        for commit, earlier in pairwise(chain(commits, [None])):
+            if earlier and earlier.number == commit.number:
+                raise RuntimeError(f"two writers changed {self.path} at the same time")
+            yield commit
+
+    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[commit.folder for commit in commits])
 
     def _commit(self, step: str, kind: str, rows: DataFrame) -> None:
-        if not STEP_NAME.fullmatch(step):
-            raise ValueError(f"a step is named by letters, digits, '_' and '-', not by {step!r}")
-        commits = self._commits()
-        if any(commit.step == step for commit in commits):
+        if self.has_applied(step):
             return
-        number = commits[-1].number + 1 if commits else 1
+        number = next((commit.number for commit in self._commits()), 0) + 1
         folder = join_path(self.path, f"{number:010d}.{kind}.{step}.{uuid.uuid4().hex}")
         fields = StructType.fromDDL(self.schema).fields
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
@@ -138,13 +141,17 @@ class KeyedTable(_StepTable):
 
         Their success markers have to stay for as long as their steps could be offered again.
         """
-        commits = self._commits()
-        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
+        from_snapshot_back = dropwhile(lambda commit: commit.kind != SNAPSHOT, self._commits())
+        return [commit.folder for commit in from_snapshot_back][1:]
 
     def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        commits = self._commits()
-        return commits[_last_snapshot(commits) :]
+        """The last snapshot, followed by the changes since."""
+        live = []
+        for commit in self._commits():
+            live.insert(0, commit)
+            if commit.kind == SNAPSHOT:
+                break
+        return live
 
     def _fold(self, versions: list[DataFrame]) -> DataFrame:
         """Reduce sets of rows, oldest first, to the rows that hold."""
@@ -159,7 +166,3 @@ class KeyedTable(_StepTable):
         other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
         return stored.join(other_keys, same_key, how)
-
-
-def _last_snapshot(commits: list[_Commit]) -> int:
-    return max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)

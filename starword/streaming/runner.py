@@ -79,7 +79,7 @@ def maintain(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         step = f"batch-{batch_id}"
-        if step in table.applied_steps():
+        if table.has_applied(step):
             # Spark's own state is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

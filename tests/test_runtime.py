@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from starword.runtime import scratch
-from starword.runtime.session import run_together
+from starword.runtime.session import SQL_DEFAULTS, build_session, run_together
 
 
 def session_without_folder(master: str, setting: str | None) -> Mock:
@@ -49,3 +49,14 @@ def test_actions_run_together_inherit_the_callers_job_properties(spark):
     finally:
         context.setLocalProperty("team", None)
     assert found == ["reports", 2]
+
+
+def test_session_defaults_give_way_to_a_chosen_value(spark):
+    chosen, *others = SQL_DEFAULTS
+    spark.conf.set(chosen, "mine")
+    try:
+        session = build_session()
+        assert session.conf.get(chosen) == "mine"
+        assert all(session.conf.get(key) == SQL_DEFAULTS[key] for key in others)
+    finally:
+        spark.conf.set(chosen, SQL_DEFAULTS[chosen])

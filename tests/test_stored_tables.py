@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starword.jobs import upkeep
 from starword.sources.stored_tables import AppendTable, KeyedTable
-from tests.support import assert_same_rows, frame, write_text
+from tests.support import assert_same_rows, frame, write_dataset, write_text
 
 SCHEMA = "key string, n bigint"
 
@@ -67,7 +67,7 @@ def test_a_stopped_step_leaves_the_table_as_it_was(spark, tmp_path):
     table.merge("second", rows)
     # As if the writer had died between its last data file and the marker.
     next(tmp_path.glob("*.second.*/_SUCCESS")).unlink()
-    assert table.applied_steps() == ["first"]
+    assert table.has_applied("first") and not table.has_applied("second")
     assert_same_rows(table.read(), [("a", 1)])
 
     table.merge("second", rows)
@@ -91,9 +91,8 @@ def test_a_step_name_cannot_be_a_path(spark, tmp_path):
 
 def test_merging_a_catalogue_again_changes_no_entry(spark, tmp_path):
     table = str(tmp_path / "catalog")
-    stored = [(1, "Kept", None), (2, "Null Genres", None)]
-    schema = "movie_id bigint, title string, genres string"
-    upkeep.start_catalog(frame(spark, stored, schema), table)
+    stored = [(1, 1, "Kept", None), (2, 2, "Null Genres", None)]
+    upkeep.start_catalog(spark, write_dataset(tmp_path / "data", movies=stored), table)
     file = write_text(tmp_path / "movies.txt", ["2, Null Genres,", "3, New, Drama"])
     merged = [
         (1, "Kept", None, "kept"),
@@ -108,8 +107,8 @@ def test_merging_a_catalogue_again_changes_no_entry(spark, tmp_path):
 
 def test_a_late_older_rating_replaces_nothing(spark, tmp_path):
     table = str(tmp_path / "current")
-    stored = frame(spark, [(1, 1, 3.0, 50, 1), (1, 2, 3.0, 50, 1)], "ratings")
-    upkeep.start_current_ratings(stored, table)
+    stored = [(1, 1, 3.0, 50, 1), (1, 2, 3.0, 50, 1)]
+    upkeep.start_current_ratings(spark, write_dataset(tmp_path / "data", ratings=stored), table)
     newer = write_text(tmp_path / "newer.txt", ["1, 1, 1.0, 60", "1, 2, 3.0, 50"])
     older = write_text(tmp_path / "older.txt", ["1, 1, 5.0, 55", "1, 1, 5.0, never"])
     upkeep.merge_current_ratings(spark, [newer], table, "newer")
@@ -117,6 +116,13 @@ def test_a_late_older_rating_replaces_nothing(spark, tmp_path):
     assert_same_rows(current, [(1, 1, 1.0, 60, "delivered"), (1, 2, 3.0, 50, "stored")])
 
 
+def test_movie_totals_go_on_after_earlier_files_are_gone(spark, tmp_path):
+    table, file = str(tmp_path / "totals"), tmp_path / "ratings.txt"
+    for shard, lines in [(1, ["1, 7, 2.0, 0"]), (3, ["2, 7, 5.0, 0"] * 2), (1, ["9, 9, 1.0, 0"])]:
+        totals = upkeep.merge_movie_totals(spark, write_text(file, lines), table, shard)
+    assert_same_rows(totals, [(7, 3, 12.0, 4.0, 2, 3)])
+
+
 def test_a_review_delivery_offered_twice_is_counted_once(spark, tmp_path):
     reviews = write_text(tmp_path / "reviews.txt", ["1;the view the VIEW;;ROOMS;positive"])
     stopwords, table = write_text(tmp_path / "stop.txt", ["the"]), str(tmp_path / "counts")
