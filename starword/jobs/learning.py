@@ -63,7 +63,7 @@ def train_recommender(spark: SparkSession, data_dir: str, output: str, *, k: int
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Learn to tell praise from complaint; label held-out rows and those without a sentiment."""
     data = Dataset(spark, data_dir).checked(["reviews"], output)
-    reviews = data.review_texts.dropna(subset=["id", "review"])
+    reviews = data.reviews.dropna(subset=["id", "review"])
     held_out = evaluation.is_held_out_review()
     model = SentimentClassifier.fit(reviews.where(~held_out)).save(join_path(output, "model"))
 

@@ -1,4 +1,8 @@
-"""Learning sentiments and aspects from annotated reviews."""
+"""Learning sentiments and aspects from annotated reviews.
+
+Equal examples are learned from once, with the share of their copies that are in each class. Else
+one text that was pasted under many ids would outweigh all the others.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +17,7 @@ from starword.operators.joins import lookup
 from starword.plans.review_labels import NEGATIVE, POSITIVE, filter_sentiment
 from starword.plans.review_words import distinct_texts
 from starword.runtime.scratch import materialize
+from starword.runtime.sizing import spread
 
 # Every feature is treated as seen this many more times, split as features usually are.
 SMOOTHING = 2.0
@@ -32,13 +37,15 @@ class SentimentClassifier(TableModel):
     @classmethod
     def fit(cls, reviews: DataFrame) -> Self:
         """Learn from the annotations that are positive or negative."""
-        examples = _with_annotation_features(filter_sentiment(reviews, POSITIVE, NEGATIVE))
-        return cls(_feature_weights(examples, [F.col("sentiment") == POSITIVE]))
+        opinions = filter_sentiment(reviews, POSITIVE, NEGATIVE)
+        is_praise = F.col("sentiment") == POSITIVE
+        examples = _distinct_examples(opinions, ["review", "category", "aspect"], [is_praise])
+        return cls(_feature_weights(_with_annotation_features(examples), 1))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Replace each row's ``review`` by ``predicted_sentiment``; positive without evidence."""
         kept = [column for column in reviews.columns if column != "review"]
-        numbered = materialize(reviews.withColumn("_row", F.monotonically_increasing_id()))
+        numbered = materialize(spread(reviews).withColumn("_row", F.monotonically_increasing_id()))
         evidence = _evidence(_with_annotation_features(numbered), self.weights, ["_row", *kept], 1)
         sentiment = F.when(F.col("evidence")[0] < 0, NEGATIVE).otherwise(POSITIVE)
         return evidence.select(*kept, sentiment.alias("predicted_sentiment"))
@@ -63,8 +70,10 @@ class AspectTagger(TableModel):
         names = _tag_names(tags)
         tagged = F.collect_list(F.when(F.col("aspect").isin(names), F.col("aspect")))
         labels = carried.groupBy("id").agg(tagged.alias("tags"))
-        examples = _with_text_features(lookup(distinct_texts(annotated), labels, ["id"]))
-        return cls(tags, _feature_weights(examples, [F.array_contains("tags", n) for n in names]))
+        labelled = lookup(annotated.select("id", "review"), labels, ["id"])
+        has_tag = [F.array_contains("tags", name) for name in names]
+        examples = _distinct_examples(labelled, ["review"], has_tag)
+        return cls(tags, _feature_weights(_with_text_features(examples), len(names)))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """For each ``id`` with a text and each tag, as ``aspect``, whether it is ``predicted``."""
@@ -93,14 +102,20 @@ def _with_annotation_features(reviews: DataFrame) -> DataFrame:
     return split.withColumn("features", F.array_distinct(F.concat(words, pairs, labels)))
 
 
-def _feature_weights(examples: DataFrame, classes: Sequence[Column]) -> DataFrame:
+def _distinct_examples(rows: DataFrame, inputs: list[str], classes: Sequence[Column]) -> DataFrame:
+    """Each combination of the inputs once, with the ``shares`` of its rows in the classes."""
+    shares = F.array(*[F.avg(member.cast("int")) for member in classes]).cast("array<double>")
+    return spread(rows.groupBy(*inputs).agg(shares.alias("shares")))
+
+
+def _feature_weights(examples: DataFrame, classes: int) -> DataFrame:
     """Each telling ``feature`` with its ``weights``: for each class, the log odds that it adds."""
-    names = [f"class_{number}" for number in range(len(classes))]
-    flagged = examples.withColumns(dict(zip(names, classes)))
+    names = [f"class_{number}" for number in range(classes)]
+    in_class = [F.sum(F.col("shares")[number]).alias(name) for number, name in enumerate(names)]
     counts = materialize(
-        flagged.select(*names, F.explode_outer("features").alias("feature"))
+        examples.select("shares", F.explode_outer("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count("*").alias("seen"), *[F.count_if(name).alias(name) for name in names])
+        .agg(F.count("*").alias("seen"), *in_class)
     )
     totals = counts.agg(*[F.sum(name).alias(name) for name in ["seen", *names]]).first()
 

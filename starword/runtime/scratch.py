@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starword.runtime.filesystem import join_path, make_temporary_folder
+from starword.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starword-"))
     return context.getCheckpointDir()

@@ -29,14 +29,22 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     app_name: str = "starword", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
+    """Start or join a session. Master, memory and a cluster's partitions are left to the caller."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

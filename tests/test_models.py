@@ -11,6 +11,7 @@ import pytest
 
 from starword.jobs import learning
 from starword.models.demographics import DemographicModel
+from starword.models.text_classifiers import AspectTagger
 from starword.queries import learned
 from starword.sources.dataset import SCHEMAS, Dataset
 from tests import odd_rows, plain
@@ -214,6 +215,16 @@ def test_aspect_tagger(spark, medium_data, tmp_path):
     assert_same_rows(again, [(key, tag, predicted) for key, tag, _, predicted in found])
 
 
+def test_a_text_pasted_under_many_ids_does_not_outweigh_the_rest(spark):
+    # Made-up reviews: 60 different ones for each aspect, and 500 mislabelled copies of one more.
+    words = {"POOL": "swim", "MEALS": "soup"}
+    rows = [(f"{a}{n}", f"{words[a]} w{n}", None, a, None) for a in words for n in range(60)]
+    rows += [(f"copy{n}", "swim", None, "MEALS", None) for n in range(500)]
+    tagger = AspectTagger.fit(frame(spark, rows, "reviews"))
+    predicted = tagger.predict(frame(spark, [("new", "Swim!", None, None, None)], "reviews"))
+    assert_same_rows(predicted, [("new", "POOL", True), ("new", "MEALS", False)])
+
+
 @pytest.fixture(scope="module")
 def themed_data(spark, tmp_path_factory) -> str:
     """Made-up reviews that each draw their words from one of three separate vocabularies."""
