@@ -21,6 +21,7 @@ MISS_RATE = 0.01
 MIN_ITEMS_PER_BAND = 3
 # From this many common items on, that rule costs a true pair under 3% of its matching bands.
 MIN_OVERLAP_FOR_BAND_RULE = 8
+# A set is signed in parts of about this many items, which bounds the size of a row.
 ITEMS_PER_PART = 2048
 
 _PAIR = ["owner_a", "owner_b"]
@@ -44,7 +45,7 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> DataF
     return _for_all_copies(near, sets).unionByName(_equal_pairs(sets))
 
 
-def band_count(min_jaccard: float) -> int:
+def _band_count(min_jaccard: float) -> int:
     """How many bands it takes to find all but ``MISS_RATE`` of the pairs on the threshold."""
     band_matches = min_jaccard**HASHES_PER_BAND
     return 1 if band_matches == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-band_matches))
@@ -59,7 +60,7 @@ def _fingerprints(members: DataFrame) -> DataFrame:
 
 
 def _pairs_sharing_a_band(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
-    bands = band_count(min_jaccard)
+    bands = _band_count(min_jaccard)
     least_overlap = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard))
     min_items = MIN_ITEMS_PER_BAND if least_overlap >= MIN_OVERLAP_FOR_BAND_RULE else 1
     bucket = F.explode(band_buckets(F.col("signature"), bands, HASHES_PER_BAND, min_items))

@@ -33,7 +33,10 @@ class Lanes:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
-        """Find the hot keys from a sample. There are fewer of them than shuffle partitions."""
+        """Find the hot keys. There are fewer of them than shuffle partitions, so few are fetched.
+
+        They are found from a sample, which decides only where rows go, not which rows there are.
+        """
         spark = rows.sparkSession
         partitions = shuffle_partitions(spark)
         hot_columns = [_hot(key) for key in keys]
