@@ -1,5 +1,6 @@
 """Lenient parsing of text fields. Bad values become null, also with ANSI mode on."""
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -43,7 +44,7 @@ def to_number(field: Column) -> Column:
     The pattern keeps out what a cast alone would let through, such as ``NaN``, ``4f`` or ``0x1p2``.
     """
     number = field.try_cast("double")
-    return F.when(_matches(field, NUMBER_PATTERN) & is_finite(number), number)
+    return F.when(_matches(field, NUMBER_PATTERN) & (F.abs(number) < math.inf), number)
 
 
 def _matches(field: Column, pattern: str) -> Column:

@@ -52,7 +52,7 @@ def train_recommender(spark: SparkSession, data_dir: str, output: str, *, k: int
         return write_table(model.recommend(training, k), join_path(output, "predictions"))
 
     def popular() -> DataFrame:
-        return AudienceRecommender.most_popular(training).recommend(training, k)
+        return materialize(AudienceRecommender.most_popular(training).recommend(training, k))
 
     lists, baseline = run_together(spark, [learned, popular])
     hits = evaluation.recommendation_hits(lists, baseline, held_out)

@@ -33,6 +33,7 @@ def word_vectors(
     """
     texts = word_sequences(distinct_texts(reviews), stopwords, normal_tokens)
     following = F.explode(F.slice("words", F.col("position") + 2, window)).alias("context")
+    # A plain explode would make Spark split each text twice more, to filter out the empty ones.
     placed = texts.select("words", F.posexplode_outer("words").alias("position", "word"))
     nearby = both_directions(placed.select("word", following), "word", "context")
     counts = materialize(nearby.groupBy("word", "context").count())

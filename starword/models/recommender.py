@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starword.functions.numbers import hash_fraction
 from starword.models.stored import TableModel
-from starword.operators.joins import RepeatedLookup
+from starword.operators.joins import JoinWithFacts, alternating_lookups
 from starword.operators.ordered import number_rows
 from starword.operators.unseen import first_unseen
 from starword.runtime.scratch import materialize, spool
@@ -45,16 +45,14 @@ class AudienceRecommender(TableModel):
         smoothing = FREE_RATERS + SHARED_PART * F.count("*") / audiences
         smoothed = [(total + smoothing).alias(name) for total, name in zip(sums, names)]
 
-        with (
-            RepeatedLookup(pairs, ["movie_id"]) as by_movie,
-            RepeatedLookup(pairs, ["user_id"]) as by_user,
-        ):
+        joins = alternating_lookups(pairs, "movie_id", "user_id", numbers_per_key=audiences)
+        with joins as (with_movies, with_users):
             for _ in range(iterations):
-                memberships = _softmax(_log_likelihoods(by_movie, raters, names), names)
-                raters = materialize(by_user.join(memberships).groupBy("movie_id").agg(*smoothed))
+                memberships = _softmax(_log_likelihoods(with_movies, raters, names), names)
+                raters = materialize(with_users(memberships).groupBy("movie_id").agg(*smoothed))
             likeliest = (F.array_position(F.array(*names), F.greatest(*names)) - 1).cast("int")
             members = spool(
-                _log_likelihoods(by_movie, raters, names).select(
+                _log_likelihoods(with_movies, raters, names).select(
                     "user_id", likeliest.alias("audience"), "num_movies"
                 )
             )
@@ -77,11 +75,11 @@ class AudienceRecommender(TableModel):
         ).select("user_id", "place", "movie_id")
 
 
-def _log_likelihoods(by_movie: RepeatedLookup, raters: DataFrame, names: list[str]) -> DataFrame:
+def _log_likelihoods(with_movies: JoinWithFacts, raters: DataFrame, names: list[str]) -> DataFrame:
     """For each user and audience, the log chance that the audience would pick their movies."""
     totals = raters.agg(*[F.sum(name).alias(name) for name in names]).first()
     log_shares = [F.log(F.col(name) / totals[name]).alias(name) for name in names]
-    users = by_movie.join(raters.select("movie_id", *log_shares)).groupBy("user_id")
+    users = with_movies(raters.select("movie_id", *log_shares)).groupBy("user_id")
     return users.agg(F.count("*").alias("num_movies"), *[F.sum(name).alias(name) for name in names])
 
 
@@ -96,5 +94,6 @@ def _softmax(users: DataFrame, names: list[str]) -> DataFrame:
 
 def _rank(raters: DataFrame) -> DataFrame:
     # Rounded, so that the order in which Spark adds fractions cannot decide a tie.
-    order = [F.round("raters", 6).desc(), "movie_id"]
-    return spool(number_rows(raters, ["audience"], order, "rank").drop("raters"))
+    rounded = raters.withColumn("raters", F.round("raters", 6))
+    ranked = number_rows(rounded, ["audience"], [F.desc("raters"), "movie_id"], "rank")
+    return spool(ranked.drop("raters"))

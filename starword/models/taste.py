@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starword.functions.numbers import hash_fraction, onto_rating_scale, overall_mean
 from starword.models.stored import TableModel
 from starword.operators.graphs import iterate
-from starword.operators.joins import RepeatedLookup, lookup
+from starword.operators.joins import alternating_lookups, lookup
 from starword.runtime.scratch import materialize
 
 # Ridge penalties, in ratings: how much evidence it takes to move a bias or a factor away from 0.
@@ -41,16 +41,14 @@ class TasteModel(TableModel):
         start = centred.groupBy("movie_id").agg(F.array(first_bias, *first_factors).alias("vector"))
         best_vector = _ridge_regression(factors).alias("vector")
 
-        with (
-            RepeatedLookup(centred, ["movie_id"]) as by_movie,
-            RepeatedLookup(centred, ["user_id"]) as by_user,
-        ):
+        joins = alternating_lookups(centred, "movie_id", "user_id", numbers_per_key=factors + 1)
+        with joins as (with_movies, with_users):
 
             def fit_users(movies: DataFrame) -> DataFrame:
-                return by_movie.join(movies).groupBy("user_id").agg(best_vector)
+                return with_movies(movies).groupBy("user_id").agg(best_vector)
 
             def fit_movies(users: DataFrame) -> DataFrame:
-                return by_user.join(users).groupBy("movie_id").agg(best_vector)
+                return with_users(users).groupBy("movie_id").agg(best_vector)
 
             users = iterate(fit_users(start), lambda u: fit_users(fit_movies(u)), iterations - 1)
             return cls(overall, users, materialize(fit_movies(users)))

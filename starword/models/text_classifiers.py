@@ -102,6 +102,11 @@ def _with_annotation_features(reviews: DataFrame) -> DataFrame:
     return split.withColumn("features", F.array_distinct(F.concat(words, pairs, labels)))
 
 
+def _each_feature() -> Column:
+    """Keeps examples without features. To drop them, Spark would compute all features again."""
+    return F.explode_outer("features").alias("feature")
+
+
 def _distinct_examples(rows: DataFrame, inputs: list[str], classes: Sequence[Column]) -> DataFrame:
     """Each combination of the inputs once, with the ``shares`` of its rows in the classes."""
     shares = F.array(*[F.avg(member.cast("int")) for member in classes]).cast("array<double>")
@@ -113,7 +118,7 @@ def _feature_weights(examples: DataFrame, classes: int) -> DataFrame:
     names = [f"class_{number}" for number in range(classes)]
     in_class = [F.sum(F.col("shares")[number]).alias(name) for number, name in enumerate(names)]
     counts = materialize(
-        examples.select("shares", F.explode_outer("features").alias("feature"))
+        examples.select("shares", _each_feature())
         .groupBy("feature")
         .agg(F.count("*").alias("seen"), *in_class)
     )
@@ -134,7 +139,7 @@ def _feature_weights(examples: DataFrame, classes: int) -> DataFrame:
 
 def _evidence(examples: DataFrame, weights: DataFrame, keys: list[str], classes: int) -> DataFrame:
     """For each key, the summed weights of its features, as the array ``evidence``."""
-    features = examples.select(*keys, F.explode_outer("features").alias("feature"))
+    features = examples.select(*keys, _each_feature())
     sums = [F.coalesce(F.sum(F.col("weights")[index]), F.lit(0.0)) for index in range(classes)]
     weighted = lookup(features, weights, ["feature"], "left")
     return weighted.groupBy(*keys).agg(F.array(*sums).cast("array<double>").alias("evidence"))

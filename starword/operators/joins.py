@@ -1,15 +1,20 @@
 """Joins of many rows per key with few, in which any key may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starword.operators.skew import LANE, Lanes
-from starword.runtime.sizing import fits_broadcast, shuffle_partitions
+from starword.runtime.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+
+JoinWithFacts = Callable[[DataFrame], DataFrame]
 
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
+# A stored row takes eight bytes for each number, and this much for its key and its framing.
+ROW_OVERHEAD_BYTES = 48
 
 
 def lookup(
@@ -47,7 +52,7 @@ class RepeatedLookup:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self._lanes = Lanes.measure(facts, keys)
-        self._facts = (
+        self.facts = (
             self._lanes.split(facts)
             .repartition(shuffle_partitions(facts.sparkSession), *self._lanes.columns)
             .sortWithinPartitions(*self._lanes.columns)
@@ -55,13 +60,33 @@ class RepeatedLookup:
 
     def __enter__(self) -> Self:
         # Spark relies on the layout of a cache only once the cache is filled.
-        self._facts.persist().count()
+        self.facts.persist().count()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._facts.unpersist()
+        self.facts.unpersist()
 
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join of the facts with a table that has one row for each key."""
         rows = self._lanes.copy(table).hint("merge")
-        return self._facts.join(rows, self._lanes.columns).drop(LANE)
+        return self.facts.join(rows, self._lanes.columns).drop(LANE)
+
+
+@contextmanager
+def alternating_lookups(
+    facts: DataFrame, rarer_key: str, other_key: str, numbers_per_key: int
+) -> Iterator[tuple[JoinWithFacts, JoinWithFacts]]:
+    """A repeated join on each of two keys, for fitting one side's numbers from the other's in turn.
+
+    The facts are laid out by ``other_key``. If a count shows that the numbers of all values of
+    ``rarer_key`` are within the broadcast limit, that one layout serves both joins, and grouping by
+    ``other_key`` needs no shuffle. Otherwise the facts are laid out a second time.
+    """
+    values = facts.select(rarer_key).distinct().count()
+    table_bytes = values * (ROW_OVERHEAD_BYTES + 8 * numbers_per_key)
+    with RepeatedLookup(facts, [other_key]) as by_other:
+        if table_bytes <= broadcast_limit(facts.sparkSession):
+            yield (lambda table: by_other.facts.join(F.broadcast(table), rarer_key)), by_other.join
+        else:
+            with RepeatedLookup(facts, [rarer_key]) as by_rarer:
+                yield by_rarer.join, by_other.join

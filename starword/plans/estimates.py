@@ -33,7 +33,10 @@ def genre_audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def genre_audience(sketches: DataFrame) -> DataFrame:
-    """From yearly sketches, each genre's distinct raters per year and, under null, in all years."""
+    """From yearly sketches, each genre's distinct raters per year and, under null, in all years.
+
+    The standard error is about 0.8%.
+    """
     periods = sketches.groupingSets([["genre", "rating_year"], ["genre"]], "genre", "rating_year")
     return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
 
@@ -41,7 +44,8 @@ def genre_audience(sketches: DataFrame) -> DataFrame:
 def genre_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For every two genres, the users who rated either and those who rated both.
 
-    Each genre is reduced to one theta sketch, and only sketches are paired, never users.
+    Each genre is reduced to one theta sketch, and only sketches are paired, never users. Both
+    figures have a standard error of about 0.8% of the users who rated either.
     """
     sketches = (
         _genre_ratings(ratings, movies)
@@ -53,16 +57,17 @@ def genre_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     later = numbered.select("genre", "sketch", earlier_numbers).toDF("genre_b", "b", "number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return later.join(numbered.toDF("genre_a", "a", "number"), "number").select(
-        "genre_a",
-        "genre_b",
-        either.alias("approx_either"),
-        F.least(both, either).alias("approx_both"),
+    pairs = later.join(numbered.toDF("genre_a", "a", "number"), "number")
+    return pairs.withColumn("approx_either", either).select(
+        "genre_a", "genre_b", "approx_either", F.least(both, "approx_either").alias("approx_both")
     )
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:
-    """Rows and estimated distinct reviews for every category, aspect and sentiment, in one pass."""
+    """Rows and estimated distinct reviews for every category, aspect and sentiment, in one pass.
+
+    The rows are exact; the reviews have a standard error of about 0.8%.
+    """
     # Hashed, because a sketch would skip an id that is the empty string.
     review = F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("review_key")
     labels = reviews.unpivot(review, ["category", "aspect", "sentiment"], "label_kind", "label")
@@ -109,7 +114,10 @@ def frequent_words(
 def movie_rating_timeline(
     ratings: DataFrame, min_count: int = 5, quantiles: Mapping[str, float] = TIMELINE_QUANTILES
 ) -> DataFrame:
-    """When each movie had gathered a tenth, half and nine tenths of its ratings."""
+    """When each movie had gathered a tenth, half and nine tenths of its ratings.
+
+    Each time is one of the movie's own, off by at most a thousandth of its ratings.
+    """
     times = F.percentile_approx("ts", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
         dated_ratings(ratings)

@@ -56,8 +56,9 @@ def weighted_movie_ranking(
     padded_sum = F.col("rating_sum") + prior_ratings * overall_mean
     score = padded_sum / (F.col("total_ratings") + prior_ratings)
     scored = totals.select("movie_id", "total_ratings", "avg_rating", score.alias("score"))
-    ranked = number_rows(scored, [], [F.round("score", 9).desc(), "movie_id"], "place")
-    return attach_titles(ranked, movies)
+    rounded = scored.withColumn("rounded_score", F.round("score", 9))
+    ranked = number_rows(rounded, [], [F.desc("rounded_score"), "movie_id"], "place")
+    return attach_titles(ranked.drop("rounded_score"), movies)
 
 
 def unseen_movies_for_segment(

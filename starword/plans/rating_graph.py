@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starword.operators.aggregates import mean_and_count, pooled_totals
 from starword.operators.graphs import connected_components, iterate
-from starword.operators.joins import RepeatedLookup, lookup
+from starword.operators.joins import alternating_lookups, lookup
 from starword.operators.ordered import consecutive_pairs
 from starword.operators.page_rank import page_rank
 from starword.plans.rating_steps import attributed_ratings, dated_ratings
@@ -28,15 +28,13 @@ def debiased_movie_scores(
         unexplained = F.col("rating_sum") - F.col("total_ratings") * (overall_mean + other_bias)
         return (F.sum(unexplained) / (F.sum("total_ratings") + prior_ratings)).alias("bias")
 
-    with (
-        RepeatedLookup(pairs, ["movie_id"]) as by_movie,
-        RepeatedLookup(pairs, ["user_id"]) as by_user,
-    ):
+    bias = fitted_bias(F.col("bias"))
+    joins = alternating_lookups(pairs, "movie_id", "user_id", numbers_per_key=1)
+    with joins as (with_movies, with_users):
 
         def refit(movie_biases: DataFrame) -> DataFrame:
-            bias = fitted_bias(F.col("bias"))
-            user_biases = by_movie.join(movie_biases).groupBy("user_id").agg(bias)
-            return by_user.join(user_biases).groupBy("movie_id").agg(bias)
+            user_biases = with_movies(movie_biases).groupBy("user_id").agg(bias)
+            return with_users(user_biases).groupBy("movie_id").agg(bias)
 
         first_fit = pairs.groupBy("movie_id").agg(fitted_bias(F.lit(0.0)))
         biases = iterate(first_fit, refit, iterations - 1, checkpoint_every=3)

@@ -78,7 +78,7 @@ def parse_delimited(lines: DataFrame, columns: tuple[str, ...] = REVIEW_FIELDS)
 
     Empty and missing fields are null, and extra fields are ignored. Nothing is trimmed.
     """
-    records = lines.where(F.col("line") != "").select(F.split("line", ";").alias("fields"))
+    records = with_columns_once(lines.where(F.col("line") != ""), {"fields": F.split("line", ";")})
     return records.select(
         *[null_if_empty(field(index)).alias(name) for index, name in enumerate(columns)]
     )

@@ -112,13 +112,13 @@ class KeyedTable(_StepTable):
             return self._scan(live)
         changed_keys = self._scan(live[1:]).select(*self.keys)
         if not fits_broadcast(changed_keys):
-            return self._fold([self._scan([commit]) for commit in live])
+            return self._fold(self._versions(live))
         untouched = self._by_key(self._scan(live[:1]), changed_keys, "left_anti")
         return untouched.unionByName(self.read_keys_of(changed_keys))
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``."""
-        versions = [self._scan([commit]) for commit in self._live_commits()]
+        versions = self._versions(self._live_commits())
         matching = [self._by_key(version, rows, "left_semi") for version in versions]
         return self._fold(matching) if matching else self._scan([])
 
@@ -134,7 +134,7 @@ class KeyedTable(_StepTable):
         if 0 < len(live) <= self.max_changes and estimated_bytes(stored) > self.rewrite_bytes:
             self._commit(step, CHANGES, self._fold([rows]))
         else:
-            self.replace(step, self._fold([*[self._scan([commit]) for commit in live], rows]))
+            self.replace(step, self._fold([*self._versions(live), rows]))
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the last snapshot, whose data files a retention job may remove.
@@ -153,6 +153,12 @@ class KeyedTable(_StepTable):
                 break
         return live
 
+    def _versions(self, commits: list[_Commit]) -> list[DataFrame]:
+        """The rows of some steps, kept apart only if their order matters."""
+        if self.combine and commits:
+            return [self._scan(commits)]
+        return [self._scan([commit]) for commit in commits]
+
     def _fold(self, versions: list[DataFrame]) -> DataFrame:
         """Reduce sets of rows, oldest first, to the rows that hold."""
         if self.combine:

@@ -81,6 +81,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop all that executors hold: their shuffle outputs and their cached blocks."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_rdd in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(cached_rdd)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)

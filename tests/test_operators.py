@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starword.operators import aggregates, ordered, ranking
-from starword.operators.graphs import connected_components
-from starword.operators.joins import LOOKUP_TYPES, RepeatedLookup, lookup
+from starword.operators.graphs import connected_components, iterate
+from starword.operators.joins import LOOKUP_TYPES, RepeatedLookup, alternating_lookups, lookup
 from starword.operators.skew import LANE, Lanes
 from starword.operators.tiles import tiled_self_join, with_large_group_size
 from starword.operators.unseen import first_unseen
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tests.support import assert_same_rows, frame, lose_executors, physical_plan, tuples
 
 HOT_KEY = 7
 
@@ -71,6 +71,30 @@ def test_a_repeated_lookup_moves_only_the_table(spark, facts):
         assert Counter(tuples(joined)) == Counter(tuples(facts.join(table, "key")))
 
 
+def test_an_iteration_survives_the_loss_of_all_executors(spark, facts):
+    sizes = dict(tuples(facts.where("key < 10").groupBy("key").count()))
+    with RepeatedLookup(facts, ["key"]) as prepared:
+
+        def multiply_by_size(state):
+            lose_executors(spark)
+            return prepared.join(state).groupBy("key").agg(F.sum("n").alias("n"))
+
+        start = frame(spark, [(key, 1) for key in sizes], "key bigint, n bigint")
+        cubes = iterate(start, multiply_by_size, times=3, checkpoint_every=2)
+    lose_executors(spark)
+    assert_same_rows(cubes, [(key, size**3) for key, size in sizes.items()])
+
+
+@pytest.mark.parametrize(("numbers_per_key", "is_broadcast"), [(1, True), (10**6, False)])
+def test_alternating_lookups_broadcast_only_what_fits(spark, numbers_per_key, is_broadcast):
+    facts = spark.range(600).selectExpr("id % 6 AS movie", "id % 100 AS user")
+    movies, users = spark.range(3).toDF("movie"), spark.range(10).toDF("user")
+    with alternating_lookups(facts, "movie", "user", numbers_per_key) as (with_movies, with_users):
+        assert ("Broadcast" in physical_plan(with_movies(movies))) == is_broadcast
+        assert_same_rows(with_movies(movies), tuples(facts.join(movies, "movie")))
+        assert_same_rows(with_users(users), tuples(facts.join(users, "user")))
+
+
 def test_the_last_record_wins_with_its_nulls(spark):
     rows = [(1, 1, "old"), (5, 1, None), (2, 2, "only"), (9, None, "no key")]
     records = frame(spark, rows, "line_no int, key int, value string")

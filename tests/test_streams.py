@@ -88,6 +88,15 @@ def test_a_late_rating_joins_two_sessions_while_the_stream_runs(spark, inbox, ou
     assert_same_rows(live.read(), [(1, 0, 3600, 3, 2.0), (1, 5401, 5401, 1, 5.0)])
 
 
+def test_a_backlog_is_committed_in_several_batches(spark, inbox, out):
+    for copies in (1, 2, 3):
+        deliver(inbox, [(user, 1, 4.0, 0, copies) for user in range(copies)] * copies)
+    stream = arriving_rows(spark, str(inbox), SCHEMAS["ratings"], files_per_batch=1)
+    kept = ratings.distinct_ratings(stream, str(out)).wait()
+    assert_same_rows(kept, [(user, 1, 4.0, 0) for user in range(3)])
+    assert len(list(out.glob("ratings/*/_SUCCESS"))) == 3
+
+
 def test_a_crash_between_totals_and_votes_withdraws_a_vote_once(spark, inbox, out, monkeypatch):
     def follow():
         return following.follow_votes(spark, str(inbox), str(out))
