@@ -48,7 +48,7 @@ def word_vectors(
     information = F.log(F.col("count") / F.col("total") / F.col("share"))
     sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
     return (
-        lookup(seen, contexts, ["context"])
+        lookup(seen, contexts, ["context"], hot_keys_from=counts)
         .where(information > 0)
         .groupBy("word", F.pmod(F.xxhash64("context"), F.lit(DIMENSIONS)).alias("dimension"))
         .agg(F.sum(sign * information).alias("value"))

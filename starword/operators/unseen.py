@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starword.operators.joins import lookup
 from starword.operators.ranking import top_k_per_group
 from starword.runtime.scratch import materialize
+from starword.runtime.sizing import fits_broadcast
 
 PAGE_SIZE = 1024
 
@@ -52,4 +53,7 @@ def first_unseen(
         person, group, F.explode(F.slice(free_ranks, 1, k)).alias("rank")
     )
     first = top_k_per_group(free, [person], -F.col("rank"), k, "rank")
+    if not fits_broadcast(ranking):
+        # The top ranks are hot keys, and finding them should not repeat the search.
+        first = materialize(first)
     return lookup(first, ranking, [group, "rank"]).drop("rank")

@@ -9,10 +9,9 @@ from starword.functions.numbers import RATING_SCALE
 from starword.functions.parsing import comma_fields, is_finite, to_integer, to_number, trim
 from starword.functions.text import tokens
 from starword.functions.times import is_plausible_time
-from starword.operators.joins import lookup
 from starword.operators.rows import union_shards, with_columns_once
 from starword.plans.review_labels import NEGATIVE, POSITIVE
-from starword.plans.review_words import tokenize_reviews
+from starword.plans.review_words import only_stopwords, tokenize_reviews
 from starword.sources import records
 from starword.sources.records import field
 
@@ -136,8 +135,8 @@ def stopword_list_audit(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """
     entry = F.col("stopword")
     entries = stopwords.dropna().groupBy(entry).agg(F.count("*").alias("times_listed"))
-    all_tokens = tokenize_reviews(reviews.select("review")).toDF("stopword")
-    removed = lookup(all_tokens, stopwords, ["stopword"], "left_semi").groupBy(entry).count()
+    stopped = only_stopwords(tokenize_reviews(reviews), stopwords)
+    removed = stopped.groupBy(F.col("word").alias("stopword")).count()
     return entries.join(removed, "stopword", "left").select(
         "stopword",
         "times_listed",

@@ -58,7 +58,7 @@ def compound_word_candidates(
     frequent = counts.where(F.col("freq") >= min_freq)
     for word in pair:
         totals = counts.groupBy(word).agg(F.sum("freq").cast("double").alias(f"{word}_freq"))
-        frequent = lookup(frequent, totals, [word])
+        frequent = lookup(frequent, totals, [word], hot_keys_from=counts)
     all_pairs = counts.agg(F.sum("freq").cast("double")).scalar()
     by_chance = F.col("first_word_freq") * F.col("second_word_freq")
     return frequent.select(*pair, "freq", F.log(F.col("freq") * all_pairs / by_chance).alias("pmi"))

@@ -40,17 +40,13 @@ def tokenize_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, column: str = "word") -> DataFrame:
-    """The rows whose word equals no entry of the stop list. Repeated rows stay.
+    """The rows whose word equals no entry of the stop list. Repeated rows stay."""
+    return _join_stop_list(tokens, stopwords, column, "left_anti")
 
-    Stop words are the hottest keys of any text, so a short list is broadcast even where the session
-    has automatic broadcasts switched off.
-    """
-    listed = stopwords.select(F.col("stopword").alias(column))
-    if is_short_list(stopwords):
-        kept = tokens.join(F.broadcast(listed), column, "left_anti")
-    else:
-        kept = lookup(tokens, listed, [column], "left_anti")
-    return kept.select(*tokens.columns)
+
+def only_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The rows that ``remove_stopwords`` removes."""
+    return _join_stop_list(tokens, stopwords, "word", "left_semi")
 
 
 def is_short_list(stopwords: DataFrame) -> bool:
@@ -122,3 +118,17 @@ def top_sentiment_words(tokens: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     groups = ["sentiment", "category"]
     counts = word_counts(filter_sentiment(tokens, POSITIVE, NEGATIVE), *groups)
     return top_k_per_group(counts, groups, "freq", k, "word")
+
+
+def _join_stop_list(tokens: DataFrame, stopwords: DataFrame, column: str, how: str) -> DataFrame:
+    """Filter tokens by the stop list.
+
+    Stop words are the hottest keys of any text, so a short list is broadcast even where the session
+    has automatic broadcasts switched off.
+    """
+    listed = stopwords.select(F.col("stopword").alias(column))
+    if is_short_list(stopwords):
+        kept = tokens.join(F.broadcast(listed), column, how)
+    else:
+        kept = lookup(tokens, listed, [column], how)
+    return kept.select(*tokens.columns)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starword.functions.people import gender_code
 from starword.jobs.rating_reports import MOVIE_LAYOUT
 from starword.operators import aggregates, ranking, rows
-from starword.operators.joins import lookup
 from starword.plans import rating_stats, rating_steps, review_labels, review_words
 from starword.runtime.scratch import scratch_path
 from starword.sources import records, sinks, text_files
@@ -166,7 +165,7 @@ def words_per_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_tokens_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens the stop list file takes out of each category."""
     stopwords = text_files.read_stopwords(spark, *Dataset(spark, data_dir).unpack("stopwords"))
-    removed = lookup(review_tokens(spark, data_dir), stopwords.toDF("word"), ["word"], "left_semi")
+    removed = review_words.only_stopwords(review_tokens(spark, data_dir), stopwords)
     return removed.groupBy("category").count().toDF("category", "tokens_removed")
 
 

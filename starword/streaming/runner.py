@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from starword.runtime.filesystem import is_file, join_path
+from starword.runtime.filesystem import exists, is_file, join_path
 from starword.sources.stored_tables import AppendTable, KeyedTable
 
 BatchHandler = Callable[[str, DataFrame], None]
@@ -76,6 +76,10 @@ def maintain(
     it already. ``every`` is an interval such as ``1 minute``; without one, the query works off the
     files that are there and ends.
     """
+    checkpoint = _checkpoint_of(table.path)
+    if table.has_applied("batch-0") and not exists(table.spark, checkpoint):
+        # Batches would be numbered from 0 again, and new rows be skipped as already applied.
+        raise FileNotFoundError(f"{table.path} cannot be continued without {checkpoint}")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         step = f"batch-{batch_id}"
@@ -96,7 +100,11 @@ def append_to_parquet(stream: DataFrame, path: str, every: str | None) -> Stream
 
 def _start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=_checkpoint_of(table_path))
+
+
+def _checkpoint_of(table_path: str) -> str:
+    return f"{table_path}_checkpoint"
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

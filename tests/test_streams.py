@@ -1,6 +1,7 @@
 """Streams give the batch result, however their input is cut and wherever they are stopped."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -97,6 +98,14 @@ def test_a_backlog_is_committed_in_several_batches(spark, inbox, out):
     assert len(list(out.glob("ratings/*/_SUCCESS"))) == 3
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, inbox, out, tmp_path):
+    deliver(inbox, [(1, 1, 1.0, 0, 1)])
+    following.follow_sessions(spark, str(inbox), str(out))
+    shutil.copytree(out / "sessions", tmp_path / "copy" / "sessions")
+    with pytest.raises(FileNotFoundError, match="cannot be continued"):
+        following.follow_sessions(spark, str(inbox), str(tmp_path / "copy"))
+
+
 def test_a_crash_between_totals_and_votes_withdraws_a_vote_once(spark, inbox, out, monkeypatch):
     def follow():
         return following.follow_votes(spark, str(inbox), str(out))
