@@ -1,12 +1,12 @@
 """Pairs of nearly equal sets, found by MinHash banding and then checked exactly.
 
-A set is the rows of one ``owner``, each with an ``item``. No step needs a whole set in one
-place, so a very large one is no harder than many small ones.
+A set is the rows of one ``owner``, each with an ``item``. Sets are signed in parts and
+compared row by row, so a very large one is no harder than many small ones.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starword.functions.minhash import band_buckets, minhash
@@ -21,9 +21,12 @@ MISS_RATE = 0.01
 MIN_ITEMS_PER_BAND = 3
 # From this many common items on, that rule costs a true pair under 3% of its matching bands.
 MIN_OVERLAP_FOR_BAND_RULE = 8
+# A bucket with more sets than this is split before its sets are paired.
+CROWDED_ABOVE = 16
 # A set is signed in parts of about this many items, which bounds the size of a row.
 ITEMS_PER_PART = 2048
 
+_SET = ["owner", "size", "parities"]
 _PAIR = ["owner_a", "owner_b"]
 
 
@@ -37,8 +40,8 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> DataF
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
     members = materialize(members)
     sets = spool(_fingerprints(members).where(F.col("size") >= min_size))
-    stand_ins = sets.groupBy("fingerprint", "size").agg(F.min("owner").alias("owner"))
-    searched = materialize(lookup(members, stand_ins.select("owner", "size"), ["owner"]))
+    stand_ins = sets.groupBy("fingerprint", "size", "parities").agg(F.min("owner").alias("owner"))
+    searched = materialize(lookup(members, stand_ins.select(*_SET), ["owner"]))
 
     candidates = _pairs_sharing_a_band(searched, min_jaccard, min_size)
     near = _measure(candidates, searched).where(F.col("jaccard") >= min_jaccard)
@@ -52,10 +55,13 @@ def _band_count(min_jaccard: float) -> int:
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:
-    """Each set's size, and 128 bits that do not depend on the order of its items."""
+    """Each set's ``size``, 128-bit ``fingerprint``, and ``parities`` of 64 classes of items."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    class_bit = F.expr("shiftleft(1L, int(pmod(xxhash64(item), 64)))")
     return members.groupBy("owner").agg(
-        F.count("*").alias("size"), F.struct(*halves).alias("fingerprint")
+        F.count("*").alias("size"),
+        F.struct(*halves).alias("fingerprint"),
+        F.bit_xor(class_bit).alias("parities"),
     )
 
 
@@ -65,23 +71,51 @@ def _pairs_sharing_a_band(members: DataFrame, min_jaccard: float, min_size: int)
     min_items = MIN_ITEMS_PER_BAND if least_overlap >= MIN_OVERLAP_FOR_BAND_RULE else 1
     bucket = F.explode(band_buckets(F.col("signature"), bands, HASHES_PER_BAND, min_items))
     signed = _signatures(members, bands * HASHES_PER_BAND)
-    buckets = materialize(signed.select(bucket.alias("bucket"), "owner", "size"))
+    buckets = materialize(signed.select(bucket.alias("bucket"), *_SET))
+
+    shared = _split_crowded(spool(_sharing(buckets, "bucket")), members, min_jaccard)
+    pairs = tiled_self_join(shared, ["bucket"], "owner")
+    # Two sets differ in at least as many items as their sizes do, or their parities.
+    differences = F.greatest(
+        F.abs(F.col("size_a") - F.col("size_b")),
+        F.bit_count(F.col("parities_a").bitwiseXOR(F.col("parities_b"))),
+    )
+    sizes = F.col("size_a") + F.col("size_b")
+    possible = pairs.where((sizes - differences) / (sizes + differences) >= min_jaccard)
+    return spool(possible.select(*_PAIR, "size_a", "size_b").distinct())
+
 
-    pairs = tiled_self_join(_sharing(buckets, "bucket"), ["bucket"], "owner")
-    sizes_allow_it = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard
-    return spool(pairs.where(sizes_allow_it).drop("bucket").distinct())
+def _split_crowded(buckets: DataFrame, members: DataFrame, min_jaccard: float) -> DataFrame:
+    """Split the buckets that popular items have filled, without parting any true pair.
+
+    With all items ordered from rare to common, two similar sets share one of their first few
+    (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). So within a crowded bucket a set
+    need only meet those that share one of its rarest items.
+    """
+    is_crowded = F.col("group_size") > CROWDED_ABOVE
+    crowded = buckets.where(is_crowded).select("bucket", "owner")
+    if crowded.isEmpty():
+        return buckets
+    their_items = lookup(members, crowded.select("owner").distinct(), ["owner"], "left_semi")
+    counted = lookup(their_items, members.groupBy("item").count(), ["item"], hot_keys_from=members)
+    rarity = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))
+    may_differ = F.col("size") - F.floor(F.col("size") * min_jaccard)
+    rarest = counted.withColumn("rarity", rarity).where(F.col("rarity") <= may_differ + 1)
+    finer_bucket = F.xxhash64("bucket", "item").alias("bucket")
+    finer = rarest.join(crowded, "owner").select(finer_bucket, *_SET)
+    return buckets.where(~is_crowded).unionByName(_sharing(materialize(finer), "bucket"))
 
 
 def _signatures(members: DataFrame, length: int) -> DataFrame:
     """Each set's MinHash ``signature``. A large set is signed in parts, which are then merged."""
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_PART)).alias("part")
     signature = minhash(F.collect_list(F.xxhash64("item")), length).alias("signature")
-    parts = members.groupBy("owner", "size", part).agg(signature).drop("part")
+    parts = members.groupBy(*_SET, part).agg(signature).drop("part")
 
     signatures = F.collect_list("signature")
     lowest = F.aggregate(signatures, signatures[0], lambda a, b: F.zip_with(a, b, _least))
     is_whole = F.col("size") <= ITEMS_PER_PART
-    merged = parts.where(~is_whole).groupBy("owner", "size").agg(lowest.alias("signature"))
+    merged = parts.where(~is_whole).groupBy(*_SET).agg(lowest.alias("signature"))
     return parts.where(is_whole).unionByName(merged)
 
 

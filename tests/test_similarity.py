@@ -51,3 +51,13 @@ def test_similar_raters_among_copies_and_on_the_threshold(spark, tmp_path):
     odd = [(None, 1, 3.0, 0, 1), (1, None, 3.0, 0, 1), (1, -1, math.nan, 0, 1), *rows[:50]]
     data_dir = write_dataset(tmp_path, ratings=rows + odd)
     assert_finds_similar_raters(spark, data_dir, planted_pairs=math.comb(43, 2) + 1 + 1000)
+
+
+def test_similar_raters_among_fans_of_the_same_hits(spark, tmp_path):
+    draw, hits = random.Random(1), list(range(7))
+    sets = []
+    for _ in range(400):
+        own = draw.sample(range(100, 10**6), 6)
+        sets += [hits + own[:3], hits + own[2:]]
+    rows = [(user, movie, 3.0, 0, 1) for user, movies in enumerate(sets) for movie in movies]
+    assert_finds_similar_raters(spark, write_dataset(tmp_path, ratings=rows), planted_pairs=400)
