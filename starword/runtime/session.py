@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and running independent actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,7 @@ SQL_DEFAULTS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+PACKAGE_PARENT = Path(__file__).resolve().parents[2]
 
 
 def build_session(
@@ -45,6 +48,17 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let Python tasks import this package, wherever a single-machine session was started.
+
+    On a cluster the package is installed or comes with ``--py-files``.
+    """
+    if is_single_machine(spark):
+        environment = spark.sparkContext.environment
+        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(PACKAGE_PARENT)]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
