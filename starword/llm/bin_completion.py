@@ -15,6 +15,9 @@ import numpy as np
 
 Filling = tuple[int, ...]
 
+# Best fit finishes the partial packing at about this many depths of the search.
+BEST_FIT_TRIALS = 16
+
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Filling]:
     """Put each item, the largest first, into the fullest bin that has room for it."""
@@ -34,8 +37,8 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Filling]:
 def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Filling]:
     """Pack sizes from 1 to ``capacity`` into the fewest bins that ``max_steps`` of search find.
 
-    Best fit gives the first incumbent, so the result is never worse than that. It is optimal if the
-    search ends before the steps do.
+    Best fit gives the first incumbent, and further ones by finishing partial packings, so the
+    result is never worse than it. It is optimal if the search ends before the steps do.
     """
     return _Search(sizes, capacity, max_steps).run()
 
@@ -54,6 +57,7 @@ class _Search:
     def run(self) -> list[Filling]:
         fewest = -(-(self.total + self._waste_to_come()) // self.capacity)
         branches = [self._fillings()]
+        next_trial = trial_gap = len(self.incumbent) // BEST_FIT_TRIALS + 1
         while branches and len(self.incumbent) > fewest and self.steps_left > 0:
             filling = next(branches[-1], None)
             if filling is None:
@@ -62,12 +66,14 @@ class _Search:
                     self._reopen()
                 continue
             self._close(filling)
+            if not self.items or len(self.closed) == next_trial:
+                finished = self.closed + best_fit_decreasing(self.items, self.capacity)
+                self.incumbent = min(self.incumbent, finished, key=len)
+                next_trial += trial_gap
             if self.items and self._waste_to_come() <= self._spare():
                 branches.append(self._fillings())
-                continue
-            if not self.items:
-                self.incumbent = list(self.closed)
-            self._reopen()
+            else:
+                self._reopen()
         return self.incumbent
 
     def _spare(self) -> int:
@@ -109,7 +115,10 @@ class _Search:
                 if room - total > self._spare() or self.steps_left <= 0:
                     return
                 if not self._is_dominated((largest, *others), room - total):
+                    # A deep search has too many open branches for each to keep its table.
+                    sums.clear()
                     yield (largest, *others)
+                    sums += self._subset_sums(room)
 
     def _subset_sums(self, room: int) -> list[int]:
         """At ``i``, the sums that the ``i`` smallest items can make. The last holds for the rest."""

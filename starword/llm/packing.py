@@ -53,7 +53,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, group_pieces: int = 4096, steps_per_piece: int = 60
+    pieces: DataFrame, capacity: int, group_pieces: int = 4096, steps_per_piece: int = 400
 ) -> DataFrame:
     """Add the ``sequence_id`` that each piece goes to, and its ``offset`` there, without gaps.
 
