@@ -13,7 +13,7 @@ PREVIEW_LENGTH = 256
 
 TARGET = re.compile(
     r"""
-      (?<![\w.$-]) ([\w.$-]++) ["'\]]*+ (?::[ ]?[&\w.?]++(?=[ ]=))? [ \t]*+
+      (?<![\w.$-]) ([\w.$-]++ (?::[ ]?[&\w.?]++(?=[ ]=))?) ["'\]]*+ [ \t]*+
           (?: := | => | =(?!=) | :(?![:/]) )               # name = , "name": , name: type =
     | \( ["'] ([\w.-]++) ["'] , (?=\s?["'])                # getenv("NAME", "default")
     | \b (?:set|with) ([A-Z_]\w*+) \(                      # setName(
@@ -82,9 +82,10 @@ def _read(text: str, at: int, end: int, known: dict[str, Value]) -> Iterator[tup
             at = (joint or term).end()
             if not joint:
                 break
-        name = target[target.lastindex].lstrip("$-")
-        known[name] = value
-        yield name, value
+        # In `a: b = 1`, either may be the target: after a label, or before its type.
+        for name in target[target.lastindex].split(":"):
+            known[name := name.lstrip(" $-")] = value
+            yield name, value
 
 
 def _add_term(

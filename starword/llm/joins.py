@@ -45,10 +45,11 @@ def split_by_filter(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFr
 
 
 def unpack_row(df: DataFrame, added: dict[str, Column]) -> DataFrame:
-    """The fields of the struct ``row``, then the added columns, which replace fields so named.
+    """The fields of the struct ``row``, and the added columns, which replace fields so named.
 
     Operators carry their input as such a struct, so that its names cannot clash with their own.
     """
-    kept = [name for name in df.schema["row"].dataType.names if name.lower() not in added]
-    columns = {name: F.col("row")[name] for name in kept} | added
+    names = df.schema["row"].dataType.names
+    columns = {name.lower() if name.lower() in added else name: F.col("row")[name] for name in names}
+    columns |= added
     return df.select(*[column.alias(name) for name, column in columns.items()])
