@@ -32,7 +32,9 @@ TERM = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ "'$])|\|\|)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
+CONCATENATION = re.compile(
+    r"""[ \t]*+(?:\+|\.\.?(?=[ "'$])|\|\|)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])"""
+)
 INTERPOLATION = re.compile(r"\$?\{(\w++)\}|\$(\w++)", re.ASCII)
 # After a bare word, this shows the word to be a target itself, as in `a = b = "text"`.
 FURTHER_OPERATOR = re.compile(r"""(?<=[:=])[ \t]*+["']|(?<=:)[ \t]|[ \t]++(?::=|=>|=(?!=))""")

@@ -103,7 +103,7 @@ class _Search:
         self.waste -= self.capacity - sum(filling)
 
     def _fillings(self) -> Iterator[Filling]:
-        """The undominated fillings around the largest item that waste no more than can be spared."""
+        """The undominated fillings around the largest item whose waste can be spared."""
         largest = self.items[-1]
         room = self.capacity - largest
         sums = self._subset_sums(room)
@@ -121,7 +121,7 @@ class _Search:
                     sums += self._subset_sums(room)
 
     def _subset_sums(self, room: int) -> list[int]:
-        """At ``i``, the sums that the ``i`` smallest items can make. The last holds for the rest."""
+        """At ``i``, the sums that the ``i`` smallest items can make. The last holds for all."""
         everything = (2 << room) - 1
         sums = [1]
         for place in range(len(self.items) - 1):

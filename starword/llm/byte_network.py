@@ -33,7 +33,7 @@ def windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. All filters are stored at the widest width, the narrower ones ending in zeros."""
+    """The weights. All filters are stored at the widest width, narrower ones ending in zeros."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -74,7 +74,7 @@ class ByteNetwork(NamedTuple):
         return network
 
     def gradients(self, batch: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the mean cross-entropy. It flows only through each filter's best place."""
+        """The gradient of the mean cross-entropy. It flows through each filter's best place."""
         patches, responses = self._convolve(batch)
         best, rows = responses.argmax(axis=0), np.arange(len(batch))
         features, errors = self._classify(responses.max(axis=0))

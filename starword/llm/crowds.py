@@ -56,7 +56,7 @@ def _possible_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     def hashes(part: pa.Array) -> list:
         return [shingles.view("int64") for shingles in resemblance.shingle_sets(part)]
 
-    sets = spool(texts.select("node", "group", map_texts(hashes, "text", "array<long>").alias("set")))
+    sets = spool(texts.withColumn("set", map_texts(hashes, "text", "array<long>")).drop("text"))
     shingles = sets.withColumn("size", F.size("set")).select(
         "node", "group", "size", F.explode("set").alias("shingle")
     )
@@ -82,7 +82,7 @@ def _possible_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Hash each crowd into blocks, and copy every member to the tiles (``low``, ``high``) of its own.
+    """Hash each crowd into blocks, and copy every member to its block's tiles (``low``, ``high``).
 
     The largest group of a crowd has the last blocks to itself, and these need not meet each other.
     So a giant group with a few strays costs work in proportion to its size.
@@ -102,7 +102,8 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     in_largest = F.col("group") == F.col("largest")
     others, draw = F.col("other_blocks"), F.xxhash64("node")
-    own = F.when(in_largest, others + F.pmod(draw, "largest_blocks")).otherwise(F.pmod(draw, others))
+    own = F.when(in_largest, others + F.pmod(draw, "largest_blocks"))
+    own = own.otherwise(F.pmod(draw, others))
     to_meet = F.when(in_largest, others).otherwise(others + F.col("largest_blocks"))
     copies = placed.withColumn("met", F.explode(F.sequence(F.lit(0), to_meet - 1)))
     return copies.where(F.col("met") != own).select(

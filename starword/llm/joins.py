@@ -49,7 +49,8 @@ def unpack_row(df: DataFrame, added: dict[str, Column]) -> DataFrame:
 
     Operators carry their input as such a struct, so that its names cannot clash with their own.
     """
-    names = df.schema["row"].dataType.names
-    columns = {name.lower() if name.lower() in added else name: F.col("row")[name] for name in names}
-    columns |= added
+    columns = {
+        name.lower() if name.lower() in added else name: F.col("row")[name]
+        for name in df.schema["row"].dataType.names
+    } | added
     return df.select(*[column.alias(name) for name, column in columns.items()])

@@ -35,8 +35,8 @@ class Node:
             if len(centres) < 2:
                 return cls(leaf=next(numbers))
             nearest = nearest_centres(points, centres)
-            children = [grow(points[nearest == part], depth_left - 1) for part in range(len(centres))]
-            return cls(centres, tuple(children))
+            shares = [points[nearest == part] for part in range(len(centres))]
+            return cls(centres, tuple(grow(share, depth_left - 1) for share in shares))
 
         return grow(sample, 2 * leaves.bit_length())
 

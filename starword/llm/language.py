@@ -60,7 +60,9 @@ class LanguageModel:
         ]
 
 
-def train_language_model(labelled: DataFrame, max_texts: int = 8000, seed: int = 0) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, max_texts: int = 8000, seed: int = 0
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``, and from nothing else.
 
     The sample is bounded by ``max_texts``, which the languages share equally: that many excerpts of

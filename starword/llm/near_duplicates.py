@@ -28,7 +28,7 @@ PAIRS_AT_ONCE = 128
 
 
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """For each row of (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """For each row of ``doc_id`` and ``text``: ``doc_id, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
     own. Words are compared with A-Z lowered, over whole texts. A text that is null or has no words
@@ -62,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    sketch = map_texts(resemblance.sketches, "text", "struct<n_shingles: long, halves: array<long>>")
+    sketch_type = "struct<n_shingles: long, halves: array<long>>"
+    sketch = map_texts(resemblance.sketches, "text", sketch_type)
     rows = docs.select("doc_id", digest("text").alias("digest"), sketch.alias("sketch"))
     return spool(rows.select("doc_id", "digest", "sketch.*"))
 
@@ -115,15 +116,16 @@ def _hub_pairs(candidates: DataFrame) -> DataFrame:
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
     pairs = firsts.select("node", "first", F.explode(later).alias("second"))
     entries = pairs.select("node", F.xxhash64("first", "second").alias("table_key"))
-    buckets = entries.groupBy("table_key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    hubs = spool(buckets.where(F.col("size") > 1).drop("size"))
-    return lookup(entries, hubs, ["table_key"]).select("node", "hub").where("node <> hub").distinct()
+    buckets = entries.groupBy("table_key").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    with_hubs = lookup(entries, spool(buckets.where(F.col("n") > 1).drop("n")), ["table_key"])
+    return with_hubs.select("node", "hub").where("node <> hub").distinct()
 
 
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     rows = docs.select(digest("text").alias("digest"), plain_text("text").alias("text"))
     likely, _ = split_by_filter(rows, candidates, "digest")
-    return spool(likely.dropDuplicates(["digest"]).join(candidates, "digest").select("node", "text"))
+    matched = likely.dropDuplicates(["digest"]).join(candidates, "digest")
+    return spool(matched.select("node", "text"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -139,15 +141,18 @@ def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
 
     with_hubs = lookup(spool(pairs), texts.toDF("hub", "hub_text"), ["hub"])
     # Verifying costs far more than reading, so the tasks must not be merged by their input size.
-    with_both = with_hubs.repartition(shuffle_partitions(pairs.sparkSession), "node").join(texts, "node")
-    verified = spool(with_both.select("node", "hub", are_linked("text", "hub_text").alias("linked")))
+    dealt = with_hubs.repartition(shuffle_partitions(pairs.sparkSession), "node")
+    verdict = are_linked("text", "hub_text").alias("linked")
+    verified = spool(dealt.join(texts, "node").select("node", "hub", verdict))
     links = verified.where("linked").select("node", "hub")
 
     # Two members of a bucket are both paired with its hub. So a link between them can add something
     # only if the hub has several partners, and is not linked with all of them.
-    hubs = verified.groupBy("hub").agg(((F.count("*") > 1) & ~F.bool_and("linked")).alias("is_open"))
+    is_open = (F.count("*") > 1) & ~F.bool_and("linked")
+    hubs = verified.groupBy("hub").agg(is_open.alias("is_open"))
     open_pairs = lookup(verified, spool(hubs.where("is_open")), ["hub"], "left_semi")
     open_nodes = open_pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     grouped = open_nodes.join(components(links), "node", "left").join(texts, "node")
-    open_texts = spool(grouped.select("node", "text", F.coalesce("component", "node").alias("group")))
+    group = F.coalesce("component", "node").alias("group")
+    open_texts = spool(grouped.select("node", "text", group))
     return components(links.union(remaining_links(open_texts, resemblance)))

@@ -31,6 +31,7 @@ QUERIES_AT_ONCE = 256
 # A leaf's centre is placed by at least this many sampled vectors.
 MIN_SAMPLED_PER_LEAF = 8
 
+_TILE = ["cell", "down", "across"]
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 
 
@@ -89,7 +90,8 @@ class VectorIndex:
         def leaf_of(batch: pa.Array) -> pa.Array:
             return pa.array(tree.value.leaves_of(_matrix(batch, dimensions)))
 
-        rows = spool(rows.withColumns({"leaf": leaf_of("vector"), "row": F.monotonically_increasing_id()}))
+        labels = {"leaf": leaf_of("vector"), "row": F.monotonically_increasing_id()}
+        rows = spool(rows.withColumns(labels))
         return cls(tree, rows, dimensions, dict(sorted(rows.groupBy("leaf").count().collect())))
 
     def visits_for(self, recall: float, queries: DataFrame, k: int, max_queries: int = 256) -> int:
@@ -110,7 +112,7 @@ class VectorIndex:
         return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The nearest within each query's first ``visits`` leaves, or more if these hold too few."""
+        """The nearest in each query's first ``visits`` leaves, or more if these hold too few."""
         found = self._search(self._queries(queries), k, visits)
         return found.select("query_id", "rank", "vec_id", "score")
 
@@ -139,14 +141,14 @@ class VectorIndex:
                 copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),
             }
             tiles = side.join(grid, "cell").withColumns(places)
-            return tiles.repartition(shuffle_partitions(spark), "cell", "down", "across")
+            return tiles.repartition(shuffle_partitions(spark), *_TILE)
 
         def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
             return _nearest_in_tile(rows, asked, dimensions, k)
 
         stored = tiled(self.rows.join(F.broadcast(leaves), "leaf"), "row", "down", "across")
         asking = tiled(visitors, "query_id", "across", "down")
-        sides = [side.toDF(*side.columns).groupBy("cell", "down", "across") for side in (stored, asking)]
+        sides = [side.toDF(*side.columns).groupBy(*_TILE) for side in (stored, asking)]
         found = sides[0].cogroup(sides[1]).applyInArrow(search_tile, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -190,7 +192,8 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 def _draw(rows: DataFrame, total: int, most: int) -> DataFrame:
     """Up to ``most`` distinct rows, chosen and ordered by their hash."""
     draw = F.xxhash64(*rows.columns)
-    return rows.where(F.pmod(draw, F.lit(max(total, 1))) < most).distinct().orderBy(draw).limit(most)
+    drawn = rows.where(F.pmod(draw, F.lit(max(total, 1))) < most)
+    return drawn.distinct().orderBy(draw).limit(most)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

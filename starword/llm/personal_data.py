@@ -27,7 +27,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 PHONE_CUES = ("callto", "fax", "mobile", "phone", "sms", "tel", "telefon", "telephone", "whatsapp")
 ACCOUNT_CUES = ("account", "acct", "card", "customer", "konto", "passport", "routing", "tax")
 SSN_CUES = ("social security", "ssn")
-STREET_WORDS = ("Ave", "Avenue", "Blvd", "Boulevard", "Drive", "Lane", "Rd", "Road", "St.", "Street")
+STREET_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St. Street".split()
 
 DIGITS = string.digits
 MAILBOX_CHARACTERS = string.ascii_letters + DIGITS + "._%+-"
@@ -166,6 +166,10 @@ def _after_cue(shape: str, is_valid: Callable[[str], bool]) -> Parser:
     return parse
 
 
+def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
+    return lambda value: fewest <= len(_digits(value)) <= most
+
+
 def _passes_luhn(digits: str) -> bool:
     values = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
     return sum(value // 10 + value % 10 for value in values) % 10 == 0
@@ -201,7 +205,7 @@ _ANCHORS_AND_PARSERS: dict[str, tuple[list[str], Parser]] = {
     "address": (_spellings(" ", STREET_WORDS), _street_address),
     "local_phone": (
         _cases(PHONE_CUES),
-        _after_cue(r"\(?[0-9][ ()./0-9-]+[0-9]", lambda value: 7 <= len(_digits(value)) <= 15),
+        _after_cue(r"\(?[0-9][ ()./0-9-]+[0-9]", _has_digits(7, 15)),
     ),
     "iban": (
         _cases(["iban"]),
@@ -210,7 +214,7 @@ _ANCHORS_AND_PARSERS: dict[str, tuple[list[str], Parser]] = {
     "ssn": (_cases(SSN_CUES), _after_cue(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", _is_ssn)),
     "account": (
         _cases(ACCOUNT_CUES),
-        _after_cue(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9])++", lambda value: 7 <= len(_digits(value)) <= 24),
+        _after_cue(rf"[A-Z]{{0,3}}{GROUPED_DIGITS.pattern}", _has_digits(7, 24)),
     ),
 }
 KINDS = tuple(_ANCHORS_AND_PARSERS)

@@ -1,7 +1,7 @@
 """Sets of word shingles, their MinHash half keys, and exact comparisons of a few such sets."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import count, pairwise
 
 import numpy as np
@@ -32,7 +32,7 @@ class Resemblance:
     max_miss: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and min(self.words, self.hashes_per_half, self.max_miss) > 0):
+        if self.percent > 100 or min(astuple(self)) <= 0:
             raise ValueError("percent is within 1 to 100, and the other settings are positive")
 
     @property
@@ -59,7 +59,7 @@ class Resemblance:
             shingles = _mix(shingles + spaced[place : place + len(shingles)])
         starts = bounds[:-1] + (self.words - 1) * np.arange(len(texts))
         ends = starts + np.maximum(lengths - self.words + 1, lengths > 0)
-        return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return [_distinct(shingles[start:end]) for start, end in zip(starts, ends)]
 
     def sketches(self, texts: pa.Array) -> list[tuple[int, np.ndarray | None]]:
         """Each text's number of shingles and, if it has any, its half keys."""
@@ -85,7 +85,9 @@ class Resemblance:
         common = len(np.intersect1d(first, second, assume_unique=True))
         return 100 * common >= self.percent * (len(first) + len(second) - common)
 
-    def spanning_links(self, sets: list[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    def spanning_links(
+        self, sets: list[np.ndarray], groups: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         """Just enough links to join all that is linked, given groups that are known to be joined.
 
         Sets are compared by how they deviate from the majority's shingles. That leaves the
@@ -104,7 +106,8 @@ class Resemblance:
             first, last = (elements.searchsorted(deviation, side) for side in ("left", "right"))
             lengths = last - first
             places = np.repeat(last - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            differences = extents + len(deviation) - 2 * np.bincount(owners[places], None, len(sets))
+            in_common = np.bincount(owners[places], minlength=len(sets))
+            differences = extents + len(deviation) - 2 * in_common
             both = sizes + sizes[member]
             linked = 100 * (both - differences) >= self.percent * (both + differences)
             while len(partners := np.flatnonzero(linked & (groups != groups[member]))):
@@ -113,7 +116,7 @@ class Resemblance:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in a row, and the places at which the texts start and the last ends."""
+    """The hashes of all words in a row, and where the texts start and the last ends."""
     data, offsets = joined_bytes(texts)
     data = data.translate(_FOLDING)
     in_word = np.frombuffer(data + b" ", np.uint8) != ord(" ")

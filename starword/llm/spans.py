@@ -38,7 +38,7 @@ def with_masked_text(docs: DataFrame, scanner: Scanner, text: str) -> DataFrame:
 
 
 def mask(text: str, spans: Iterable[Span]) -> str:
-    """Replace each span by its kind, as in ``<EMAIL>``. Overlapping spans share the first's mark."""
+    """Replace each span by its kind, as in ``<EMAIL>``. Overlapping spans share one mark."""
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:

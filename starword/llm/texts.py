@@ -46,7 +46,9 @@ def map_texts(
     return over_texts(plain_text(text))
 
 
-def map_each_text(function: Callable[[str], object], text: Column | str, result_type: str) -> Column:
+def map_each_text(
+    function: Callable[[str], object], text: Column | str, result_type: str
+) -> Column:
     """Like ``map_texts``, for a function of one text."""
     return map_texts(lambda texts: list(map(function, texts.to_pylist())), text, result_type)
 

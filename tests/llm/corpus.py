@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "It's  1,234.5!\n\n  Isn't it?\u00a0 \u3000yes\u2003\n",
-    "caf\u00e9 cafe\u0301 \u0130stanbul \u039f\u0394\u039f\u03a3 \u1e9e \u4e2d\u6587 \U0001f600\U0001f600",
+    "caf\u00e9 cafe\u0301 \u0130stanbul \u039f\u0394\u039f\u03a3 \u1e9e \u4e2d\u6587 \U0001f600",
     "a\n\n<|endoftext|> b<|startoftext|>c <|ENDOFTEXT|>",
     "\x00\x1c \x85 x",
     "x" * 20_000,
@@ -75,7 +75,9 @@ def as_documents(texts: list[str | None]) -> list[tuple]:
     return [(number, text, None, None, None) for number, text in enumerate(texts)]
 
 
-def write_table(folder: Path, rows: list[tuple], name: str = "documents", schema: str = DOCUMENTS) -> str:
+def write_table(
+    folder: Path, rows: list[tuple], name: str = "documents", schema: str = DOCUMENTS
+) -> str:
     folder.mkdir(exist_ok=True)
     pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

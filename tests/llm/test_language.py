@@ -54,7 +54,7 @@ def test_held_out_documents_are_recognised_and_their_labels_unused(spark, tmp_pa
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, model):
     rows = sample_rows("sf0.01", "documents")
     german, french = (" ".join(row[1] for row in rows if row[2] == lang) for lang in ("de", "fr"))
-    texts = [french[:50_000] + german * 8, french[:300].upper(), None, "", "12 + 3 \U0001f600 \u00d7"]
+    texts = [french[:50_000] + german * 8, french[:300].upper(), None, "", "12 \U0001f600 \u00d7"]
     docs = frame(spark, enumerate(texts), TEXTS)
     found = identify_languages(docs, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["de", "fr", "und", "und", "und"]

@@ -57,7 +57,8 @@ def test_the_cut_is_a_prefix_in_hash_order_across_partitions(spark, monkeypatch)
     draw = random.Random(1)
     rows = [(n, "hot" if n % 3 else f"s{n % 2}", draw.randrange(50)) for n in range(900)]
     weights = frame(spark, [("hot", 1.0), ("s0", 0.5), ("s0", 0.5), ("absent", 9.0)], WEIGHTS)
-    docs = frame(spark, rows, SIZES).repartition(5).withColumn("key", F.xxhash64(F.lit(0), "doc_id"))
+    key = F.xxhash64(F.lit(0), "doc_id")
+    docs = frame(spark, rows, SIZES).repartition(5).withColumn("key", key)
     found = allot_tokens(docs, weights, share=0.5).orderBy("key").collect()
     for source in ("hot", "s0", "s1"):
         own = [row for row in found if row.source == source]

@@ -36,7 +36,8 @@ def test_sample_odd_and_borderline_documents(spark, tmp_path):
     texts = [row[1] for row in sample_rows("sf0.001", "documents")] + ODD_TEXTS * 2
     texts += [" ".join(base), " ".join(base[:89]), " ".join(base[16:]), long, edited(long, 400, 1)]
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 200, 15)]
-    texts += ["Two  WORDS", "two\nwords", "two words more", "\u00c4 b", "\u00e4 b", "a a a a a a", "a " * 9]
+    texts += ["Two  WORDS", "two\nwords", "two words more", "\u00c4 b", "\u00e4 b"]
+    texts += ["a " * 6, "a " * 9]
     found = queries.near_duplicates(spark, write_table(tmp_path, as_documents(texts)))
     assert_same_rows(found, expected_rows(texts, 85))
 
@@ -84,7 +85,8 @@ def test_both_plans_give_the_same_components(spark, monkeypatch, max_task_edges)
     nodes = random.Random(1).sample(range(1000), 30)
     edges = [*zip(nodes[:19], nodes[1:20]), *[(node, nodes[20]) for node in nodes[20:]]]
     labels = dict(tuples(components.components(frame(spark, edges, "a long, b long"))))
-    assert [len({labels[node] for node in part}) for part in (nodes[:20], nodes[20:], nodes)] == [1, 1, 2]
+    parts = nodes[:20], nodes[20:], nodes
+    assert [len({labels[node] for node in part}) for part in parts] == [1, 1, 2]
 
 
 def test_half_keys_agree_as_often_as_the_banding_assumes():

@@ -20,7 +20,8 @@ def exact(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
     for query_id, query, *_ in asked:
         distances = np.linalg.norm(vectors - query, axis=1)
         order = [place for place in np.lexsort((ids, distances))[: k + 5] if ids[place] != query_id]
-        found += [(query_id, n, int(ids[at]), float(distances[at])) for n, at in enumerate(order[:k], 1)]
+        for rank, place in enumerate(order[:k], 1):
+            found.append((query_id, rank, int(ids[place]), float(distances[place])))
     return found
 
 
@@ -54,7 +55,8 @@ def test_a_hot_vector_is_split_over_tiles_and_ties_go_to_the_smaller_id(spark, m
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 10)
     points = np.random.default_rng(1).integers(1, 6, (600, 4)).astype(float).tolist()
     rows = [(n, points[n if n % 3 else 0]) for n in range(600)]
-    found = nearest_neighbours(frame(spark, rows, VECTORS), frame(spark, rows[::20], VECTORS), recall=1)
+    vectors, asked = frame(spark, rows, VECTORS), frame(spark, rows[::20], VECTORS)
+    found = nearest_neighbours(vectors, asked, recall=1)
     assert_same_rows(found, exact(rows, rows[::20], 10))
 
 

@@ -19,13 +19,12 @@ from tests.support import assert_same_rows, frame
 def fewest_bins(sizes: list[int], capacity: int) -> int:
     @cache
     def best(left: tuple[int, ...], room: int) -> int:
-        return min(
-            (
-                (size > room) + best(left[:at] + left[at + 1 :], (room, capacity)[size > room] - size)
-                for at, size in enumerate(left)
-            ),
-            default=0,
-        )
+        counts = []
+        for at, size in enumerate(left):
+            rest = left[:at] + left[at + 1 :]
+            fits = size <= room
+            counts.append(best(rest, room - size) if fits else 1 + best(rest, capacity - size))
+        return min(counts, default=0)
 
     return best(tuple(sorted(sizes)), 0)
 

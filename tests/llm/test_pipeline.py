@@ -1,5 +1,6 @@
 """Every stage of the pipeline acts on what the one before it kept."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -24,7 +25,8 @@ CLASHING = ["row", "size", "digest", "score", "epoch", "length", "ids", "spans",
 
 def apply(spark, name: str, rows: list[tuple]) -> list[tuple]:
     schema = ", ".join([DOCUMENTS, *[f"{column} string" for column in CLASHING]])
-    result = STAGES[name](spark, frame(spark, [(*row, *CLASHING) for row in rows], schema), "unused")
+    docs = frame(spark, [(*row, *CLASHING) for row in rows], schema)
+    result = STAGES[name](spark, docs, "unused")
     assert name == "packing" or result.dtypes == frame(spark, [], DOCUMENTS).dtypes
     return tuples(result)
 
@@ -46,7 +48,8 @@ def test_each_stage_does_its_job_and_leaves_clean_documents_alone(spark):
     masked = apply(spark, "personal_data", distinct)
     text = private.replace("jo@example.org", "<EMAIL>")
     assert (200, text, None, None, len(text)) in masked and len(masked) == len(distinct)
-    assert {row for row in distinct if not any(map(str.isdigit, row[1])) and row[0] < 200} <= set(masked)
+    without_digits = {row for row in set(distinct) & set(clean) if not re.search("[0-9]", row[1])}
+    assert without_digits <= set(masked)
 
     mixed = apply(spark, "source_mix", masked)
     before, after = (sum(len(words(row[1])) for row in rows) for rows in (masked, mixed))
@@ -63,7 +66,8 @@ def test_each_stage_does_its_job_and_leaves_clean_documents_alone(spark):
 
 
 @pytest.mark.parametrize(
-    "name, kept", [("language_id", 12), ("near_dedup", 14), ("personal_data", 20), ("source_mix", 12)]
+    "name, kept",
+    [("language_id", 12), ("near_dedup", 14), ("personal_data", 20), ("source_mix", 12)],
 )
 def test_stages_take_odd_and_repeated_rows(spark, name, kept):
     assert len(apply(spark, name, as_documents(ODD_TEXTS) * 2)) == kept

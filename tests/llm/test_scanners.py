@@ -39,8 +39,9 @@ SECRET_RULES = {
     "access": ("AKIA[A-Z0-9]+", lambda found: len(found[0]) >= 20),
     "hex": ("[0-9a-f]+", lambda found: len(found[0]) >= 24),
 }
-PERSONAL_PARTS = [*"@@..+-( )a1 \u00e9\U0001f600", "x.y", "25", "256", "007", "1.2", "+49 30", "4111"]
-PERSONAL_PARTS += ["1111", "4111 1111 1111 1111", "10.0.0.1", "tel:", "::", "://", " Street", "[at]"]
+PERSONAL_PARTS = [*"@@..+-( )a1 \u00e9\U0001f600", "x.y", "25", "256", "007", "1.2", "+49 30"]
+PERSONAL_PARTS += ["4111", "1111", "4111 1111 1111 1111", "10.0.0.1"]
+PERSONAL_PARTS += ["tel:", "::", "://", " Street", "[at]"]
 SECRET_PARTS = [*"\"'=: \n+(\\\u00e9\U0001f600", "token", "To\u212aen", "API_KEY", "passwd", "AKIA"]
 SECRET_PARTS += ["0123456789ab", "EXAMPLE1", "x", "${x}", "<a>", "</", "secret="]
 
@@ -71,7 +72,7 @@ def test_base_spans_are_those_of_plain_patterns(scanner, rules, parts):
     kinds_seen = set()
     for text in scrambled(parts, 20_000):
         expected = by_rules(rules, text)
-        assert sorted(span for span in scanner(text) if span.kind in rules) == sorted(expected), text
+        assert sorted(span for span in scanner(text) if span.kind in rules) == sorted(expected)
         kinds_seen.update(kind for kind, *_ in expected)
     assert kinds_seen == rules.keys()
 
@@ -153,7 +154,7 @@ def test_constants_are_propagated(text, expected):
     assert found_by(secrets_in, text) == [("propagated", value) for value in expected]
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "+1", "a", "a@", "a=", "a=a+a\n", 'a="', "a=(", "1:", " "])
+@pytest.mark.parametrize("unit", [*"1a ", "1.", "+1", "1:", "a@", "a=", "a=a+a\n", 'a="', "a=("])
 def test_long_repetitive_texts_take_linear_time(unit):
     text, start = "pwd=" + unit * 50_000, time.process_time()
     personal_data_in(text)
@@ -199,4 +200,5 @@ def test_reports_of_sample_and_odd_documents(spark, tmp_path, query, scanner, ru
 def test_masking_covers_overlaps_and_leaves_the_rest(spark):
     texts = ["\U0001f600 +1 555 0100 10.0.0.1, jo@example.org.", "pwd = 'm4de-up!x'", None, ""]
     masked = mask_secrets(mask_personal_data(frame(spark, enumerate(texts), TEXTS)))
-    assert_same_rows(masked, enumerate(["\U0001f600 <PHONE>, <EMAIL>.", "pwd = '<LITERAL>'", None, ""]))
+    expected = ["\U0001f600 <PHONE>, <EMAIL>.", "pwd = '<LITERAL>'", None, ""]
+    assert_same_rows(masked, enumerate(expected))

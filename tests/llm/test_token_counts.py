@@ -13,7 +13,7 @@ from tests.conftest import sample_rows
 from tests.llm.corpus import ODD_TEXTS, TEXTS, as_documents, prose, token_ids, write_table
 from tests.support import assert_same_rows, frame
 
-FRAGMENTS = [*" \n\t\r'.,<|>_1aZs\u00a0\u2003\u0085\u00c4\u0301\u4e2d", "<|endoftext|>", "'ll", " the"]
+FRAGMENTS = [*" \n\t\r'.,<|>_1aZs\xa0\u2003\x85\xc4\u0301\u4e2d", "<|endoftext|>", "'ll", " the"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 

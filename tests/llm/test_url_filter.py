@@ -20,7 +20,8 @@ PAGES = "page_id bigint, url string"
 def plain_scorer(taught: dict[str, str]):
     def steps(address: str) -> list[tuple[list[str], str]]:
         marked = f"\x02\x02\x02\x02{address}\x03"
-        return [([marked[at - n : at] for n in range(5)], marked[at]) for at in range(4, len(marked))]
+        places = range(4, len(marked))
+        return [([marked[at - n : at] for n in range(5)], marked[at]) for at in places]
 
     followers = {ALLOW: defaultdict(Counter), BLOCK: defaultdict(Counter)}
     for address, verdict in taught.items():
@@ -47,7 +48,7 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", BLOCK),
         ("x://net/", "net", "/", "net/", BLOCK),
-        ("://\u00c4.org/fr/\U0001f600\n://b", "\u00c4.org", "/fr/\U0001f600\n://b", "org/fr/", ALLOW),
+        ("://\xc4.org/fr/\U0001f600\n://b", "\xc4.org", "/fr/\U0001f600\n://b", "org/fr/", ALLOW),
         ("http://example.net?/en/", "example.net", "", None, None),
         ("http://example.com:80/de/", "example.com:80", "/de/", None, None),
         ("http://planet/" + "a" * 100_000, "planet", "/" + "a" * 100_000, None, None),
