@@ -18,7 +18,7 @@ from typing import NamedTuple
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from starword.llm.spans import Span, with_additions, with_masked_text, with_spans
+from starword.llm.spans import Span, with_masked_text, with_spans
 
 # These are told by their shape alone. The other kinds are reported where these do not cover them.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -77,14 +77,24 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def personal_data_in(text: str) -> list[Span]:
     """The spans of one text."""
-    base, additions, free = [], [], defaultdict(int)
+    spans, free = [], defaultdict(int)
     for last, (length, kind, parse) in _automaton().iter(text):
         start = last + 1 - length
         if start >= free[kind] and (found := parse(text, start, last + 1, free[kind])):
             free[kind] = found.end
             if found.is_valid:
-                (base if kind in BASE_KINDS else additions).append(Span(kind, *found[:2]))
-    return with_additions(base, additions, KINDS)
+                spans.append(Span(kind, found.start, found.end))
+    return _without_covered(spans)
+
+
+def _without_covered(spans: list[Span]) -> list[Span]:
+    """The spans by start, less those that lie within another and are of no base kind."""
+    kept, covered = [], 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end, KINDS.index(span.kind))):
+        if span.kind in BASE_KINDS or span.end > covered:
+            kept.append(span)
+            covered = max(covered, span.end)
+    return kept
 
 
 def _run_start(text: str, end: int, characters: str, free: int) -> int:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starword.llm.assignments import Value, assignments
-from starword.llm.spans import SPANS_TYPE, Span, with_additions, with_masked_text
+from starword.llm.spans import SPANS_TYPE, Span, with_masked_text
 from starword.llm.texts import map_texts
 
 # Shapes that are always reported: a value right after a telling word, access key ids, hex strings.
@@ -57,10 +57,10 @@ AMPLE_BITS = 48
 def find_secrets(docs: DataFrame, text: str = "text", min_score: float = 0.5) -> DataFrame:
     """Add ``spans``: the kind (one of ``KINDS``), start and end of every secret in each text.
 
-    Positions count code points, and spans are ordered by start and then kind. Texts of any length
-    are read in full; a null or empty one has no spans. Rows are scanned one by one without a
-    shuffle, so repeated rows stay and no rows give no rows. Other columns are kept, but ``spans``
-    is replaced.
+    Positions count code points. Spans of different kinds may overlap, and are ordered by start and
+    then kind. Texts of any length are read in full; a null or empty one has no spans. Rows are
+    scanned one by one without a shuffle, so repeated rows stay and no rows give no rows. Other
+    columns are kept, but ``spans`` is replaced.
     """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
@@ -83,7 +83,8 @@ def mask_secrets(docs: DataFrame, text: str = "text", min_score: float = 0.5) ->
 
 def secrets_in(text: str, min_score: float = 0.5) -> list[Span]:
     """The spans of one text."""
-    return with_additions(list(_base_spans(text)), list(_lexed_spans(text, min_score)), KINDS)
+    spans = [*_base_spans(text), *_lexed_spans(text, min_score)]
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
 def _base_spans(text: str) -> Iterator[Span]:

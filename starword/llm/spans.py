@@ -45,15 +45,3 @@ def mask(text: str, spans: Iterable[Span]) -> str:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
     return "".join(parts) + text[done:]
-
-
-def with_additions(found: list[Span], additions: list[Span], kinds: tuple[str, ...]) -> list[Span]:
-    """All spans found, and those additions that reach beyond them, by start and then by kind."""
-    both = [(span.start, -span.end, False, span) for span in found]
-    both += [(span.start, -span.end, True, span) for span in additions]
-    spans, covered = [], 0
-    for _, _, is_addition, span in sorted(both):
-        if not is_addition or span.end > covered:
-            spans.append(span)
-            covered = max(covered, span.end)
-    return sorted(spans, key=lambda span: (span.start, kinds.index(span.kind)))

@@ -154,6 +154,11 @@ def test_constants_are_propagated(text, expected):
     assert found_by(secrets_in, text) == [("propagated", value) for value in expected]
 
 
+def test_the_lexer_gives_the_whole_literal_where_the_base_pattern_stops_short():
+    found = found_by(secrets_in, 'password = "m4de-up!x"')
+    assert found == [("assign", 'password = "m4de-up'), ("literal", "m4de-up!x")]
+
+
 @pytest.mark.parametrize("unit", [*"1a ", "1.", "+1", "1:", "a@", "a=", "a=a+a\n", 'a="', "a=("])
 def test_long_repetitive_texts_take_linear_time(unit):
     text, start = "pwd=" + unit * 50_000, time.process_time()
