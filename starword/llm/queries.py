@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starword.llm import personal_data, secret_scan
+from starword.llm.fingerprints import with_fingerprints
 from starword.llm.language import identify_languages, train_language_model
 from starword.llm.mixing import allot_tokens, cycling_weights, word_count
 from starword.llm.near_duplicates import near_duplicate_groups
@@ -87,6 +88,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, sf_dir), Resemblance(percent=85))
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, to recognise it by after edits."""
+    return with_fingerprints(_texts(spark, sf_dir)).drop("text")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of them so that the rest can test it."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
