@@ -7,6 +7,7 @@ All but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starword.llm.cli import main
 from starword.llm.language import keep_languages, train_language_model
 from starword.llm.mixing import cycling_weights, mix_documents
 from starword.llm.near_duplicates import drop_near_duplicates
@@ -79,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main({"run": run})
