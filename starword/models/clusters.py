@@ -1,17 +1,22 @@
 """Grouping raters into audiences by the genres that they rate."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starword.operators.joins import lookup
-from starword.operators.ordered import number_rows
+from starword.operators.joins import JoinWithFacts, alternating_lookups, lookup
 from starword.plans.rating_steps import genre_lists, rated_pairs
-from starword.runtime.scratch import materialize, spool
+from starword.runtime.scratch import materialize
 
-# Centres are sent to every task, so they have to stay small. Further genres share dimensions.
-MAX_DIMENSIONS = 1024
+# The starting centres are the best of so many clusterings of so many profiles.
+SEED_PROFILES = 1000
+SEED_ATTEMPTS = 10
+SEED_ITERATIONS = 15
+# The clusters are final once no more than this share of the users is nearer to another centre.
+RESTLESS_SHARE = 0.01
 
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -> DataFrame:
@@ -37,24 +42,23 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -
 def cluster_profiles(
     profiles: DataFrame, clusters: int = 8, max_iterations: int = 20, seed: int = 1
 ) -> DataFrame:
-    """Add the ``cluster_id`` that k-means gives each profile."""
+    """Add the ``cluster_id`` that k-means gives each profile.
+
+    Every genre is a dimension, however many there are: the centres are a table by genre.
+    """
     profiles = materialize(profiles)
-    shares = profiles.select("user_id", F.explode("shares").alias("genre", "share"))
-    genres = spool(number_rows(shares.select("genre").distinct(), [], ["genre"], "number"))
-    dimensions = min(genres.count(), MAX_DIMENSIONS)
-    if not dimensions:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-
-    dimension = F.col("number") % dimensions
-    values = [F.sum(F.col("share") * (dimension == d).cast("int")) for d in range(dimensions)]
-    vectors = materialize(
-        lookup(shares, genres, ["genre"])
-        .groupBy("user_id")
-        .agg(array_to_vector(F.array(*values)).alias("features"))
-    )
-    kmeans = KMeans(k=clusters, maxIter=max_iterations, seed=seed, predictionCol="cluster_id")
-    assigned = kmeans.fit(vectors).transform(vectors).drop("features")
-    return profiles.join(assigned, "user_id")
+    shares = profiles.select("user_id", F.explode("shares").alias("genre", "share"))
+    with alternating_lookups(shares, "genre", "user_id", clusters) as joins:
+        members = _regrouped(_seed_members(profiles, clusters, seed), clusters, *joins)
+        tolerated = RESTLESS_SHARE * members.count()
+        for _ in range(max_iterations):
+            proposed = _regrouped(members, clusters, *joins)
+            if proposed.join(members, members.columns, "left_anti").count() <= tolerated:
+                break
+            members = proposed
+    return profiles.join(members, "user_id")
 
 
 def cluster_centres(members: DataFrame) -> DataFrame:
@@ -69,3 +73,64 @@ def cluster_centres(members: DataFrame) -> DataFrame:
         .groupBy("cluster_id", "num_users")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("centre"))
     )
+
+
+def _regrouped(
+    members: DataFrame, clusters: int, with_genres: JoinWithFacts, with_users: JoinWithFacts
+) -> DataFrame:
+    """Every user with the ``cluster_id`` whose members' mean is nearest to them."""
+    sizes = dict(members.groupBy("cluster_id").count().collect())
+    names = {cluster: f"centre_{cluster}" for cluster in range(clusters) if cluster in sizes}
+    means = [
+        (F.sum(F.col("share") * (F.col("cluster_id") == cluster).cast("int")) / sizes[cluster])
+        for cluster in names
+    ]
+    centres = with_users(members).groupBy("genre").agg(*means).toDF("genre", *names.values())
+    centres = materialize(centres)
+    norms = centres.agg(*[F.sum(F.col(name) ** 2) for name in names.values()]).first()
+    # The squared distance, less the user's own norm, which is the same for every centre.
+    choices = [
+        F.struct(
+            F.round(norm - 2 * F.sum(F.col("share") * F.col(name)), 12).alias("distance"),
+            F.lit(cluster).alias("cluster_id"),
+        )
+        for (cluster, name), norm in zip(names.items(), norms)
+    ]
+    nearest = F.array_min(F.array(*choices))["cluster_id"].alias("cluster_id")
+    return materialize(with_genres(centres).groupBy("user_id").agg(nearest))
+
+
+def _seed_members(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Clusters for a few users with different profiles, worked out from their dot products."""
+    entries = F.sort_array(F.map_entries("shares")).alias("entries")
+    different = profiles.groupBy(entries).agg(F.min("user_id").alias("user_id"))
+    sample = different.orderBy(F.xxhash64(F.lit(seed), "user_id")).take(SEED_PROFILES)
+    fans = defaultdict(dict)
+    for place, user in enumerate(sample):
+        for genre, share in user.entries:
+            fans[genre][place] = share
+    dots = np.zeros((len(sample), len(sample)))
+    for shares in fans.values():
+        dots[np.ix_(*[list(shares)] * 2)] += np.outer(*[list(shares.values())] * 2)
+
+    random = np.random.default_rng(seed)
+    _, labels = min(_k_means(dots, clusters, random) for _ in range(SEED_ATTEMPTS))
+    members = pa.table({"user_id": [user.user_id for user in sample], "cluster_id": labels})
+    return profiles.sparkSession.createDataFrame(members, "user_id bigint, cluster_id int")
+
+
+def _k_means(dots: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, list]:
+    """The summed squared distances and the labels that k-means++ arrives at."""
+    norms = dots.diagonal()[:, None]
+    apart = np.maximum(norms + norms.T - 2 * dots, 0)
+    firsts = [random.integers(len(dots))]
+    while len(firsts) < clusters and (gaps := apart[firsts].min(axis=0)).any():
+        firsts.append(random.choice(len(dots), p=gaps / gaps.sum()))
+    distances = apart[:, firsts]
+    for _ in range(SEED_ITERATIONS):
+        labels = distances.argmin(axis=1)
+        belongs = labels[:, None] == np.unique(labels)
+        weights = belongs / belongs.sum(axis=0)
+        to_centres = dots @ weights
+        distances = norms - 2 * to_centres + (weights * to_centres).sum(axis=0)
+    return distances.min(axis=1).sum(), distances.argmin(axis=1).tolist()

@@ -1,93 +1,87 @@
 """Word meanings from context: words are alike if the same other words stand near them."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starword.functions.text import normal_tokens
 from starword.operators.graphs import both_directions
 from starword.operators.joins import lookup
+from starword.operators.ranking import top_k_per_group
 from starword.plans.review_words import distinct_texts, word_sequences
-from starword.runtime.scratch import materialize, spool
+from starword.runtime.scratch import spool
 
-# A word is frequent from this share of all occurrences on, so there are at most 10,000 of them.
-FREQUENT_SHARE = 1e-4
-# Contexts are hashed into this many dimensions. All frequent words then take at most 80 MB.
-DIMENSIONS = 1024
-ROWS_PER_PRODUCT = 256
+# A word is filed under this many of its most telling contexts.
+CONTEXTS_PER_WORD = 30
+# Under each of them it meets this many words, those for which the context is most telling.
+WORDS_PER_CONTEXT = 50
+# For each place in the result, this many of the words that it met are compared with it in full.
+FINALISTS_PER_PLACE = 6
 
-NEIGHBOURS_SCHEMA = "word string, related_word string, similarity double, place int"
+_PAIR = ["word", "related_word"]
 
 
-def word_vectors(
-    reviews: DataFrame, stopwords: DataFrame, window: int = 2, min_count: int = 2
-) -> DataFrame:
-    """Each frequent ``word`` with a sparse vector, as the arrays ``dimensions`` and ``values``.
+def word_vectors(texts: DataFrame, window: int = 2, min_count: int = 2) -> DataFrame:
+    """A unit vector for each word of the arrays ``words``, as rows of ``word, context, value``.
 
     The vector is the word's positive pointwise mutual information with every word seen within
     ``window`` places of it at least ``min_count`` times (Levy, Goldberg and Dagan, TACL 2015).
-    Signed hashing folds the contexts into a fixed size and keeps cosines about the same.
+    ``strength`` weighs that information by the evidence for it.
     """
-    texts = word_sequences(distinct_texts(reviews), stopwords, normal_tokens)
     following = F.explode(F.slice("words", F.col("position") + 2, window)).alias("context")
-    # A plain explode would make Spark split each text twice more, to filter out the empty ones.
-    placed = texts.select("words", F.posexplode_outer("words").alias("position", "word"))
+    placed = texts.select("words", F.posexplode("words").alias("position", "word"))
     nearby = both_directions(placed.select("word", following), "word", "context")
-    counts = materialize(nearby.groupBy("word", "context").count())
+    counts = spool(nearby.groupBy("word", "context").count())
 
     all_counts = counts.agg(F.sum("count")).scalar()
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
     words = spool(totals.withColumn("share", F.col("total") / all_counts))
-    frequent = words.where(F.col("share") >= FREQUENT_SHARE).drop("share")
     contexts = words.select(F.col("word").alias("context"), "share")
-    seen = lookup(counts.where(F.col("count") >= min_count), frequent, ["word"])
+    seen = lookup(counts.where(F.col("count") >= min_count), words.drop("share"), ["word"])
 
     information = F.log(F.col("count") / F.col("total") / F.col("share"))
-    sign = F.when(F.xxhash64("context") < 0, -1).otherwise(1)
-    return (
+    entries = spool(
         lookup(seen, contexts, ["context"], hot_keys_from=counts)
         .where(information > 0)
-        .groupBy("word", F.pmod(F.xxhash64("context"), F.lit(DIMENSIONS)).alias("dimension"))
-        .agg(F.sum(sign * information).alias("value"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
-        .select("word", "entries.dimension", "entries.value")
-        .toDF("word", "dimensions", "values")
+        .select("word", "context", information, information * F.log1p("count"))
+        .toDF("word", "context", "value", "strength")
     )
+    norms = spool(entries.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")))
+    scaled = lookup(entries, norms, ["word"]).withColumn("value", F.col("value") / F.col("norm"))
+    return spool(scaled.drop("norm"))
 
 
-def related_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
-    """Each frequent word's ``k`` nearest frequent words, by the cosine of their vectors.
+def related_words(
+    reviews: DataFrame, stopwords: DataFrame, k: int = 5, frequent_from: int = 20
+) -> DataFrame:
+    """For each word that occurs ``frequent_from`` times, the ``k`` nearest found among all words.
 
-    The matrix of vectors is bounded by the two constants above and not by the amount of text, so
-    it is broadcast, and each task multiplies its own rows with it.
+    Only words with a telling context in common are compared, so the work grows with the vocabulary
+    and not with its square. ``similarity`` is the exact cosine of the two whole vectors.
     """
-    spark = reviews.sparkSession
-    vectors = word_vectors(reviews, stopwords).toArrow().sort_by("word").to_pandas()
-    matrix = np.zeros((len(vectors), DIMENSIONS))
-    for row, dimensions, values in zip(matrix, vectors["dimensions"], vectors["values"]):
-        row[dimensions] = values / (np.linalg.norm(values) or 1.0)
-    shared = spark.sparkContext.broadcast((vectors["word"].to_numpy(), matrix))
-
-    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, unit_vectors = shared.value
-        for batch in batches:
-            rows = batch["id"].to_numpy()
-            for block in np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1):
-                cosines = (unit_vectors[block] @ unit_vectors.T).round(9)
-                cosines[np.arange(len(block)), block] = 0
-                best = np.argsort(-cosines, kind="stable")[:, :k]
-                yield pd.DataFrame(
-                    {
-                        "word": words[block].repeat(best.shape[1]),
-                        "related_word": words[best].ravel(),
-                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-                        "place": np.tile(np.arange(best.shape[1]) + 1, len(block)),
-                    }
-                )
-
-    neighbours = spark.range(len(vectors)).mapInPandas(nearest, NEIGHBOURS_SCHEMA)
-    return neighbours.where(F.col("similarity") > 0)
+    texts = spool(word_sequences(distinct_texts(reviews), stopwords, normal_tokens).select("words"))
+    occurrences = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequent = occurrences.where(F.col("count") >= frequent_from)
+    vectors = word_vectors(texts)
+
+    pairs = _finalists(vectors, frequent, k * FINALISTS_PER_PLACE)
+    theirs = _as_related(vectors)
+    products = lookup(vectors, pairs, ["word"]).join(theirs, ["related_word", "context"])
+    cosine = F.round(F.sum(F.col("value") * F.col("other")), 9).alias("similarity")
+    cosines = products.groupBy(*_PAIR).agg(cosine)
+    return top_k_per_group(cosines, ["word"], "similarity", k, "related_word")
+
+
+def _finalists(vectors: DataFrame, frequent: DataFrame, count: int) -> DataFrame:
+    """For each frequent word, the words that agree with it most in their telling contexts."""
+    filed = spool(top_k_per_group(vectors, ["word"], "strength", CONTEXTS_PER_WORD, "context"))
+    listed = top_k_per_group(filed, ["context"], "strength", WORDS_PER_CONTEXT, "word")
+    asking = filed.join(frequent, "word", "left_semi")
+    met = lookup(asking, spool(_as_related(listed)), ["context"], hot_keys_from=filed)
+    agreement = F.round(F.sum(F.col("value") * F.col("other")), 9).alias("agreement")
+    pairs = met.where(F.col("word") != F.col("related_word")).groupBy(*_PAIR).agg(agreement)
+    best = top_k_per_group(pairs, ["word"], "agreement", count, "related_word")
+    return spool(best.select(*_PAIR))
+
+
+def _as_related(vectors: DataFrame) -> DataFrame:
+    return vectors.select("word", "context", "value").toDF("related_word", "context", "other")

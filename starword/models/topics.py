@@ -1,28 +1,30 @@
-"""Themes in the reviews beyond the fixed categories, by latent Dirichlet allocation."""
+"""Themes in the reviews beyond the fixed categories, by probabilistic latent semantic analysis.
+
+Every text is a mix of topics, and every topic a distribution over all words (Hofmann, UAI 1999).
+Both are tables with a column for each topic, which expectation-maximisation fits to all texts.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starword.functions.numbers import hash_fraction
 from starword.functions.text import normal_tokens
-from starword.plans.review_words import distinct_texts, word_sequences
-from starword.runtime.scratch import materialize
+from starword.operators.joins import JoinWithFacts, alternating_lookups
+from starword.operators.ranking import top_k_per_group
+from starword.plans.review_words import distinct_texts, remove_stopwords
+from starword.runtime.scratch import materialize, spool
 
-# The topic matrix goes to every task, so it covers a bounded number of the most frequent words.
-MAX_VOCABULARY = 20_000
-# Each update of the online optimiser looks at about this many texts.
-TEXTS_PER_UPDATE = 4096
 # From 0, which ranks a topic's words by probability, to 1, which ranks them by lift.
 COMMON_WORD_DISCOUNT = 0.6
-
-THEMES_SCHEMA = "topic int, top_words array<string>, word_weights array<double>"
-MIXES_SCHEMA = "id string, topic int, weight double"
+# Smoothing: what every word has of every topic, and every topic of every text.
+FREE_OCCURRENCES = 0.01
+FREE_WEIGHT = 0.001
+# Raising a text's weights to this power favours mixes of few topics.
+SHARPNESS = 1.2
+WALK_STEPS = 6
 
 
 class Topics(NamedTuple):
@@ -37,49 +39,110 @@ def discover_topics(
     stopwords: DataFrame,
     topics: int = 8,
     top_words: int = 10,
-    iterations: int = 20,
-    min_texts: int = 3,
+    iterations: int = 8,
     seed: int = 1,
 ) -> Topics:
-    """Fit topics to the distinct review texts, using the words found in ``min_texts`` of them.
+    """Fit topics to all words of all distinct review texts.
 
-    A review with several texts gets the mean of their mixes; one without a known word gets none.
+    A review with several texts gets the mean of their mixes; only one without any word gets none.
+    """
+    if topics < 2 or iterations < 1:
+        raise ValueError("fitting takes at least two topics and one iteration")
+    names = [f"topic_{number}" for number in range(topics)]
+    texts = materialize(distinct_texts(reviews).withColumn("text", F.monotonically_increasing_id()))
+    words = texts.select("text", F.explode_outer(normal_tokens(F.col("review"))).alias("word"))
+    # Repeats within a text count less and less, so that one ranting review cannot take a topic.
+    damped = (1 + F.log(F.count("*"))).alias("count")
+    counts = spool(remove_stopwords(words.dropna(), stopwords).groupBy("text", "word").agg(damped))
+
+    with alternating_lookups(counts, "word", "text", topics) as (with_words, with_texts):
+        mixes = _starting_mixes(counts, with_words, with_texts, names, seed)
+        usage = materialize(_weighted(with_texts(mixes), "word", names, mean=False))
+        for _ in range(iterations):
+            rows = with_words(_probabilities(usage, names)).join(mixes, "text")
+            usage, mixes = _reassigned(rows, names)
+
+    weights = texts.join(mixes, "text").select("id", _per_topic(names, "weight"))
+    by_review = weights.groupBy("id", "topic").agg(F.avg("weight").alias("weight"))
+    return Topics(_themes(usage, names, top_words), by_review)
+
+
+def _starting_mixes(
+    counts: DataFrame,
+    with_words: JoinWithFacts,
+    with_texts: JoinWithFacts,
+    names: list[str],
+    seed: int,
+) -> DataFrame:
+    """Mixes in which texts with related words are alike.
+
+    From purely random mixes, each text's rare words would only confirm its own. So random numbers
+    are first averaged from texts to words and back, until the broad differences alone are left, and
+    these are then stretched to equal size.
     """
-    spark = reviews.sparkSession
-    texts = materialize(word_sequences(distinct_texts(reviews), stopwords, normal_tokens))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=min_texts, vocabSize=MAX_VOCABULARY
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return Topics(*[spark.createDataFrame([], s) for s in (THEMES_SCHEMA, MIXES_SCHEMA)])
-
-    documents = materialize(counter.transform(texts).select("id", "features"))
-    sampled_part = min(1.0, TEXTS_PER_UPDATE / texts.count())
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=sampled_part, learningOffset=1.0, seed=seed
-    ).fit(documents)
-
-    per_topic = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    weights = model.transform(documents).select("id", per_topic).where(F.col("weight") > 0)
-    mixes = weights.groupBy("id", "topic").agg(F.avg("weight").alias("weight"))
-    themes = _themes(model.topicsMatrix().toArray(), vocabulary, top_words)
-    return Topics(spark.createDataFrame(themes, THEMES_SCHEMA), mixes)
-
-
-def _themes(counts: np.ndarray, vocabulary: list[str], top_words: int) -> pa.Table:
-    """Each topic's most relevant words (Sievert and Shirley, 2014), from a word-by-topic matrix.
+    draws = [hash_fraction(F.struct("word", F.lit(name)), seed).alias(name) for name in names]
+    places = _weighted(counts.select("*", *draws), "text", names)
+    for _ in range(WALK_STEPS):
+        of_words = materialize(_weighted(with_texts(places), "word", names))
+        places = _weighted(with_words(of_words), "text", names)
+    places = materialize(places)
+
+    covariances = [F.array(*[F.covar_pop(a, b) for b in names]) for a in names]
+    moments = places.agg(F.array(*map(F.avg, names)), F.array(*covariances)).first()
+    means, covariance = (np.nan_to_num(np.array(moment, float)) for moment in moments)
+    spreads, axes = np.linalg.eigh(covariance)
+    stretch = 2 * axes / np.sqrt(np.abs(spreads) + 0.02 * spreads.max() + 1e-30) @ axes.T
+    centred = [F.col(name) - mean for name, mean in zip(names, means.tolist())]
+    logits = [sum(map(Column.__mul__, centred, factors)) for factors in stretch.tolist()]
+    odds = places.select("text", *[F.exp(F.tanh(logit / 10) * 10) for logit in logits])
+    return materialize(_as_shares(odds.toDF("text", *names), names))
+
+
+def _probabilities(usage: DataFrame, names: list[str]) -> DataFrame:
+    """Each word's probability ``in_<topic>``, from its occurrences in each."""
+    smoothed = {name: F.col(name) + FREE_OCCURRENCES for name in names}
+    totals = usage.agg(*map(F.sum, smoothed.values())).first()
+    shares = [(smoothed[name] / total).alias(f"in_{name}") for name, total in zip(names, totals)]
+    return usage.select("word", *shares)
+
+
+def _reassigned(rows: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Share each occurrence among the topics; add up by word, and average by text."""
+    odds = {name: (F.col(name) + FREE_WEIGHT) ** SHARPNESS * F.col(f"in_{name}") for name in names}
+    shared = _as_shares(rows.withColumns(odds), names)
+    totals = [F.sum(F.col("count") * F.col(name)).alias(name) for name in names]
+    sums = materialize(shared.groupingSets([["word"], ["text"]], "word", "text").agg(*totals))
+    return sums.drop("text").dropna(subset="word"), _as_shares(sums.drop("word").dropna(), names)
+
+
+def _themes(usage: DataFrame, names: list[str], top_words: int) -> DataFrame:
+    """Each topic's most relevant words (Sievert and Shirley, 2014), with their probabilities.
 
     By probability alone, the words that all reviews use would head every topic.
     """
-    in_topic = counts / counts.sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    relevance = np.log(in_topic) - COMMON_WORD_DISCOUNT * np.log(overall)
-    best = np.argsort(-relevance, axis=0, kind="stable")[:top_words].T
-    return pa.table(
-        {
-            "topic": range(len(best)),
-            "top_words": [[vocabulary[word] for word in words] for words in best],
-            "word_weights": [in_topic[words, topic] for topic, words in enumerate(best)],
-        }
+    overall = usage.select("word", sum(map(F.col, names)).alias("overall"))
+    words = _probabilities(usage, names).join(overall, "word")
+    entries = words.select("word", "overall", _per_topic([f"in_{n}" for n in names], "probability"))
+    relevance = F.round(F.log("probability") - COMMON_WORD_DISCOUNT * F.log("overall"), 9)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "probability")))
+    return (
+        top_k_per_group(entries, ["topic"], relevance, top_words, "word")
+        .groupBy("topic")
+        .agg(in_order["word"].alias("top_words"), in_order["probability"].alias("word_weights"))
     )
+
+
+def _weighted(rows: DataFrame, key: str, names: list[str], mean: bool = True) -> DataFrame:
+    """The mean or the sum of each topic's column over the occurrences of a key."""
+    divisor = F.sum("count") if mean else 1
+    totals = [(F.sum(F.col("count") * F.col(name)) / divisor).alias(name) for name in names]
+    return rows.groupBy(key).agg(*totals)
+
+
+def _as_shares(rows: DataFrame, names: list[str]) -> DataFrame:
+    shares = {name: F.col(name) / F.col("total") for name in names}
+    return rows.withColumn("total", sum(map(F.col, names))).withColumns(shares).drop("total")
+
+
+def _per_topic(names: list[str], value: str) -> Column:
+    return F.posexplode(F.array(*names)).alias("topic", value)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -10,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starword.jobs import learning
+from starword.models.clusters import cluster_profiles
 from starword.models.demographics import DemographicModel
+from starword.models.meanings import related_words
 from starword.models.text_classifiers import AspectTagger
 from starword.queries import learned
 from starword.sources.dataset import SCHEMAS, Dataset
@@ -242,13 +245,60 @@ def themed_data(spark, tmp_path_factory) -> str:
 def test_topics_recover_planted_themes(spark, themed_data, tmp_path):
     found = learning.find_topics(spark, themed_data, str(tmp_path / "out"), k=3).collect()
     mixes = plain.grouped(found, "id")
-    assert len(mixes) == 300
-    for review, mix in mixes.items():
-        main_topic = max(mix, key=lambda row: row.weight)
-        assert sum(row.weight for row in mix) == pytest.approx(1) and main_topic.weight > 0.8
+    worded = [row for row in plain.table(themed_data, "reviews") if row.id is not None]
+    worded = [row for row in worded if row.review]
+    assert mixes.keys() == {
+        row.id for row in worded if set(re.findall(r"[^\W_]+", row.review.lower())) - {"the"}
+    }
+    assert_themes_are_found(mixes, ("pool", "meal", "desk"), reviews=300)
+
+
+def assert_themes_are_found(mixes: dict, themes: tuple[str, ...], reviews: int) -> None:
+    assert all(sum(row.weight for row in mix) == pytest.approx(1) for mix in mixes.values())
+    planted = [review for review in mixes if review.startswith(themes)]
+    assert len(planted) == reviews
+    for review in planted:
+        main_topic = max(mixes[review], key=lambda row: row.weight)
+        assert main_topic.weight > 0.8
         assert {word[:4] for word in main_topic.top_words} == {review[:4]}
 
 
+def test_a_theme_in_the_rarest_of_very_many_words_is_found(spark, tmp_path):
+    # Made-up reviews: 21,000 words that are each in five texts, and 6,000 that are each in four.
+    draw, texts = random.Random(1), ["lonely"]
+    for theme, size, uses in [("main", 21_000, 5), ("rare", 6000, 4)]:
+        words = [f"{theme}{n}" for _ in range(uses) for n in draw.sample(range(size), size)]
+        texts += [" ".join(words[start : start + 75]) for start in range(0, len(words), 75)]
+    rows = [(f"{text[:4]}-{number}", text, None, None, None) for number, text in enumerate(texts)]
+    data_dir = write_dataset(tmp_path / "data", reviews=rows)
+    found = learning.find_topics(spark, data_dir, str(tmp_path / "out"), k=2).collect()
+    mixes = plain.grouped(found, "id")
+    assert len(mixes) == len(texts)
+    assert_themes_are_found(mixes, ("main", "rare"), reviews=len(texts) - 1)
+
+
+def test_a_rare_synonym_of_a_frequent_word_is_found(spark):
+    # Made-up reviews, in which "lido" stands three times where "pool" stands thousands of times.
+    texts = ["warm clean pool deep blue"] * 10_000 + ["warm clean lido deep blue"] * 3
+    texts += [f"warm tasty dish{n % 50} with rice" for n in range(10_000)]
+    rows = [(str(number), text, None, None, None) for number, text in enumerate(texts)]
+    reviews = frame(spark, rows, "reviews")
+    found = related_words(reviews, frame(spark, [], "stopwords"), k=1, frequent_from=100).collect()
+    nearest = {row.word: row.related_word for row in found}
+    assert nearest["pool"] == "lido" and "lido" not in nearest
+
+
+def test_clusters_tell_apart_any_of_thousands_of_genres(spark):
+    # Eight tastes whose genres lie 1,024 apart by name, among 8,192 genres in all.
+    rows = []
+    for user in range(1024):
+        shares = {f"g{8 * user + extra:04}": 0.02 for extra in range(8)}
+        rows.append((user, 5, [*(shares | {f"g{user % 8 * 1024:04}": 0.84}).items()]))
+    profiles = frame(spark, rows, "user_id bigint, num_movies bigint, shares map<string, double>")
+    found = {(user % 8, cluster) for user, *_, cluster in tuples(cluster_profiles(profiles))}
+    assert sorted(cluster for _, cluster in found) == list(range(8))
+
+
 def test_words_are_related_to_those_of_their_own_theme(spark, themed_data):
     found = learned.related_words_by_meaning(spark, themed_data).collect()
     neighbours = plain.grouped(found, "word")
