@@ -6,11 +6,12 @@ compared row by row, so a very large one is no harder than many small ones.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starword.functions.minhash import band_buckets, minhash
 from starword.operators.joins import lookup
+from starword.operators.ordered import number_rows
 from starword.operators.tiles import tiled_self_join, with_large_group_size
 from starword.runtime.scratch import materialize, spool
 
@@ -98,14 +99,19 @@ def _split_crowded(buckets: DataFrame, members: DataFrame, min_jaccard: float) -
         return buckets
     their_items = lookup(members, crowded.select("owner").distinct(), ["owner"], "left_semi")
     counted = lookup(their_items, members.groupBy("item").count(), ["item"], hot_keys_from=members)
-    rarity = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))
-    may_differ = F.col("size") - F.floor(F.col("size") * min_jaccard)
-    rarest = counted.withColumn("rarity", rarity).where(F.col("rarity") <= may_differ + 1)
     finer_bucket = F.xxhash64("bucket", "item").alias("bucket")
-    finer = rarest.join(crowded, "owner").select(finer_bucket, *_SET)
+    rarest = _rarest_items(counted, min_jaccard)
+    finer = lookup(rarest, crowded, ["owner"], hot_keys_from=members).select(finer_bucket, *_SET)
     return buckets.where(~is_crowded).unionByName(_sharing(materialize(finer), "bucket"))
 
 
+def _rarest_items(counted: DataFrame, min_jaccard: float) -> DataFrame:
+    """One more of each set's items than a similar set may lack, those of lowest ``count`` first."""
+    ranked = number_rows(counted, ["owner"], ["count", "item"], "rarity")
+    may_differ = F.col("size") - F.floor(F.col("size") * min_jaccard)
+    return ranked.where(F.col("rarity") <= may_differ + 1)
+
+
 def _signatures(members: DataFrame, length: int) -> DataFrame:
     """Each set's MinHash ``signature``. A large set is signed in parts, which are then merged."""
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_PART)).alias("part")

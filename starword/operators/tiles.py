@@ -40,9 +40,19 @@ def tiled_self_join(
     def side(suffix: str, row: Column, column: Column) -> DataFrame:
         renamed = [F.col(value).alias(f"{value}_{suffix}") for value in values]
         tiled = members.select(*keys, row.alias("_row"), column.alias("_column"), *renamed)
+        tiled = tiled.where(F.col("_row") <= F.col("_column"))
         # The join yields far more than it reads, so its tasks must not be merged by input size.
         return tiled.repartition(partitions, *tile)
 
     left, right = side("a", own_block, every_block), side("b", every_block, own_block)
-    pairs = left.join(right.hint("merge"), tile).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
-    return pairs.drop("_row", "_column")
+    in_order = F.col(f"{member}_a") < F.col(f"{member}_b")
+    off_diagonal = F.col("_row") < F.col("_column")
+    pairs = left.join(right.hint("merge"), tile).where(in_order | off_diagonal)
+    ordered = [
+        F.when(in_order, F.col(f"{value}_{own}"))
+        .otherwise(F.col(f"{value}_{other}"))
+        .alias(f"{value}_{own}")
+        for own, other in ("ab", "ba")
+        for value in values
+    ]
+    return pairs.select(*keys, *ordered)

@@ -1,17 +1,10 @@
 """Movies with the same raters, and raters with the same movies."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starword.operators.graphs import both_directions
-from starword.operators.joins import lookup
-from starword.operators.ranking import top_k_per_group
+from starword.operators.cosines import BUSY_ABOVE, nearest_by_cosine
 from starword.operators.similar_sets import similar_sets
-from starword.operators.tiles import TILE_SIDE, tiled_self_join, with_large_group_size
 from starword.plans.rating_steps import pair_ratings, rated_pairs
-from starword.runtime.scratch import materialize, spool
-
-_PAIR = ["movie_id_a", "movie_id_b"]
 
 
 def similar_raters(
@@ -27,83 +20,12 @@ def similar_raters(
 
 
 def similar_movies(
-    ratings: DataFrame, k: int = 5, min_common: int = 5, busy_above: int = TILE_SIDE
+    ratings: DataFrame, k: int = 5, min_common: int = 5, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
     """Each movie's ``k`` nearest by the exact cosine of their ratings, given enough common users.
 
-    A user with n movies links n² pairs, so busy users are the cost. Each movie therefore sets aside
-    its ``min_common - 1`` busiest raters among those with more than ``busy_above`` movies. Two
-    movies with enough common users still meet through the least busy of these, and the users set
-    aside are added back for just the pairs that met. Someone who rated everything links nothing.
+    All users count. Those with more than ``busy_above`` movies are added up as matrix products.
     """
-    all_scores = materialize(pair_ratings(ratings))
-    norms = _norms(all_scores, min_common)
-    eligible = lookup(all_scores, norms, ["movie_id"], "left_semi")
-    scores = materialize(with_large_group_size(eligible, ["user_id"], busy_above))
-    busy = spool(scores.dropna(subset="group_size"))
-    movies = _with_users_aside(norms, busy, min_common - 1)
-
-    candidates = _candidate_pairs(scores, movies, min_common)
-    complete = _add_missing_users(candidates, busy).where(F.col("common_users") >= min_common)
-    neighbours = both_directions(complete, *_PAIR).select(
-        F.col("movie_id_a").alias("movie_id"),
-        F.col("movie_id_b").alias("similar_movie_id"),
-        "common_users",
-        (F.col("dot") / F.col("norms")).alias("similarity"),
-    )
-    closeness = F.round("similarity", 9)
-    return top_k_per_group(neighbours, ["movie_id"], closeness, k, "similar_movie_id")
-
-
-def _norms(scores: DataFrame, min_common: int) -> DataFrame:
-    """The ``norm`` of each movie that can have a neighbour at all."""
-    movies = scores.groupBy("movie_id").agg(
-        F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"), F.count("*").alias("raters")
-    )
-    return spool(movies.where((F.col("raters") >= min_common) & (F.col("norm") > 0)).drop("raters"))
-
-
-def _with_users_aside(movies: DataFrame, busy: DataFrame, count: int) -> DataFrame:
-    """Add ``aside``: up to ``count`` of each movie's busy raters, by one order for all movies."""
-    busiest = top_k_per_group(busy, ["movie_id"], "group_size", count, "user_id")
-    aside = busiest.groupBy("movie_id").agg(F.collect_list("user_id").alias("aside"))
-    joined = movies.join(aside, "movie_id", "left")
-    return spool(joined.withColumn("aside", F.coalesce("aside", F.array())))
-
-
-def _candidate_pairs(scores: DataFrame, movies: DataFrame, min_common: int) -> DataFrame:
-    """The pairs that could reach ``min_common`` users with those ``missing`` from their overlap."""
-    set_aside = movies.select(F.explode("aside").alias("user_id"), "movie_id")
-    linking = scores.join(set_aside, ["user_id", "movie_id"], "left_anti")
-    pairs = _overlap(tiled_self_join(linking, ["user_id"], "movie_id"))
-    for side in "ab":
-        pairs = pairs.join(movies.select(*_suffix(movies.columns, side)), f"movie_id_{side}")
-    missing = F.array_union("aside_a", "aside_b").alias("missing")
-    norms = (F.col("norm_a") * F.col("norm_b")).alias("norms")
-    hopeful = pairs.where(F.col("common_users") + F.size(missing) >= min_common)
-    return materialize(hopeful.select(*_PAIR, "common_users", "dot", norms, missing))
-
-
-def _overlap(co_ratings: DataFrame) -> DataFrame:
-    product = F.col("rating_a") * F.col("rating_b")
-    return co_ratings.groupBy(*_PAIR).agg(
-        F.count("*").alias("common_users"), F.sum(product).alias("dot")
-    )
-
-
-def _add_missing_users(candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add to each pair's overlap those of its ``missing`` users who rated both movies."""
-    co_ratings = candidates.select(*_PAIR, F.explode("missing").alias("user_id"))
-    for side in "ab":
-        rated = scores.select("user_id", *_suffix(["movie_id", "rating"], side))
-        co_ratings = co_ratings.join(rated, ["user_id", f"movie_id_{side}"])
-    extra = _overlap(co_ratings).select(*_PAIR, *_suffix(["common_users", "dot"], "extra"))
-    added = {
-        name: F.col(name) + F.coalesce(f"{name}_extra", F.lit(0))
-        for name in ("common_users", "dot")
-    }
-    return candidates.join(extra, _PAIR, "left").withColumns(added)
-
-
-def _suffix(columns: list[str], suffix: str) -> list[Column]:
-    return [F.col(column).alias(f"{column}_{suffix}") for column in columns]
+    scores = pair_ratings(ratings).toDF("person", "item", "score")
+    nearest = nearest_by_cosine(scores, k, min_common, busy_above)
+    return nearest.toDF("movie_id", "similar_movie_id", "common_users", "similarity", "place")

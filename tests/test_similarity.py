@@ -4,21 +4,50 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starword.operators import similar_sets
 from starword.plans import similarity
 from starword.queries import ratings
 from starword.sources.dataset import Dataset
 from tests import plain
-from tests.support import assert_matches_definition, tuples, write_dataset
+from tests.support import assert_matches_definition, assert_same_rows, frame, tuples, write_dataset
 
 
 @pytest.mark.parametrize("busy_above", [0, 12])
-def test_setting_busy_users_aside_changes_no_similarity(spark, odd_data, busy_above):
+def test_who_counts_as_busy_changes_no_similarity(spark, odd_data, busy_above):
     found = similarity.similar_movies(Dataset(spark, odd_data).ratings, busy_above=busy_above)
     assert_matches_definition(found, "similar_movies", odd_data)
 
 
+def test_many_busy_users_give_the_cosines_of_the_full_matrix(spark):
+    draw = np.random.default_rng(1)
+    rated = draw.random((340, 1500)) < np.repeat([0.4, 0.01], [40, 300])[:, None]
+    scores = draw.integers(-2, 11, rated.shape) / 2 * rated
+    rows = [(user, movie, scores[user, movie], 0, 1) for user, movie in np.argwhere(rated).tolist()]
+    norms, common = np.linalg.norm(scores, axis=0), rated.T.astype(float) @ rated
+    cosines = scores.T @ scores / np.outer(norms, norms)
+    expected = []
+    for movie, row in enumerate(cosines):
+        order = np.argsort(-row.round(9), kind="stable")
+        best = order[(common[movie, order] >= 5) & (order != movie)][:5].tolist()
+        for place, other in enumerate(best, 1):
+            expected.append((movie, other, int(common[movie, other]), float(row[other]), place))
+    assert_same_rows(similarity.similar_movies(frame(spark, rows, "ratings")), expected)
+
+
+@pytest.mark.usefixtures("many_partitions", "no_broadcast")
+def test_the_items_of_a_hot_owner_are_ranked_in_several_tasks(spark):
+    rows = [(0, item, 3000, 3000 - item) for item in range(3000)]
+    rows += [(owner, item, 10, 1) for owner in range(1, 601) for item in range(10)]
+    counted = frame(spark, rows, "owner long, item long, size long, count long")
+    rarest = similar_sets._rarest_items(counted, 0.1).where("owner = 0")
+    items, tasks = zip(*tuples(rarest.select("item", F.spark_partition_id())))
+    assert sorted(items) == list(range(299, 3000)) and len(set(tasks)) > 1
+
+
 def assert_finds_similar_raters(spark, data_dir, planted_pairs):
     sets = {user: seen for user, seen in plain.movies_by_user(data_dir).items() if len(seen) >= 10}
     true_pairs = set()
