@@ -1,16 +1,18 @@
 """Ratings over time.
 
-Every window here runs over totals per day, month or half hour, so the rows of a movie, genre or
-user are limited by the calendar and not by how many ratings they have.
+Every window here runs over totals per day, month or period, so the rows of a movie, genre or user
+are limited by the calendar and not by how many ratings they have.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starword.operators.aggregates import mean_and_count, pooled_totals
 from starword.plans.rating_steps import by_genre, dated_ratings
 
 SESSION_GAP_SECONDS = 1800
+# Sessions are merged within periods of this many gaps first: a week, by default.
+GAPS_PER_PERIOD = 336
 
 
 def genre_daily_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -72,24 +74,50 @@ def single_rating_sessions(ratings: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join a user's sessions that overlap or lie at most ``gap`` seconds apart.
 
-    Sessions that start in the same stretch of ``gap`` seconds always belong together, so they are
-    pooled before the window looks for breaks.
+    Each period of a user's timeline is merged on its own. Only the sessions at a period's two
+    edges can go on in another, so only these meet in one task.
     """
-    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    length = gap * GAPS_PER_PERIOD
+    start = F.col("period") * length
+    merged = _stitch(_cut_into_periods(sessions, length, gap), ["user_id", "period"], gap)
+    at_edge = (F.col("first_ts") < start + gap) | (F.col("last_ts") >= start + length - gap)
+    across = _stitch(merged.where(at_edge), ["user_id"], gap)
+    return merged.where(~at_edge).drop("period").unionByName(across)
+
+
+def _cut_into_periods(sessions: DataFrame, length: int, gap: int) -> DataFrame:
+    """A piece of each session in every ``period`` that it touches; the first has its totals.
+
+    Pieces that start in the same stretch of ``gap`` seconds always belong together, and are pooled.
+    """
+    periods = F.sequence(*[F.floor(F.col(name) / length) for name in ("first_ts", "last_ts")])
+    start = F.col("period") * length
+    is_first = F.col("first_ts") >= start
+    totals = {name: F.when(is_first, F.col(name)) for name in ("total_ratings", "rating_sum")}
+    end = start + length
+    ends = {"first_ts": F.greatest("first_ts", start), "last_ts": F.least("last_ts", end)}
+    pieces = sessions.withColumn("period", F.explode(periods)).withColumns(totals | ends)
     stretch = F.floor(F.col("first_ts") / gap).alias("stretch")
-    stretches = sessions.groupBy("user_id", stretch).agg(*extent, *pooled_totals())
+    return pieces.groupBy("user_id", "period", stretch).agg(*_pooled_sessions())
 
-    timeline = Window.partitionBy("user_id").orderBy("stretch")
+
+def _stitch(sessions: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    timeline = Window.partitionBy(*keys).orderBy("first_ts")
     reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stretches.withColumn("after_break", F.col("first_ts") - reached > gap)
+        sessions.withColumn("after_break", F.col("first_ts") - reached > gap)
         .withColumn("session", F.count_if("after_break").over(timeline))
-        .groupBy("user_id", "session")
-        .agg(*extent, *pooled_totals())
+        .groupBy(*keys, "session")
+        .agg(*_pooled_sessions())
         .drop("session")
     )
 
 
+def _pooled_sessions() -> list[Column]:
+    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    return extent + pooled_totals()
+
+
 def _movie_days(ratings: DataFrame) -> DataFrame:
     return mean_and_count(dated_ratings(ratings), ["movie_id", "rating_date"])
 

@@ -1,7 +1,12 @@
 """Analyses on a few made-up rows, against results worked out by hand."""
 
 import math
+import random
 from datetime import UTC, date, datetime
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
 
 from starword.plans import audiences, phrases, rankings, rating_stats, trends, vocabulary
 from tests.support import assert_same_rows, frame
@@ -59,6 +64,28 @@ def test_a_long_session_swallows_late_ratings_that_lie_far_apart_within_it(spark
     assert_same_rows(merged.select("first_ts", "last_ts", "total_ratings"), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_sessions_of_a_hot_user_are_merged_in_several_tasks(spark, monkeypatch):
+    def sessions(times):
+        rows = [rating(1, 3.0, ts) for ts in times]
+        return trends.single_rating_sessions(frame(spark, rows, "ratings"))
+
+    monkeypatch.setattr(trends, "GAPS_PER_PERIOD", 8)
+    steps = random.Random(1).choices([0, 1, 900, 1799, 1800, 1801, 9000], k=3000)
+    times = list(accumulate([1800] * 100 + steps))
+    late = [*times[::7], 40_000, 47_000]
+    expected = []
+    for ts in sorted(times + late):
+        goes_on = expected and ts <= expected[-1][1] + 1800
+        first, last, count = expected.pop() if goes_on else (ts, ts, 0)
+        expected.append((first, max(last, ts), count + 1))
+
+    stored = trends.merge_sessions(sessions(times))
+    merged = trends.merge_sessions(stored.unionByName(sessions(late)))
+    assert_same_rows(merged.select("first_ts", "last_ts", "total_ratings"), expected)
+    assert merged.select(F.spark_partition_id()).distinct().count() >= 8
+
+
 def test_quartiles_interpolate_and_the_lowest_mode_wins(spark):
     rows = [rating(1, value) for value in (5.0, 1.0, 5.0, 1.0)] + [rating(2, 3.0)]
     assert_same_rows(
