@@ -1,8 +1,9 @@
 """The Spark session that the command line uses, and running independent actions side by side."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -11,14 +12,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Applied only where the cluster or the caller has not chosen a value.
-SQL_DEFAULTS = {
-    # Stream state holds every key ever seen, so it has to live on disk rather than on the heap.
+# Stream state holds every key ever seen, so it has to live on disk rather than on the heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Applied only where the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
+    **STATE_DEFAULTS,
     # Sketches per genre and year make a few hundred groups; past this limit Spark sorts the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets all iterations of a loop share one compiled class instead of each compiling its own.
@@ -43,6 +47,19 @@ def build_session(
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the time of a block, give values to those of the settings that have none."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -10,15 +10,18 @@ from pyspark.sql.types import StructType
 from starword.functions.parsing import is_finite
 from starword.operators.aggregates import pooled_totals
 from starword.plans import audiences, trends
-from starword.plans.rating_steps import attach_titles, attributed_ratings, movie_totals
+from starword.plans.rating_steps import attach_titles, movie_totals
 from starword.runtime.filesystem import join_path
-from starword.runtime.scratch import cached
+from starword.runtime.sizing import shuffle_partitions
 from starword.sources.records import parse_ratings
 from starword.sources.stored_tables import AppendTable, KeyedTable
 from starword.streaming.runner import LiveResult, append_to_parquet, first_sightings, maintain
+from starword.streaming.votes import TALLY_SCHEMA, tally_changes
 
 TOTALS = "total_ratings bigint, rating_sum double, avg_rating double"
 RATING_IDENTITY = ("user_id", "movie_id", "rating", "ts")
+# With partitions of the usual 128 MB, a bucket of votes has about one.
+VOTE_BUCKETS_PER_PARTITION = 128
 
 
 def movie_rating_stats(
@@ -86,65 +89,35 @@ def rating_sessions(ratings: DataFrame, output: str, every: str | None = None) -
 def current_movie_ratings(ratings: DataFrame, output: str, every: str | None = None) -> LiveResult:
     """Keep each movie's mean current with one vote per user: their latest rating.
 
-    For every user and movie that a batch touches, the stored vote is withdrawn from the movie's
-    totals and the winning one is added. The votes are stored last, so that a batch which is run
-    again after a stop still finds the votes from before it.
+    The votes are Spark's own state. The table counts them for each movie and value, so a vote that
+    is withdrawn leaves no trace in the mean, however extreme it was.
     """
     spark = ratings.sparkSession
-    votes = KeyedTable(
-        spark,
-        join_path(output, "votes"),
-        "user_id bigint, movie_id bigint, ts bigint, rating double, changed boolean",
-        ("user_id", "movie_id"),
-    )
-    movies = KeyedTable(
-        spark,
-        join_path(output, "movies"),
-        f"movie_id bigint, {TOTALS}, changed_users bigint",
-        ("movie_id",),
-        _pool_entries,
-    )
-
-    def apply(step: str, batch: DataFrame) -> None:
-        offered = attributed_ratings(batch).select(*RATING_IDENTITY, F.lit(False).alias("changed"))
-        with (
-            cached(_winning_votes(offered)) as new,
-            cached(votes.read_keys_of(new)) as before,
-            cached(_winning_votes(before.unionByName(new))) as after,
-        ):
-            movies.merge(step, _entries(after, 1).unionByName(_entries(before, -1)))
-            votes.merge(step, after)
+    keys = ("movie_id", "rating")
+    tallies = KeyedTable(spark, join_path(output, "tallies"), TALLY_SCHEMA, keys, _pool_tallies)
 
     def read() -> DataFrame:
-        return movies.read().drop("rating_sum").withColumnRenamed("total_ratings", "num_users")
+        mean = F.sum(F.col("rating") * F.col("votes")) / F.sum("votes")
+        figures = [F.sum("votes"), mean, F.sum("changed_users")]
+        movies = tallies.read().groupBy("movie_id").agg(*figures)
+        return movies.toDF("movie_id", "num_users", "avg_rating", "changed_users")
 
-    return LiveResult([maintain(ratings, votes, apply, every)], read)
+    changes = tally_changes(ratings, _vote_buckets(spark, join_path(output, "layout")))
+    return LiveResult([maintain(changes, tallies, tallies.merge, every)], read)
 
 
-def _winning_votes(votes: DataFrame) -> DataFrame:
-    """Per user and movie: the latest vote, the higher on a tie, and whether any differed."""
-    changed = F.bool_or("changed") | (F.min("rating") < F.max("rating"))
-    return (
-        votes.groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("ts", "rating")).alias("winner"), changed.alias("changed"))
-        .select("user_id", "movie_id", "winner.*", "changed")
-    )
-
-
-def _entries(votes: DataFrame, sign: int) -> DataFrame:
-    """What each vote adds to its movie's totals, or takes away from them."""
-    return votes.select(
-        "movie_id",
-        F.lit(sign).alias("total_ratings"),
-        (sign * F.col("rating")).alias("rating_sum"),
-        F.col("rating").alias("avg_rating"),
-        (sign * F.col("changed").cast("int")).alias("changed_users"),
-    )
+def _vote_buckets(spark: SparkSession, path: str) -> int:
+    """The number of buckets. Like the partitions of the state, it is fixed at the first start."""
+    layout = AppendTable(spark, path, "buckets bigint")
+    buckets = F.lit(VOTE_BUCKETS_PER_PARTITION * shuffle_partitions(spark)).alias("buckets")
+    layout.append("first-start", spark.range(0, 1, numPartitions=1).select(buckets))
+    return layout.read().first().buckets
 
 
-def _pool_entries(entries: DataFrame) -> DataFrame:
-    changed_users = F.sum("changed_users").alias("changed_users")
-    return entries.groupBy("movie_id").agg(*pooled_totals(), changed_users)
+def _pool_tallies(tallies: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("votes", "changed_users")]
+    pooled = tallies.groupBy("movie_id", "rating").agg(*counts)
+    return pooled.where("votes <> 0 OR changed_users <> 0")
 
 
 def _totals_table(spark: SparkSession, path: str, key_schema: str) -> KeyedTable:

@@ -1,14 +1,16 @@
 """Reading arriving files, and starting and following the streams that process them."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starword.runtime.filesystem import exists, is_file, join_path
+from starword.runtime.session import STATE_DEFAULTS, with_defaults
 from starword.sources.stored_tables import AppendTable, KeyedTable
 
 BatchHandler = Callable[[str, DataFrame], None]
@@ -54,14 +56,19 @@ def arriving_lines(
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+    """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
-    them first. A row is new if the first and the last batch that brought it are the same one.
+    Spark's state decides what is new. Its shuffle would send all copies of a row to one task, so
+    those that arrive together are dropped before it.
     """
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return timed.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    # The state compares bytes. Adding zero turns -0.0 into 0.0.
+    doubles = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
+    return stream.withColumns(doubles).mapInArrow(distinct, stream.schema).dropDuplicates()
 
 
 def maintain(
@@ -90,7 +97,8 @@ def maintain(
             apply(step, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    return _start(writer, table.path, every)
+    with with_defaults(stream.sparkSession, STATE_DEFAULTS):
+        return _start(writer, table.path, every)
 
 
 def append_to_parquet(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:

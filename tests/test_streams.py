@@ -106,26 +106,56 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, inbox, out, tmp_
         following.follow_sessions(spark, str(inbox), str(tmp_path / "copy"))
 
 
-def test_a_crash_between_totals_and_votes_withdraws_a_vote_once(spark, inbox, out, monkeypatch):
+@pytest.mark.parametrize("tallies_are_written", [False, True])
+def test_a_crash_around_the_tallies_withdraws_a_vote_once(
+    spark, inbox, out, monkeypatch, tallies_are_written
+):
     def follow():
         return following.follow_votes(spark, str(inbox), str(out))
 
     merge = KeyedTable.merge
 
-    def crash_before_the_votes(table, step, rows):
-        if table.path.endswith("votes"):
-            raise InterruptedError
-        merge(table, step, rows)
+    def crash(table, step, rows):
+        merge(table, step, rows) if tallies_are_written else rows.count()
+        raise InterruptedError
 
     deliver(inbox, [(1, 1, 1.0, 10, 1), (2, 1, 2.0, 10, 1)])
     follow()
     deliver(inbox, [(1, 1, 5.0, 20, 2), (2, 1, 4.0, 5, 2), (3, 1, 2.0, None, 2)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "merge", crash_before_the_votes)
+        patch.setattr(KeyedTable, "merge", crash)
         follow()
     assert_same_rows(follow(), [(1, 3, 3.0, 2)])
 
 
+def test_a_withdrawn_outlier_leaves_no_trace_and_touches_one_bucket(spark, inbox, out):
+    def follow():
+        stream = arriving_rows(spark, str(inbox), SCHEMAS["ratings"])
+        live = ratings.current_movie_ratings(stream, str(out))
+        return live.wait(), live.queries[0].lastProgress.stateOperators[0].numRowsUpdated
+
+    others = [(user, 2, 1.0, 0, 1) for user in range(2000)]
+    deliver(inbox, [(1, 1, 1e17, 2**62, 1), (2, 1, 4.0, 10, 1), *others])
+    assert follow()[1] > 500
+    deliver(inbox, [(1, 1, 3.0, 2**62 + 1, 2)])
+    movies, buckets_touched = follow()
+    assert_same_rows(movies, [(1, 2, 3.5, 1), (2, 2000, 1.0, 0)])
+    assert buckets_touched == 1
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_on_disk_in_a_plain_session_unless_chosen_otherwise(spark, inbox, out, chosen):
+    plain_session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    package = "org.apache.spark.sql.execution.streaming.state"
+    provider = f"{package}.{chosen or 'RocksDB'}StateStoreProvider"
+    if chosen:
+        plain_session.conf.set(setting, provider)
+    deliver(inbox, [(1, 1, 0.0, 0, 1), (1, 1, -0.0, 0, 2)])
+    assert following.follow_distinct_ratings(plain_session, str(inbox), str(out)).count() == 1
+    assert provider in (out / "ratings_checkpoint" / "offsets" / "0").read_text()
+    assert plain_session.conf.get(setting, None) == (chosen and provider)
+
+
 def test_incomplete_ratings_go_to_the_quarantine_with_their_repeats(spark, inbox, out):
     incomplete = [(None, 1, 1.0, 1, 1), (1, 1, float("nan"), 1, 1), *[(1, 1, 1.0, None, 1)] * 2]
     deliver(inbox, [*incomplete, (1, 1, 1.0, -1, 1), (1, 1, 1.0, -1, 2)])
