@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starword.operators.ranking import order_by_count
-from starword.operators.rows import union_shards
 from starword.plans import review_labels, review_words
 from starword.plans.review_labels import NEGATIVE, POSITIVE, filter_sentiment
 from starword.runtime.filesystem import check_paths, join_path, require_inputs
 from starword.runtime.scratch import materialize
 from starword.sources.sinks import (
     delimited_lines,
-    is_finished,
+    is_published,
     unfinished,
     write_delimited,
     write_lines,
@@ -27,9 +26,8 @@ def clean_reviews(
 ) -> DataFrame:
     """Write every word of every review, lowercased and without stop words, with its labels."""
     check_paths(spark, [review_file, stopword_file], output)
-    words = _read_clean_words(spark, review_file, stopword_file)
-    write_delimited(words, output)
-    return words
+    write_delimited(_read_clean_words(spark, review_file, stopword_file), output)
+    return read_words(spark, output)
 
 
 def review_statistics_report(
@@ -45,19 +43,14 @@ def review_statistics_report(
     They go to the folders ``words``, ``category`` and ``aspect`` in the output.
     """
     check_paths(spark, [review_file, stopword_file], output)
-    words = _read_clean_words(spark, review_file, stopword_file)
-    reports = _statistics(read_reviews(spark, review_file), words, threshold)
-    named = [
-        rows.select(F.lit(name), "*").toDF("report", "item", "total")
-        for name, rows in reports.items()
-    ]
-    totals = materialize(union_shards(*named))
+    reviews, stopwords = read_reviews(spark, review_file), read_stopwords(spark, stopword_file)
+    totals = materialize(review_words.review_statistics(reviews, stopwords, threshold))
 
     def lines(name: str) -> DataFrame:
         rows = totals.where(F.col("report") == name).drop("report")
         return delimited_lines(order_by_count(rows, "total", "item"))
 
-    write_outputs({name: lines(name) for name in reports}, output)
+    write_outputs({name: lines(name) for name in review_words.STATISTICS}, output)
     return totals
 
 
@@ -117,7 +110,7 @@ def all_review_reports(
     """
     require_inputs(spark, review_file, stopword_file)
     words_folder = join_path(output, CLEAN_WORDS_FOLDER)
-    if not is_finished(spark, words_folder):
+    if not is_published(spark, words_folder):
         clean_reviews(spark, review_file, stopword_file, words_folder)
 
     counts = review_words.word_counts(read_words(spark, words_folder), "sentiment", "category")

@@ -4,18 +4,21 @@ A delivery has a name, and a table applies each name once: offering it again, fo
 stop, changes nothing.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starword.operators.aggregates import mean_and_count
 from starword.plans import merges
-from starword.plans.rating_steps import movie_totals
+from starword.plans.rating_steps import movie_totals, usable_ratings
 from starword.plans.review_words import clean_review_tokens, word_counts
-from starword.runtime.filesystem import require_inputs
+from starword.runtime.filesystem import join_path, require_inputs
+from starword.runtime.scratch import materialize, spool
 from starword.sources import text_files
-from starword.sources.dataset import Dataset
-from starword.sources.stored_tables import KeyedTable
+from starword.sources.dataset import FILE_SCHEMA, Dataset
+from starword.sources.stored_tables import AppendTable, KeyedTable
 
 # The step that fills a table from the stored history.
 HISTORY = "history"
@@ -78,10 +81,21 @@ def movie_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def update_movie_totals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Add those shards of a dataset's ratings that the per-movie totals lack, one after another."""
+    """Add those shards of a dataset's ratings that the per-movie totals lack, one after another.
+
+    New files are told by their name, size and time, and read once; the others are not opened. A
+    shard has to arrive whole.
+    """
     data, totals = Dataset(spark, data_dir), movie_totals_table(spark, table)
-    for shard in data.shards("ratings"):
-        _add_shard(totals, data.ratings.where(F.col("shard") == shard), shard)
+    applied = AppendTable(spark, join_path(table, "_files"), FILE_SCHEMA)
+    present = data.files("ratings")
+    new_files = materialize(present.join(applied.read(), present.columns, "left_anti"))
+    if paths := [file.path for file in new_files.collect()]:
+        ratings = usable_ratings(data.table("ratings", paths))
+        by_shard = spool(mean_and_count(ratings, ["shard", "movie_id"]))
+        for (shard,) in by_shard.select("shard").distinct().orderBy("shard").collect():
+            _add_shard(totals, by_shard.where(F.col("shard") == shard), shard)
+        applied.append(uuid.uuid4().hex, new_files)
     return totals.read()
 
 
@@ -89,7 +103,7 @@ def merge_movie_totals(spark: SparkSession, rating_file: str, table: str, shard:
     """Add a delivered rating file to the per-movie totals, as the shard with the given number."""
     require_inputs(spark, rating_file)
     totals = movie_totals_table(spark, table)
-    _add_shard(totals, text_files.read_ratings(spark, rating_file), shard)
+    _add_shard(totals, movie_totals(text_files.read_ratings(spark, rating_file)), shard)
     return totals.read()
 
 
@@ -115,11 +129,11 @@ def merge_word_counts(
     return _add_words(word_counts_table(spark, table), delivery, reviews, stopwords)
 
 
-def _add_shard(totals: KeyedTable, ratings: DataFrame, shard: int) -> None:
+def _add_shard(totals: KeyedTable, of_shard: DataFrame, shard: int) -> None:
     step = f"shard-{shard}"
     if not totals.has_applied(step):
         origin = {"num_shards": F.lit(1), "last_shard": F.lit(shard)}
-        totals.merge(step, movie_totals(ratings).withColumns(origin))
+        totals.merge(step, of_shard.withColumns(origin))
 
 
 def _add_words(table: KeyedTable, step: str, reviews: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starword.functions.numbers import RATING_SCALE
 from starword.functions.parsing import comma_fields, is_finite, to_integer, to_number, trim
 from starword.functions.text import tokens
 from starword.functions.times import is_plausible_time
+from starword.operators.joins import lookup
 from starword.operators.rows import union_shards, with_columns_once
 from starword.plans.review_labels import NEGATIVE, POSITIVE
 from starword.plans.review_words import only_stopwords, tokenize_reviews
@@ -72,27 +73,28 @@ def rating_shard_audit(ratings: DataFrame, users: DataFrame, movies: DataFrame)
 
     Of equal rows, one in the lowest shard is the original and the others are ``repeated_rows``.
     """
+    values = ["user_id", "movie_id", "rating", "ts"]
+    rows = ratings.groupBy(*values, "shard").count()
+    rows = rows.withColumn("first_shard", F.min("shard").over(Window.partitionBy(*values)))
+    for key, listed in {"movie_id": movies, "user_id": users}.items():
+        known = listed.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        rows = lookup(rows, known, [key], "left", hot_keys_from=ratings)
+
     rating = F.col("rating")
     finite = is_finite(rating).eqNullSafe(True)
-    audit = ratings.groupBy("shard").agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("movie_id").isNull()).alias("null_movie"),
-        F.count_if(~finite).alias("unusable_rating"),
-        F.count_if(finite & ~rating.isin(RATING_SCALE)).alias("off_scale"),
-        F.count_if(~is_plausible_time(F.col("ts")).eqNullSafe(True)).alias("bad_time"),
-    )
-    for kind, listed in {"user": users, "movie": movies}.items():
-        key = f"{kind}_id"
-        per_id = ratings.dropna(subset=key).groupBy("shard", key).count()
-        unknown = per_id.join(listed.select(key).distinct(), key, "left_anti")
-        per_shard = unknown.groupBy("shard").agg(F.sum("count").alias(f"unknown_{kind}"))
-        audit = audit.join(per_shard, "shard", "left")
-
-    distinct_rows = ratings.groupBy("user_id", "movie_id", "rating", "ts")
-    originals = distinct_rows.agg(F.min("shard").alias("shard")).groupBy("shard").count()
-    audit = audit.join(originals, "shard", "left").fillna(0)
-    return audit.withColumn("repeated_rows", F.col("total_rows") - F.col("count")).drop("count")
+    faults = {
+        "total_rows": F.lit(True),
+        "null_user": F.isnull("user_id"),
+        "null_movie": F.isnull("movie_id"),
+        "unusable_rating": ~finite,
+        "off_scale": finite & ~rating.isin(RATING_SCALE),
+        "bad_time": ~is_plausible_time(F.col("ts")).eqNullSafe(True),
+        "unknown_user": F.isnotnull("user_id") & F.isnull("known_user_id"),
+        "unknown_movie": F.isnotnull("movie_id") & F.isnull("known_movie_id"),
+    }
+    counts = [F.sum(F.col("count") * has.cast("int")).alias(name) for name, has in faults.items()]
+    originals = F.count_if(F.col("shard").eqNullSafe(F.col("first_shard")))
+    return rows.groupBy("shard").agg(*counts, (F.sum("count") - originals).alias("repeated_rows"))
 
 
 def unmatched_ids(ratings: DataFrame, user_rows: DataFrame, movie_rows: DataFrame) -> DataFrame:

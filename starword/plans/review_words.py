@@ -19,6 +19,8 @@ from starword.runtime.sizing import estimated_bytes, spread
 
 FREQUENT_ABOVE = 500
 TOP_WORDS = 5
+# The reports of ``review_statistics``: one for each of two labels, and then the words.
+STATISTICS = ("category", "aspect", "words")
 # Room for several thousand entries; usual lists have a few hundred.
 SHORT_LIST_BYTES = 64 * 1024
 
@@ -98,6 +100,28 @@ def frequent_words(tokens: DataFrame, threshold: int = FREQUENT_ABOVE) -> DataFr
     return order_by_count(filter_above(word_counts(tokens), "freq", threshold), "freq", "word")
 
 
+def review_statistics(
+    reviews: DataFrame, stopwords: DataFrame, threshold: int = FREQUENT_ABOVE
+) -> DataFrame:
+    """The reviews per label and the frequent words, from one pass: ``report, item, total``.
+
+    A row's labels and tokens are counted side by side. Only the labels keep their id for that.
+    """
+    *labels, _ = STATISTICS
+    tokens = F.coalesce(text.tokens(F.col("review")), F.array())
+    placed = F.posexplode(F.concat(F.array(*labels), tokens)).alias("place", "item")
+    report = F.least("place", F.lit(len(labels))).alias("report")
+    label_id = F.when(F.col("place") < len(labels), F.col("id")).alias("label_id")
+    counts = count_occurrences(reviews.select("id", placed), [report, "item", label_id])
+
+    is_word = F.col("report") == len(labels)
+    total = F.when(is_word, F.sum("freq")).otherwise(F.count("label_id")).alias("total")
+    totals = counts.groupBy("report", "item").agg(total)
+    totals = totals.where(~is_word | (F.col("total") > threshold))
+    kept = remove_stopwords(totals.withColumn("word", F.when(is_word, F.col("item"))), stopwords)
+    return kept.select(F.lit(list(STATISTICS))[F.col("report")].alias("report"), "item", "total")
+
+
 def top_related_words(tokens: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """Each category's ``k`` most frequent words, whatever the sentiment."""
     return top_k_per_group(word_counts(tokens, "category"), ["category"], "freq", k, "word")

@@ -181,14 +181,14 @@ def printed_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     data, path = Dataset(spark, data_dir), scratch_path(spark, "report")
     stats = rating_stats.movie_rating_stats(data.ratings, data.movies)
     sinks.write_report(stats, MOVIE_LAYOUT, path)
-    return text_files.read_numbered_lines(spark, path)
+    return text_files.numbered(text_files.read_written_lines(spark, path))
 
 
 def printed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored annotations in the format of a review file, as the lines that are written."""
     path = scratch_path(spark, "reviews")
     sinks.write_delimited(Dataset(spark, data_dir).reviews, path)
-    return text_files.read_lines(spark, path)
+    return text_files.read_written_lines(spark, path).select("line")
 
 
 def printed_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:

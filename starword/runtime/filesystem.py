@@ -34,13 +34,25 @@ def glob(spark: SparkSession, pattern: str, descending: bool = False) -> Iterato
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that nothing has yet."""
+    """Give a file or folder a name that nothing has yet."""
     filesystem, destination = _resolve(spark, target)
     require_absent(spark, target)
     if not filesystem.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file where there is none."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.create(location, False).close()
+
+
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made and emptied. Fails if anything is in it."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, False)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     filesystem, location = _resolve(spark, path)

@@ -8,11 +8,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starword.runtime.filesystem import check_paths, join_path
+from starword.runtime.filesystem import check_paths, is_file, join_path
 from starword.runtime.scratch import scratch_path, shared_folder
 from starword.runtime.session import run_together
 from starword.runtime.sizing import spread
 from starword.sources.records import current_movies, current_users
+from starword.sources.text_files import BYTE_ORDER_MARK
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, ts bigint, shard int",
@@ -26,9 +27,10 @@ SCHEMAS = {
     "review_lines": "line_no bigint, line string",
 }
 
+FILE_SCHEMA = "path string, length bigint, modified timestamp"
+
 # In these files a later line overrides an earlier one, so their order has to survive unpacking.
 ORDER_MATTERS = ("movie_lines", "user_lines")
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,17 @@ class Dataset:
         check_paths(self.spark, [self.path(name) for name in names], output)
         return self
 
-    def shards(self, name: str) -> list[int]:
-        """The shard numbers of a table, ascending: one for each file that was ever delivered."""
-        return sorted(row.shard for row in self.table(name).select("shard").distinct().collect())
-
-    def table(self, name: str) -> DataFrame:
-        """A table as it is stored, with all its nulls and repeats."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+    def files(self, name: str) -> DataFrame:
+        """The files of a table in ``FILE_SCHEMA``, from the listing and without opening any."""
+        listing = self.spark.read.format("binaryFile").load(self.path(name))
+        return listing.select("path", "length", F.col("modificationTime").alias("modified"))
+
+    def table(self, name: str, files: Sequence[str] = ()) -> DataFrame:
+        """A table as it is stored, with all its nulls and repeats; or just some of its files."""
+        reader = self.spark.read.schema(SCHEMAS[name])
+        if not files or is_file(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
+        return reader.option("basePath", self.path(name)).parquet(*files)
 
     @property
     def ratings(self) -> DataFrame:

@@ -1,9 +1,11 @@
 """Writers for reports and tables.
 
-An output is written under a hidden name beside its final one and renamed when it is complete, so a
-folder with the final name is always whole. No writer replaces or removes anything.
+An output is written in a hidden folder beside its final one, and renamed when it is complete. On an
+object store that rename is a copy, which a stop can cut short, so the success marker follows last.
+No writer replaces or removes any data.
 """
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
@@ -94,18 +96,56 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, join_path(path, SUCCESS_MARKER))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the output is there, after completing it if a run stopped while renaming it."""
+    if is_finished(spark, path):
+        return True
+    waiting = filesystem.glob(spark, _beside(path, f"_pending-*/{_waiting_marker(path)}"))
+    if marker := next(waiting, None):
+        _move_into_place(spark, posixpath.dirname(marker), path)
+    return marker is not None
+
+
 def unfinished(results: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """The results that an earlier run has not yet written under the root."""
     return {
         name: lines
         for name, lines in results.items()
-        if not is_finished(lines.sparkSession, join_path(root, name))
+        if not is_published(lines.sparkSession, join_path(root, name))
     }
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     filesystem.require_absent(spark, path)
-    parent = posixpath.dirname(path.rstrip("/"))
-    pending = posixpath.join(parent, f"_pending-{uuid.uuid4().hex}")
-    writer.options(**WRITE_MARKER).save(pending)
-    filesystem.rename(spark, pending, path)
+    pending = _beside(path, f"_pending-{uuid.uuid4().hex}")
+    writer.options(**dict.fromkeys(WRITE_MARKER, "false")).save(join_path(pending, "data"))
+    filesystem.require_absent(spark, path)
+    filesystem.touch(spark, join_path(pending, _waiting_marker(path)))
+    _move_into_place(spark, pending, path)
+    filesystem.remove_empty_folder(spark, pending)
+
+
+def _move_into_place(spark: SparkSession, pending: str, path: str) -> None:
+    if not filesystem.exists(spark, path):
+        filesystem.rename(spark, join_path(pending, "data"), path)
+    _move_missing_files(spark, join_path(pending, "data"), path)
+    marker = join_path(pending, _waiting_marker(path))
+    filesystem.rename(spark, marker, join_path(path, SUCCESS_MARKER))
+
+
+def _move_missing_files(spark: SparkSession, source: str, target: str) -> None:
+    for entry in filesystem.glob(spark, join_path(source, "*")):
+        destination = join_path(target, posixpath.basename(entry))
+        if filesystem.exists(spark, destination):
+            _move_missing_files(spark, entry, destination)
+        else:
+            filesystem.rename(spark, entry, destination)
+
+
+def _waiting_marker(path: str) -> str:
+    """The name under which an output's marker waits beside its complete data."""
+    return "for-" + hashlib.sha256(posixpath.basename(path.rstrip("/")).encode()).hexdigest()
+
+
+def _beside(path: str, name: str) -> str:
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), name)

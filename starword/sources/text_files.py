@@ -16,6 +16,7 @@ Paths = str | Sequence[str]
 
 # A rating file's shard is named by its folder (shard=2/part-0.txt) or itself (ratings_2.txt).
 SHARD_IN_PATH = r"(?<=/shard=)-?[0-9]+(?=/[^/]+\z)|[0-9]+(?=(\.[A-Za-z]\w*)*\z)"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -38,17 +39,40 @@ def read_ordered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines with a ``line_no`` that counts from 1, files taken in name order."""
-    lines = read_ordered_lines(spark, paths).withColumnRenamed("line_no", "origin")
+    return numbered(read_ordered_lines(spark, paths))
+
+
+def numbered(ordered_lines: DataFrame) -> DataFrame:
+    """Replace the ``line_no`` that only sorts the lines by one that counts from 1."""
+    lines = ordered_lines.withColumnRenamed("line_no", "origin")
     return number_rows(lines, [], ["origin"], "line_no").select("line_no", "line")
 
 
+def read_written_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like ``read_ordered_lines``, for this library's own outputs, which come back exactly.
+
+    Spark takes a U+FEFF that starts a file for a byte order mark, and drops it. Here it is data. It
+    is put back where a file is that much longer than the lines that were read from it.
+    """
+    lines = read_ordered_lines(spark, paths)
+    by_file = lines.groupBy("line_no.file", F.col("_metadata.file_size").alias("size"))
+    lost = (F.col("size") - F.sum(F.octet_length("line") + 1)).alias("lost")
+    first = F.min(F.when(F.col("line_no.split") == 0, F.col("line_no.position"))).alias("first")
+    files = by_file.agg(first, lost)
+    # At most one row for each file, and Spark has the list of the files at hand anyway.
+    marked = F.broadcast(files.where(F.col("lost") == len(BYTE_ORDER_MARK.encode())))
+    line = F.concat(F.when(F.isnull("first"), "").otherwise(BYTE_ORDER_MARK), "line").alias("line")
+    is_first = F.col("line_no.position") == F.col("first")
+    return lines.join(marked, is_first, "left").select("line_no", line)
+
+
 def read_reports(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """The lines of the named report folders under a root, numbered from 1 within each."""
-    lines = read_ordered_lines(spark, [join_path(root, name) for name in names])
+    lines = read_written_lines(spark, [join_path(root, name) for name in names])
     folder = F.element_at(F.split("line_no.file", "/"), -2)
     located = lines.select(folder.alias("report"), "line_no.*", "line")
-    numbered = number_rows(located, ["report"], ["file", "split", "position"], "line_no")
-    return numbered.select("report", "line_no", "line")
+    counted = number_rows(located, ["report"], ["file", "split", "position"], "line_no")
+    return counted.select("report", "line_no", "line")
 
 
 def read_ratings(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -78,7 +102,8 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def read_words(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned words as they were exported: ``id, word, category, aspect, sentiment``."""
-    return records.parse_delimited(read_lines(spark, path), records.WORD_FIELDS)
+    lines = read_written_lines(spark, path).select("line")
+    return records.parse_delimited(lines, records.WORD_FIELDS)
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

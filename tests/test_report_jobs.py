@@ -9,6 +9,7 @@ import pytest
 
 from starword.cli import JOBS, build_parser, main
 from starword.jobs import publishing
+from starword.queries import deliveries
 from starword.sources import sinks
 from tests.support import physical_plan, tuples, write_dataset, write_text, written_lines
 
@@ -192,6 +193,19 @@ def test_a_restart_keeps_finished_reports_and_makes_the_rest(
     assert finished and all(file.stat().st_mtime_ns == time for file, time in finished.items())
 
 
+def test_returned_lines_keep_a_leading_zero_width_no_break_space(spark, tmp_path):
+    data = write_dataset(
+        tmp_path,
+        rating_lines=[(1, 1, "1, 1, 4.0, 0")],
+        movie_lines=[(1, "1,\ufeffTitle, Drama")],
+        review_lines=[(1, "1;text;\ufeffC;A;positive")],
+    )
+    movie_line = ("movie", 1, "\ufeffTitle\tAverageRating: 4.00 (TotalRatings: 1)")
+    assert movie_line in tuples(deliveries.all_rating_reports_run(spark, data))
+    lines = tuples(deliveries.all_review_reports_run(spark, data))
+    assert ("category", 1, "\ufeffC;1") in lines and ("aspect", 1, "A;1") in lines
+
+
 def test_the_audit_names_faulty_lines_by_number(spark, run, out):
     run("audit-delivery ratings_1 ratings_2 out users movies reviews")
     faulty = spark.read.parquet(str(out / "quarantine")).orderBy("source", "line_no")

@@ -1,6 +1,8 @@
 """Reading and writing files."""
 
 import gzip
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -92,6 +94,22 @@ def test_a_failed_write_leaves_no_output_and_can_be_repeated(spark, tmp_path):
     assert written_lines(path) == ["0"]
 
 
+def test_a_rename_that_is_cut_short_leaves_no_marker_and_is_completed(spark, tmp_path, monkeypatch):
+    def copy_one_file_and_stop(spark, source, target):
+        Path(target).mkdir()
+        shutil.copy(min(Path(source).glob("part-*")), target)
+        raise InterruptedError
+
+    reports = {"report": sinks.delimited_lines(spark.range(6, numPartitions=3))}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks.filesystem, "rename", copy_one_file_and_stop)
+        sinks.write_outputs(reports, str(tmp_path))
+    assert not sinks.is_finished(spark, str(tmp_path / "report"))
+    assert sinks.unfinished(reports, str(tmp_path)) == {}
+    assert sinks.is_finished(spark, str(tmp_path / "report"))
+    assert written_lines(tmp_path / "report") == list("012345")
+
+
 def test_no_output_is_written_if_one_of_them_exists(spark, tmp_path):
     (tmp_path / "second").mkdir()
     lines = sinks.delimited_lines(spark.range(1))
