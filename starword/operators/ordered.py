@@ -18,6 +18,8 @@ _GROUP = "_group"
 _RANGE = "_range"
 _SEQUENCE = "_sequence"
 _PIECE = [_GROUP, _RANGE]
+# Spark's increasing ids count a partition's rows in this many low bits, under its number.
+_ROW_BITS = 33
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -65,11 +67,17 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Order, value: s
 
     The last row of a group gives no pair, and neither does a row with a null key.
     """
-    rows = number_rows(df, [], [*keys, *order], "_position").select(*keys, "_position", value)
-    following = rows.select(
-        *keys, (F.col("_position") - 1).alias("_position"), F.col(value).alias(f"next_{value}")
+    rows = _sort_into_ranges(df.dropna(subset=list(keys)), keys, order)
+    # Each range's first row is also lent to the range before it: one row for each partition.
+    firsts = rows.where(F.col(_SEQUENCE) == F.shiftleft(F.col(_RANGE).cast("long"), _ROW_BITS))
+    lent = firsts.withColumn(_RANGE, F.lag(_RANGE).over(Window.orderBy(_RANGE)))
+    following = F.lead(F.struct(_GROUP, value)).over(Window.partitionBy(_RANGE).orderBy(_SEQUENCE))
+    return (
+        rows.unionByName(lent)
+        .withColumn("_next", following)
+        .where(F.col("_next")[_GROUP] == F.col(_GROUP))
+        .select(*keys, value, F.col("_next")[value].alias(f"next_{value}"))
     )
-    return rows.join(following, [*keys, "_position"]).drop("_position")
 
 
 def _sort_into_ranges(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

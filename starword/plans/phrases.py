@@ -22,21 +22,22 @@ def top_complaint_phrases(
     A phrase neither starts nor ends with a stop word, but may have one in the middle.
     """
     texts = distinct_texts(filter_sentiment(reviews, NEGATIVE), "aspect")
-    starts = remove_stopwords(_placed_tokens(texts), stopwords)
     run = F.slice("tokens", F.col("position") + 1, F.col("num_tokens"))
     phrases = (
-        starts.withColumn("num_tokens", F.explode(F.lit(list(lengths))))
+        _placed_tokens(texts)
+        .withColumn("num_tokens", F.explode(F.lit(list(lengths))))
         .where(F.col("position") + F.col("num_tokens") <= F.size("tokens"))
         .select(
             "id",
             "aspect",
             "num_tokens",
+            "word",
             F.array_join(run, " ").alias("phrase"),
             F.get("tokens", F.col("position") + F.col("num_tokens") - 1).alias("last_word"),
         )
     )
     groups = ["aspect", "num_tokens"]
-    complete = remove_stopwords(phrases, stopwords, "last_word")
+    complete = remove_stopwords(remove_stopwords(phrases, stopwords), stopwords, "last_word")
     counts = count_distinct_reviews(complete, [*groups, "phrase"])
     return top_k_per_group(counts, groups, "num_reviews", k, "phrase")
 
@@ -73,7 +74,8 @@ def word_counts_without_stop_phrases(reviews: DataFrame, stopwords: DataFrame) -
     if is_short_list(stopwords):
         phrase_words = F.broadcast(phrase_words)
     texts = reviews.dropna(subset="id").groupBy("review").agg(F.count("*").alias("copies"))
-    words = remove_stopwords(_placed_tokens(texts), stopwords)
+    reach = phrase_words.agg(F.max("offset")).first()[0] or 0
+    words = remove_stopwords(_with_nearby_tokens(_placed_tokens(texts), reach), stopwords)
     in_phrase = phrase_words.where(_phrase_surrounds_word()).exists()
     return (
         words.withColumn("free_copies", F.when(in_phrase, 0).otherwise(F.col("copies")))
@@ -88,6 +90,13 @@ def _placed_tokens(texts: DataFrame) -> DataFrame:
     return split.select("*", F.posexplode("tokens").alias("position", "word"))
 
 
+def _with_nearby_tokens(placed: DataFrame, reach: int) -> DataFrame:
+    """Cut ``tokens`` down to those within reach of the word, so no join carries whole texts."""
+    position = F.least("position", F.lit(reach))
+    nearby = F.slice("tokens", F.col("position") - position + 1, position + reach + 1)
+    return placed.withColumns({"tokens": nearby, "position": position})
+
+
 def _phrase_surrounds_word() -> Column:
     start = F.col("position").outer() - F.col("offset")
     stretch = F.slice(F.col("tokens").outer(), F.greatest(start, F.lit(0)) + 1, F.size("phrase"))
