@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starword-"))
+        context.setCheckpointDir(configured or _local_folder())
     return context.getCheckpointDir()
 
 
@@ -58,3 +60,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="starword-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
