@@ -13,7 +13,9 @@ from pyspark.sql.types import DataType
 from starword.runtime.session import make_importable
 
 # The arrays that a function derives from its texts are some ten times their size.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
+# Spark's own limit is 64 MB, and both the executor and its worker hold several copies of a batch.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DIGEST_BYTES = 16
 
 
@@ -33,14 +35,19 @@ def map_texts(
     """Apply a function from an Arrow array of plain texts to as many results.
 
     The function gets whole texts: about ``SLICE_BYTES`` of them at once, or a single longer one.
+    Unless the session limits the bytes of an Arrow batch already, this sets that limit to match.
     """
-    make_importable(SparkSession.active())
+    spark = SparkSession.active()
+    make_importable(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         results = [pa.array(function(part), arrow_type) for part in _slices(texts)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return over_texts(plain_text(text))
