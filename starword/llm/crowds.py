@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starword.llm.components import components
+from starword.llm.joins import likely_in
 from starword.llm.shingles import Resemblance
 from starword.llm.texts import map_texts
 from starword.operators.joins import lookup
@@ -38,7 +39,7 @@ def remaining_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
         return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
     return (
-        _tiles(spool(texts.join(crowds, "node")))
+        _tiles(spool(likely_in(texts, crowds, "node").join(crowds, "node")))
         .repartition(shuffle_partitions(texts.sparkSession), "crowd", "low", "high")
         .groupBy("crowd", "low", "high")
         .applyInArrow(link_tile, "a long, b long")

@@ -44,6 +44,11 @@ def split_by_filter(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFr
     return tuple(rows.join(F.broadcast(words), all_set, how) for how in ("left_semi", "left_anti"))
 
 
+def likely_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The first part of ``split_by_filter``: all rows whose key is in the table, and a few more."""
+    return split_by_filter(rows, table, key)[0]
+
+
 def unpack_row(df: DataFrame, added: dict[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, and the added columns, which replace fields so named.
 

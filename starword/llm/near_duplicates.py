@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starword.llm.components import components
 from starword.llm.crowds import remaining_links
-from starword.llm.joins import split_by_filter, unpack_row
+from starword.llm.joins import likely_in, split_by_filter, unpack_row
 from starword.llm.shingles import Resemblance
 from starword.llm.texts import digest, map_texts, plain_text
 from starword.operators.joins import lookup
@@ -94,19 +94,27 @@ def _groups(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance) -> D
 def _candidates(texts: DataFrame) -> DataFrame:
     """The texts that have two or more halves in common with others, and those halves.
 
-    They are numbered as ``node``, those whose halves are most widespread first. The lowest node of
-    a bucket is thus the most central one, such as the original among its edits.
+    Halves that the very same texts have lead to the same buckets. So each is renamed after the
+    texts that have it, and a text keeps no more of one name than the two that make a table key.
+
+    The texts are numbered as ``node``, those whose halves are most widespread first. The lowest
+    node of a bucket is thus the most central one, such as the original among its edits.
     """
     halves = texts.select("digest", "doc_id", F.explode("halves").alias("half"))
-    shared = spool(halves.groupBy("half").count().where(F.col("count") > 1))
-    likely, _ = split_by_filter(halves, shared, "half")
+    holders = [F.count("*").alias("count"), F.bit_xor(F.xxhash64("digest")).alias("name")]
+    repeated = spool(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    likely = spool(likely_in(halves, repeated, "half"))
+    shared = spool(likely.groupBy("half").agg(*holders).where(F.col("count") > 1))
+    names = F.col("names")
+    needed = F.filter(names, lambda name, place: ~name.eqNullSafe(F.get(names, place - 2)))
     return spool(
-        lookup(likely, shared, ["half"], hot_keys_from=halves)
+        lookup(likely, shared, ["half"])
         .groupBy("digest", "doc_id")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("reach"))
-        .where(F.size("halves") >= 2)
+        .agg(F.sort_array(F.collect_list("name")).alias("names"), F.sum("count").alias("reach"))
+        .where(F.size(names) >= 2)
+        .select("digest", "doc_id", "reach", needed.alias("halves"))
         .orderBy(F.desc("reach"), "digest")
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "halves")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -116,16 +124,16 @@ def _hub_pairs(candidates: DataFrame) -> DataFrame:
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
     pairs = firsts.select("node", "first", F.explode(later).alias("second"))
     entries = pairs.select("node", F.xxhash64("first", "second").alias("table_key"))
-    buckets = entries.groupBy("table_key").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    with_hubs = lookup(entries, spool(buckets.where(F.col("n") > 1).drop("n")), ["table_key"])
-    return with_hubs.select("node", "hub").where("node <> hub").distinct()
+    ends = [F.min("node").alias("hub"), F.max("node").alias("last")]
+    hubs = spool(entries.groupBy("table_key").agg(*ends).where("hub < last").drop("last"))
+    with_hubs = lookup(entries, hubs, ["table_key"])
+    return spool(with_hubs.select("node", "hub").where("node <> hub").distinct())
 
 
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     rows = docs.select(digest("text").alias("digest"), plain_text("text").alias("text"))
-    likely, _ = split_by_filter(rows, candidates, "digest")
-    matched = likely.dropDuplicates(["digest"]).join(candidates, "digest")
-    return spool(matched.select("node", "text"))
+    likely = likely_in(rows, candidates, "digest").dropDuplicates(["digest"])
+    return spool(likely.join(candidates, "digest").select("node", "text"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -139,7 +147,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
             verdicts += map(resemblance.links, *map(resemblance.shingle_sets, sides))
         return pa.array(verdicts, pa.bool_())
 
-    with_hubs = lookup(spool(pairs), texts.toDF("hub", "hub_text"), ["hub"])
+    with_hubs = lookup(pairs, likely_in(texts.toDF("hub", "hub_text"), pairs, "hub"), ["hub"])
     # Verifying costs far more than reading, so the tasks must not be merged by their input size.
     dealt = with_hubs.repartition(shuffle_partitions(pairs.sparkSession), "node")
     verdict = are_linked("text", "hub_text").alias("linked")
@@ -152,7 +160,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
     hubs = verified.groupBy("hub").agg(is_open.alias("is_open"))
     open_pairs = lookup(verified, spool(hubs.where("is_open")), ["hub"], "left_semi")
     open_nodes = open_pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    grouped = open_nodes.join(components(links), "node", "left").join(texts, "node")
     group = F.coalesce("component", "node").alias("group")
-    open_texts = spool(grouped.select("node", "text", group))
+    grouped = spool(open_nodes.join(components(links), "node", "left").select("node", group))
+    open_texts = spool(likely_in(texts, grouped, "node").join(grouped, "node"))
     return components(links.union(remaining_links(open_texts, resemblance)))
