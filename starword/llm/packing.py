@@ -6,7 +6,6 @@ every piece its place, and ``assemble_sequences`` puts the ids together.
 
 import math
 import struct
-from collections.abc import Callable
 from functools import cached_property
 from itertools import accumulate, pairwise
 
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from starword.llm.bin_completion import complete_bins
 from starword.llm.joins import unpack_row
 from starword.llm.texts import joined_bytes, map_texts
-from starword.llm.vocabulary import Vocabulary, remembering
+from starword.llm.vocabulary import ChunkMemo, Vocabulary
 from starword.runtime.scratch import spool
 from starword.runtime.session import make_importable
 from starword.runtime.sizing import shuffle_partitions
@@ -129,7 +128,7 @@ class _Encoder:
 
     def pieces(self, texts: pa.Array) -> list[list[bytes]]:
         chunks = self._vocabulary.chunks(texts)
-        encoded = pa.array(list(map(self._encode_chunk, chunks.distinct)), pa.large_binary())
+        encoded = pa.array(list(map(self._chunk_ids.__getitem__, chunks.distinct)), pa.large_binary())
         ids, offsets = joined_bytes(encoded.take(chunks.codes))
         bounds = pairwise(offsets[chunks.starts].tolist())
         documents = (ids[start:end] + self._end for start, end in bounds)
@@ -137,7 +136,7 @@ class _Encoder:
         return [[whole[at : at + size] for at in range(0, len(whole), size)] for whole in documents]
 
     @cached_property
-    def _encode_chunk(self) -> Callable[[bytes], bytes]:
+    def _chunk_ids(self) -> ChunkMemo:
         vocabulary = self._vocabulary
         merge = vocabulary.tokenizer.model.tokenize
 
@@ -147,7 +146,7 @@ class _Encoder:
                 return _as_bytes(vocabulary.tokenizer.encode(text, add_special_tokens=False).ids)
             return _as_bytes([token.id for part in parts for token in merge(part)])
 
-        return remembering(encode)
+        return ChunkMemo(encode)
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -5,7 +5,6 @@ before the job starts, every vocabulary string is put through the merges once. T
 whole count as one token wherever they are a pre-token, and only the other pre-tokens are merged.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from starword.llm.texts import map_texts
-from starword.llm.vocabulary import Vocabulary, remembering
+from starword.llm.vocabulary import ChunkMemo, Vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -48,12 +47,12 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks = self._vocabulary.chunks(texts)
-        counts = np.fromiter(map(self._count_chunk, chunks.distinct), np.int64)
+        counts = np.fromiter(map(self._chunk_counts.__getitem__, chunks.distinct), np.int64)
         running = np.concatenate([[0], np.cumsum(counts[chunks.codes])])
         return np.diff(running[chunks.starts])
 
     @cached_property
-    def _count_chunk(self) -> Callable[[bytes], int]:
+    def _chunk_counts(self) -> ChunkMemo:
         vocabulary, whole = self._vocabulary, self._whole
         merge = vocabulary.tokenizer.model.tokenize
 
@@ -63,4 +62,4 @@ class TokenCounter:
                 return len(vocabulary.tokenizer.encode(text, add_special_tokens=False))
             return sum([1 if part in whole else len(merge(part)) for part in parts])
 
-        return remembering(count)
+        return ChunkMemo(count)

@@ -5,9 +5,9 @@ import os
 import re
 import string
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
-from typing import NamedTuple, Self, TypeVar
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,9 @@ from tokenizers import Tokenizer
 
 from starword.llm.texts import distinct_parts, joined_bytes
 
-T = TypeVar("T")
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Each worker remembers the results for this many chunks, of up to this many bytes, in some 80 MB.
-REMEMBERED_CHUNKS = 300_000
+# Each worker remembers the results for this many chunks, of up to this many bytes, in some 60 MB.
+REMEMBERED_CHUNKS = 400_000
 REMEMBERED_BYTES = 32
 
 # The split pattern of tokenizers that mark word ends and drop white space.
@@ -121,10 +119,22 @@ class Vocabulary:
         return kinds.tobytes()
 
 
-def remembering(function: Callable[[bytes], T]) -> Callable[[bytes], T]:
-    """A function of a chunk, with a bounded memory of its results for the recent short ones."""
-    remembered = lru_cache(REMEMBERED_CHUNKS)(function)
-    return lambda chunk: remembered(chunk) if len(chunk) <= REMEMBERED_BYTES else function(chunk)
+class ChunkMemo(dict):
+    """The results of a function of a chunk, computed when first looked up, in bounded memory."""
+
+    def __init__(self, function: Callable[[bytes], object]):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, chunk: bytes) -> object:
+        if len(self) >= REMEMBERED_CHUNKS:
+            # Frequent words are met early, so the latest entries are the least worth keeping.
+            for _ in range(len(self) // 8 + 1):
+                self.popitem()
+        result = self._function(chunk)
+        if len(chunk) <= REMEMBERED_BYTES:
+            self[chunk] = result
+        return result
 
 
 def _is_wordwise(settings: dict) -> bool:
