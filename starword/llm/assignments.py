@@ -100,10 +100,10 @@ def _add_term(
             value.append(known[name].preview, known[name].is_quoted)
         return
 
-    def filled_in(reference: re.Match) -> str:
-        source = known.get(reference[1] or reference[2])
+    def filled_in(mention: re.Match) -> str:
+        source = known.get(mention[1] or mention[2])
         if source is None:
-            return reference[0]
+            return mention[0]
         value.sources.append(source)
         value.is_quoted |= source.is_quoted
         return source.preview

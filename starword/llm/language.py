@@ -66,7 +66,7 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, and from nothing else.
 
     The sample is bounded by ``max_texts``, which the languages share equally: that many excerpts of
-    ``EXCERPT_BYTES``, from anywhere in texts chosen by their hash, come to the driver. Copies count
+    ``EXCERPT_BYTES``, from anywhere in texts chosen by their hash, are fetched. Copies count
     once. Rows without a label or a letter teach nothing; if no other rows are left, the model knows
     no language. The same rows give the same model, however they are partitioned.
     """
