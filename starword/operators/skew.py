@@ -71,7 +71,8 @@ class Lanes:
         """
         if self.hot_keys is None:
             return rows
-        lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_LANE_COUNT))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        lane = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col(_LANE_COUNT))
         return self._with_lane_count(rows).select(*rows.columns, lane.alias(LANE))
 
     def copy(self, table: DataFrame) -> DataFrame:
