@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starword.runtime.scratch import spool
-from starword.runtime.sizing import fits_broadcast
+from starword.runtime.sizing import broadcast_limit, fits_broadcast
 
 FREQUENT_KEYS = 20_000
-# A Bloom filter has at most this many words of 64 bits, and each key sets a few bits of one word.
+# Each key sets a few bits of one word of a Bloom filter. There are this many words, or as many as
+# fit the session's broadcast threshold if that is more.
 FILTER_WORDS = 1 << 20
+BYTES_PER_WORD = 32
 BITS_PER_KEY = 3
 
 
@@ -32,10 +34,11 @@ def split_by_filter(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFr
     """The rows whose key may be in the table, and those whose key certainly is not.
 
     This spares a join from shuffling wide rows that cannot match. The Bloom filter has a bounded
-    size, so beyond some ten million keys more and more rows are in the first part.
+    size, so beyond some ten keys a word, more and more rows are in the first part.
     """
     hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    affordable = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
+    word = F.pmod(hashed, F.lit(max(FILTER_WORDS, affordable)))
     one = F.lit(1).cast("long")
     places = [F.shiftright(hashed, 58 - 6 * bit).bitwiseAND(63) for bit in range(BITS_PER_KEY)]
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])

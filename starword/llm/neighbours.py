@@ -9,6 +9,7 @@ leaf. A cell with too many vectors or visitors is split into tiles, so every tas
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import Self
@@ -173,7 +174,8 @@ class VectorIndex:
         def routes(batch: pa.Array, own_rows: pa.Array) -> pa.Array:
             stop = pa.struct({"cell": pa.int32(), "leaves": pa.list_(pa.int32())})
             found = map(route, _matrix(batch, dimensions), own_rows.to_pylist())
-            return pa.array(list(found), pa.list_(stop))
+            parts = [pa.array(part, pa.list_(stop)) for part in _in_lists(found, QUERIES_AT_ONCE)]
+            return pa.chunked_array(parts, pa.list_(stop)).combine_chunks()
 
         own = self.rows.groupBy(F.col("vec_id").alias("query_id")).count()
         counted = queries.join(own, "query_id", "left").fillna({"count": 0})
@@ -200,6 +202,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, dimensions)
 
 
+def _in_lists(items: Iterator, size: int) -> Iterator[list]:
+    while part := list(islice(items, size)):
+        yield part
+
+
 def _cells(leaf_sizes: dict[int, int]) -> dict[int, int]:
     """Each leaf's cell: as many leaves in a row as one tile holds, or one larger leaf."""
     cell_of, cell, filled = {}, 0, 0

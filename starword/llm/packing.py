@@ -80,8 +80,8 @@ def pack_pieces(
         group = group.sort_by([("length", "ascending"), ("number", "ascending")])
         steps = max(MIN_SEARCH_STEPS, steps_per_piece * len(group))
         sequences, offsets = _places(group["length"].to_pylist(), capacity, steps)
-        first_id = group["group"][0].as_py() << GROUP_SHIFT
-        return pa.table({"row": group["row"], "sequence_id": first_id + sequences, "offset": offsets})
+        ids = (group["group"][0].as_py() << GROUP_SHIFT) + sequences
+        return pa.table({"row": group["row"], "sequence_id": ids, "offset": offsets})
 
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     fits = F.col("length").between(1, capacity).eqNullSafe(True)
@@ -99,7 +99,8 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order.alias("all"))
+    placed = packed.dropna(subset="sequence_id")
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("all"))
     ids = F.aggregate("all.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return sequences.select(
         "sequence_id",
@@ -128,8 +129,8 @@ class _Encoder:
 
     def pieces(self, texts: pa.Array) -> list[list[bytes]]:
         chunks = self._vocabulary.chunks(texts)
-        encoded = pa.array(list(map(self._chunk_ids.__getitem__, chunks.distinct)), pa.large_binary())
-        ids, offsets = joined_bytes(encoded.take(chunks.codes))
+        encoded = list(map(self._chunk_ids.__getitem__, chunks.distinct))
+        ids, offsets = joined_bytes(pa.array(encoded, pa.large_binary()).take(chunks.codes))
         bounds = pairwise(offsets[chunks.starts].tolist())
         documents = (ids[start:end] + self._end for start, end in bounds)
         size = self._piece_bytes

@@ -48,7 +48,7 @@ class Chunks(NamedTuple):
 
 
 class Vocabulary:
-    """The definition of a ``tokenizers`` tokenizer. It is of fixed size, and so can be broadcast."""
+    """The definition of a ``tokenizers`` tokenizer, which is of fixed size and can be broadcast."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -140,7 +140,8 @@ class ChunkMemo(dict):
 def _is_wordwise(settings: dict) -> bool:
     """Whether the tokenizer splits at blanks and punctuation, whatever lies beyond them."""
     normalizer = settings["normalizer"] or {"normalizers": []}
-    if any(step not in WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])):
+    steps = normalizer.get("normalizers", [normalizer])
+    if any(step not in WORDWISE_NORMALIZERS for step in steps):
         return False
     for token in settings["added_tokens"]:
         options = [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
