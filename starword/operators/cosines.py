@@ -153,7 +153,11 @@ def _best(
     dots: np.ndarray, overlaps: np.ndarray, own: np.ndarray, others: np.ndarray, k: int, least: int
 ) -> pa.RecordBatch:
     """The ``k`` best columns of each row, among those with at least ``least`` common people."""
-    rows, columns = np.nonzero(overlaps >= max(least, 1))
+    eligible = overlaps >= max(least, 1)
+    if len(crowded := np.flatnonzero(eligible.sum(axis=1) > k)):
+        rounded = np.where(eligible[crowded], dots[crowded].round(DECIMALS), -np.inf)
+        eligible[crowded] = rounded >= np.partition(rounded, -k)[:, [-k]]
+    rows, columns = np.nonzero(eligible)
     closeness = dots[rows, columns].round(DECIMALS)
     order = np.lexsort((-closeness, rows))
     best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, through the session's Hadoop configuration."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +34,13 @@ def glob(spark: SparkSession, pattern: str, descending: bool = False) -> Iterato
     return (match.getPath().toString() for match in (reversed(matches) if descending else matches))
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file starts with these bytes. No more of it is read."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return all(stream.read() == byte for byte in prefix)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     filesystem, destination = _resolve(spark, target)

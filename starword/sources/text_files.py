@@ -4,12 +4,13 @@ A path may be a file, a folder or a pattern.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starword.operators.ordered import number_rows
-from starword.runtime.filesystem import join_path
+from starword.runtime.filesystem import join_path, starts_with
 from starword.sources import records
 
 Paths = str | Sequence[str]
@@ -17,6 +18,8 @@ Paths = str | Sequence[str]
 # A rating file's shard is named by its folder (shard=2/part-0.txt) or itself (ratings_2.txt).
 SHARD_IN_PATH = r"(?<=/shard=)-?[0-9]+(?=/[^/]+\z)|[0-9]+(?=(\.[A-Za-z]\w*)*\z)"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Looking at the start of this many files is cheaper than another pass over them.
+FEW_FILES = 64
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -54,13 +57,16 @@ def read_written_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Spark takes a U+FEFF that starts a file for a byte order mark, and drops it. Here it is data. It
     is put back where a file is that much longer than the lines that were read from it.
     """
-    lines = read_ordered_lines(spark, paths)
+    lines, mark = read_ordered_lines(spark, paths), BYTE_ORDER_MARK.encode()
+    found = list(map(unquote, lines.inputFiles()))
+    if len(found) <= FEW_FILES and not any(starts_with(spark, file, mark) for file in found):
+        return lines
     by_file = lines.groupBy("line_no.file", F.col("_metadata.file_size").alias("size"))
     lost = (F.col("size") - F.sum(F.octet_length("line") + 1)).alias("lost")
     first = F.min(F.when(F.col("line_no.split") == 0, F.col("line_no.position"))).alias("first")
     files = by_file.agg(first, lost)
     # At most one row for each file, and Spark has the list of the files at hand anyway.
-    marked = F.broadcast(files.where(F.col("lost") == len(BYTE_ORDER_MARK.encode())))
+    marked = F.broadcast(files.where(F.col("lost") == len(mark)))
     line = F.concat(F.when(F.isnull("first"), "").otherwise(BYTE_ORDER_MARK), "line").alias("line")
     is_first = F.col("line_no.position") == F.col("first")
     return lines.join(marked, is_first, "left").select("line_no", line)
