@@ -123,7 +123,8 @@ def _hub_pairs(candidates: DataFrame) -> DataFrame:
     firsts = candidates.select("node", "halves", F.posexplode("halves").alias("place", "first"))
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
     pairs = firsts.select("node", "first", F.explode(later).alias("second"))
-    entries = pairs.select("node", F.xxhash64("first", "second").alias("table_key"))
+    # Written out, or Spark would take them to be as few as the candidates and might broadcast them.
+    entries = spool(pairs.select("node", F.xxhash64("first", "second").alias("table_key")))
     ends = [F.min("node").alias("hub"), F.max("node").alias("last")]
     hubs = spool(entries.groupBy("table_key").agg(*ends).where("hub < last").drop("last"))
     with_hubs = lookup(entries, hubs, ["table_key"])
