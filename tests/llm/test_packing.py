@@ -90,9 +90,9 @@ def test_copies_spread_over_groups_and_unfit_pieces_stay_unplaced(spark):
     rows = [(3, "old", 1)] * 600 + [(None, "old", 2), (0, "old", 2), (10, "old", 2)]
     pieces = frame(spark, rows, "length int, offset string, group int")
     packed = pack_pieces(pieces, 9, group_pieces=100)
-    assert packed.columns == ["length", "group", "sequence_id", "offset"]
+    assert packed.columns == ["length", "offset", "group", "sequence_id"]
     found = packed.collect()
-    assert [row[2:] for row in found if row.group == 2] == [(None, None)] * 3
+    assert [(row.sequence_id, row.offset) for row in found if row.group == 2] == [(None, None)] * 3
     placed = [row for row in found if row.group == 1]
     assert len(placed) == 600 and 200 <= assert_gapless(placed, 9) < 206
     assert len({row.sequence_id >> 24 for row in placed}) == 7
