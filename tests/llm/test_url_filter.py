@@ -98,5 +98,6 @@ def test_the_threshold_moves_to_where_held_out_verdicts_part(spark):
 def test_rules_of_one_kind_leave_the_rest_allowed(spark):
     pages = frame(spark, [("a://x/", 1), ("a://y/", 2)], "url string, Verdict int")
     judged = judge_urls(pages, [Rule(BLOCK, "x", "/")])
-    expected = [("a://x/", "x", "/", "x/", 0.0, BLOCK), ("a://y/", "y", "/", None, 0.0, ALLOW)]
+    assert judged.columns == ["url", "verdict", "host", "path", "rule", "score"]
+    expected = [("a://x/", BLOCK, "x", "/", "x/", 0.0), ("a://y/", ALLOW, "y", "/", None, 0.0)]
     assert sorted(tuples(judged)) == expected
