@@ -50,26 +50,9 @@ def allot_tokens(
     repeated or its id is null; rows of one id follow one another. Other columns are kept, unless
     they have the name of an added one. No rows give no rows.
     """
-    if share < 0 or max_epochs < 1:
-        raise ValueError("share cannot be negative, and max_epochs is at least 1")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _source_key().alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("key"),
-        F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-    )
-    totals = [F.sum("size").alias("size"), F.count("*").alias("rows")]
-    sizes = spool(rows.groupBy("source", "key").agg(*totals))
-    cuts = _cut_points(sizes, _budgets(sizes, weights, share, max_epochs))
-
-    rows = join_by_frequency(rows, cuts, "source", "source_rows")
-    at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
-    before_cut = F.when(F.col("key") < F.col("cut_key"), F.col("size")).otherwise(0)
-    decided = rows.where(~at_cut).withColumn("last_epoch", before_cut)
-    decided = decided.unionByName(_share_out(rows.where(at_cut)))
-    taken = F.col("epochs") * F.col("size") + F.col("last_epoch")
-    added = {"source_size": F.col("source_size"), "target": F.col("target"), "taken": taken}
-    return unpack_row(decided, added)
+    size = F.greatest(F.col("row.size").cast("long"), F.lit(0))
+    allotted = _allot(docs, size, weights, share, max_epochs, seed)
+    return unpack_row(allotted, {name: F.col(name) for name in ("source_size", "target", "taken")})
 
 
 def mix_documents(
@@ -80,18 +63,37 @@ def mix_documents(
     The document in which a source's budget ends has its ``text`` cut after the last word taken.
     Null and blank texts have no words and are left out. Otherwise as ``allot_tokens``.
     """
-    sized = docs.select(
-        F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size")
-    )
-    allotted = allot_tokens(sized, weights, share, max_epochs, seed).where(F.col("taken") > 0)
+    allotted = _allot(docs, word_count("row.text"), weights, share, max_epochs, seed)
     epochs = F.sequence(F.lit(0), F.expr("(taken - 1) div size").cast("int"))
-    copies = allotted.withColumn("epoch", F.explode(epochs))
+    # Spark would rewrite a filter on ``taken`` so that it counts the words several times.
+    copies = allotted.withColumn("epoch", F.explode(F.when(F.col("taken") > 0, epochs)))
     left = F.col("taken") - F.col("epoch") * F.col("size")
     start = F.array_join(F.slice(F.split("row.text", WORD_END), 1, left.cast("int")), "")
     text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(start)
     return unpack_row(copies, {"text": text, "epoch": F.col("epoch")})
 
 
+def _allot(
+    docs: DataFrame, size: Column, weights: DataFrame, share: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """Each input ``row``, with its ``size``, its source's figures and ``taken``."""
+    if share < 0 or max_epochs < 1:
+        raise ValueError("share cannot be negative, and max_epochs is at least 1")
+    key = F.xxhash64(F.lit(seed), "doc_id").alias("key")
+    rows = docs.select(F.struct("*").alias("row"), _source_key().alias("source"), key)
+    totals = [F.sum(size).alias("size"), F.count("*").alias("rows")]
+    sizes = spool(rows.groupBy("source", "key").agg(*totals))
+    cuts = _cut_points(sizes, _budgets(sizes, weights, share, max_epochs))
+
+    rows = join_by_frequency(rows, cuts, "source", "source_rows")
+    at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
+    shared_out = _share_out(rows.where(at_cut).withColumn("size", size)).drop("size")
+    rows = rows.where(~at_cut).unionByName(shared_out, allowMissingColumns=True)
+    before_cut = F.when(F.col("key") < F.col("cut_key"), F.col("size")).otherwise(0)
+    taken = F.col("epochs") * F.col("size") + F.coalesce("last_epoch", before_cut)
+    return rows.withColumn("size", size).withColumn("taken", taken)
+
+
 def _source_key() -> Column:
     """A key of fixed width that is never null, and tells a null source from an empty one."""
     return digest(F.concat(F.lit("="), F.col("source").cast("string")))

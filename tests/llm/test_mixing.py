@@ -74,8 +74,11 @@ def test_the_mix_repeats_and_cuts_texts_even_among_identical_rows(spark):
     rows = [(1, "big", " a\tb  c d ", "x", 7)] * 5 + [(2, "small", "e f\ng", "y", 8)]
     rows += [(3, "small", None, "z", 9)]
     docs = frame(spark, rows, "doc_id bigint, source string, text string, Epoch string, size int")
-    mixed = mix_documents(docs, frame(spark, [("big", 15.0), ("small", 8.0)], WEIGHTS))
+    weights = frame(spark, [("big", 15.0), ("small", 8.0)], WEIGHTS)
+    mixed = mix_documents(docs.repartition(3), weights)
     assert mixed.columns == ["doc_id", "source", "text", "epoch", "size"]
+    # Words are counted once for the rows at the cut, and once for all others.
+    assert physical_plan(mixed).count("regexp_extract_all") <= 2
     texts = defaultdict(list)
     for _, source, text, epoch, size in tuples(mixed):
         texts[source, size].append((epoch, text))
