@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starword.llm.bin_completion import complete_bins
 from starword.llm.joins import unpack_row
-from starword.llm.texts import joined_bytes, map_texts
+from starword.llm.texts import joined_bytes, listed_bytes, map_texts
 from starword.llm.vocabulary import ChunkMemo, Vocabulary
 from starword.runtime.scratch import spool
 from starword.runtime.session import make_importable
@@ -124,18 +124,32 @@ def _places(lengths: list[int], capacity: int, steps: int) -> tuple[np.ndarray,
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary, end_id: int, capacity: int):
         self._vocabulary = vocabulary
+        self._words = vocabulary.word_encoder()
         self._end = _as_bytes([end_id])
         self._piece_bytes = capacity * ID_BYTES
 
     def pieces(self, texts: pa.Array) -> list[list[bytes]]:
         chunks = self._vocabulary.chunks(texts)
-        encoded = list(map(self._chunk_ids.__getitem__, chunks.distinct))
-        ids, offsets = joined_bytes(pa.array(encoded, pa.large_binary()).take(chunks.codes))
+        ids, offsets = joined_bytes(self._encode(chunks.distinct).take(chunks.codes))
         bounds = pairwise(offsets[chunks.starts].tolist())
         documents = (ids[start:end] + self._end for start, end in bounds)
         size = self._piece_bytes
         return [[whole[at : at + size] for at in range(0, len(whole), size)] for whole in documents]
 
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids: those of plain words in bulk, and the others' from the library."""
+        if self._words is None:
+            return self._encode_each(chunks)
+        is_word = self._words.accepts(chunks).to_numpy(zero_copy_only=False)
+        words = self._words.encode(chunks.filter(is_word))
+        others = self._encode_each(chunks.filter(~is_word))
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        encoded = map(self._chunk_ids.__getitem__, listed_bytes(chunks))
+        return pa.array(list(encoded), pa.large_binary())
+
     @cached_property
     def _chunk_ids(self) -> ChunkMemo:
         vocabulary = self._vocabulary

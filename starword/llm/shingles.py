@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starword.llm.texts import distinct_parts, joined_bytes
+from starword.llm.texts import distinct_parts, joined_bytes, listed_bytes
 
 # Lowers A-Z and turns ASCII white space into spaces.
 _FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
@@ -125,7 +125,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_start[offsets] = in_word[offsets]
     starts = np.flatnonzero(is_start)
     distinct, codes = distinct_parts(data, np.append(starts, len(data)))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(bytes.rstrip, distinct)), np.uint64)
+    words = map(bytes.rstrip, listed_bytes(distinct))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
     return hashes[codes], np.searchsorted(starts, offsets)
 
 

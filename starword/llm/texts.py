@@ -68,11 +68,21 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
-def distinct_parts(data: bytes, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Cut bytes at the bounds. Returns the distinct parts, and each part's place among them."""
+def cut_bytes(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes from each bound to the next, without a copy. This undoes ``joined_bytes``."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-    return parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy()
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def distinct_parts(data: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut bytes at the bounds. Returns the distinct parts, and each part's place among them."""
+    parts = cut_bytes(data, bounds).dictionary_encode()
+    return parts.dictionary, parts.indices.to_numpy()
+
+
+def listed_bytes(parts: pa.Array) -> list[bytes]:
+    """What ``to_pylist`` gives, several times faster."""
+    return parts.to_numpy(zero_copy_only=False).tolist()
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:

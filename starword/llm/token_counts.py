@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starword.llm.texts import map_texts
+from starword.llm.texts import listed_bytes, map_texts
 from starword.llm.vocabulary import ChunkMemo, Vocabulary
 
 
@@ -47,7 +47,8 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks = self._vocabulary.chunks(texts)
-        counts = np.fromiter(map(self._chunk_counts.__getitem__, chunks.distinct), np.int64)
+        distinct = listed_bytes(chunks.distinct)
+        counts = np.fromiter(map(self._chunk_counts.__getitem__, distinct), np.int64)
         running = np.concatenate([[0], np.cumsum(counts[chunks.codes])])
         return np.diff(running[chunks.starts])
 

@@ -11,9 +11,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starword.llm.texts import distinct_parts, joined_bytes
+from starword.llm.merges import NONE, Merges
+from starword.llm.texts import cut_bytes, distinct_parts, joined_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Each worker remembers the results for this many chunks, of up to this many bytes, in some 60 MB.
@@ -34,6 +36,11 @@ WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 # Letters that are normalized one by one, so that a word of them needs no call to the library.
 PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 PLAIN_WORD = re.compile(f" ?[{PLAIN_LETTERS}]+")
+# Merging in bulk takes the square of a word's bytes, so longer words are left to the library.
+BULK_WORD_BYTES = 32
+# In UTF-8 this byte starts every plain letter beyond ASCII, and else only the signs × and ÷.
+ACCENTED_START = 0xC3
+SIGN_ENDS = (0x97, 0xB7)
 
 # What a byte says about cuts. From VISIBLE on, it does not start white space or an added token.
 UNSURE, BLANK, VISIBLE, ALPHANUMERIC, PUNCTUATION = range(5)
@@ -42,11 +49,35 @@ UNSURE, BLANK, VISIBLE, ALPHANUMERIC, PUNCTUATION = range(5)
 class Chunks(NamedTuple):
     """Texts cut where no token can cross. Text ``i`` is ``codes[starts[i]:starts[i + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     starts: np.ndarray
 
 
+class WordEncoder(NamedTuple):
+    """The merges, and the id that each byte of a plain word starts as, within it and at its end."""
+
+    merges: Merges
+    inner_ids: np.ndarray
+    last_ids: np.ndarray
+
+    @staticmethod
+    def accepts(chunks: pa.Array) -> pa.Array:
+        """Which chunks are plain words that are short enough."""
+        plain = pc.match_substring_regex(chunks.view(pa.large_string()), f"^{PLAIN_WORD.pattern}$")
+        return pc.and_(plain, pc.less_equal(pc.binary_length(chunks), BULK_WORD_BYTES))
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each accepted chunk, as little-endian unsigned 32-bit numbers."""
+        joined, bounds = joined_bytes(words)
+        data = np.frombuffer(joined, np.uint8)
+        symbols = self.inner_ids[data]
+        symbols[bounds[1:] - 1] = self.last_ids[data[bounds[1:] - 1]]
+        dropped_spaces = np.append(0, np.cumsum(symbols[bounds[:-1]] == NONE))
+        ids, bounds = self.merges.apply(symbols[symbols != NONE], bounds - dropped_spaces)
+        return cut_bytes(ids.astype("<u4", copy=False), bounds * ids.itemsize)
+
+
 class Vocabulary:
     """The definition of a ``tokenizers`` tokenizer, which is of fixed size and can be broadcast."""
 
@@ -73,8 +104,9 @@ class Vocabulary:
     def chunks(self, texts: pa.Array) -> Chunks:
         """Cut texts so that the tokens of the chunks, in a row, are the tokens of the text.
 
-        Cuts lie before the blank that precedes a word and before punctuation that follows one. For
-        a tokenizer that is not known to split there too, every text is one chunk.
+        Cuts lie before the blank that precedes a word, also behind it if it is a line break, and
+        before punctuation that follows a word. For a tokenizer that is not known to split there
+        too, every text is one chunk.
         """
         data, offsets = joined_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
@@ -83,7 +115,11 @@ class Vocabulary:
             cuts[:-2] = (kinds[:-1] == BLANK) & (kinds[1:] >= VISIBLE)
             # What follows the last byte of a text belongs to another.
             cuts[offsets - 1] = False
+            values = np.frombuffer(data, np.uint8)
+            cuts[1:] |= cuts[:-1] & (values == ord("\n"))
             cuts[1:-1] |= (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == PUNCTUATION)
+            accented = np.flatnonzero((values[:-2] == ACCENTED_START) & (kinds[2:] == PUNCTUATION))
+            cuts[accented[~np.isin(values[accented + 1], SIGN_ENDS)] + 2] = True
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         return Chunks(*distinct_parts(data, bounds), np.searchsorted(bounds, offsets))
@@ -96,6 +132,24 @@ class Vocabulary:
             return [chunk.translate(self._spellings)]
         return self._split(chunk)
 
+    def word_encoder(self) -> WordEncoder | None:
+        """What encodes plain words in bulk; None unless merges alone decide their ids."""
+        model = json.loads(self._definition)["model"]
+        options = map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        if not self.is_wordwise or model.get("type") != "BPE" or any(options):
+            return None
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        inner_ids, last_ids = np.full((2, 256), NONE, np.uint32)
+        # A copy works out the spellings, so that no loaded tokenizer is broadcast with this one.
+        for letter, spelling in Vocabulary(self._definition)._spellings.items():
+            for byte, symbol in zip(chr(letter).encode(), spelling):
+                if not {symbol, symbol + word_end} <= ids.keys():
+                    return None
+                inner_ids[byte], last_ids[byte] = ids[symbol], ids[symbol + word_end]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        return WordEncoder(merges, inner_ids, last_ids)
+
     def _split(self, text: str) -> list[str]:
         if normalizer := self.tokenizer.normalizer:
             text = normalizer.normalize_str(text)
@@ -153,7 +207,7 @@ def _is_wordwise(settings: dict) -> bool:
         case {
             "pretokenizers": [
                 {"type": "Split", "behavior": "Removed", "invert": True, "pattern": pattern},
-                {"type": "ByteLevel"},
+                {"type": "ByteLevel", "add_prefix_space": False},
             ]
         }:
             return pattern == {"Regex": WORD_END_PATTERN}

@@ -26,7 +26,8 @@ def test_any_texts_are_cut_and_counted_as_the_library_would(name):
         expected = [token_ids(name, text) for text in texts]
         assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
         chunks = vocabulary.chunks(pa.array(texts))
-        by_chunk = [token_ids(name, chunks.distinct[code].decode()) for code in chunks.codes]
+        in_order = chunks.distinct.take(chunks.codes).to_pylist()
+        by_chunk = [token_ids(name, chunk.decode()) for chunk in in_order]
         assert sum(by_chunk, []) == sum(expected, [])
 
     assert vocabulary.is_wordwise
