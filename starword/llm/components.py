@@ -17,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     The size of the graph decides the plan, never the components.
     """
-    edges = spool(edges.toDF("a", "b").where("a <> b").distinct())
+    edges = spool(edges.toDF("a", "b").where("a <> b"))
     if edges.count() > MAX_TASK_EDGES:
         return connected_components(edges)
     make_importable(edges.sparkSession)

@@ -29,7 +29,7 @@ def remaining_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     The rows of a group are known to be joined already.
     """
-    crowds = components(_possible_links(texts, resemblance)).toDF("node", "crowd")
+    crowds = components(_possible_links(texts, resemblance).distinct()).toDF("node", "crowd")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         sets = resemblance.shingle_sets(tile["text"].combine_chunks())

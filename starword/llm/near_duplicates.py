@@ -83,7 +83,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance) -> D
 
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest").alias("rank")
     linked = spool(candidates.join(labels, "node").select("digest", "component", rank))
-    firsts = spool(linked.groupBy("component").agg(F.min("rank").alias("rank")))
+    firsts = linked.groupBy("component").agg(F.min("rank").alias("rank"))
     offers = lookup(linked.drop("rank"), firsts, ["component"]).select("digest", "rank")
     offers = offers.union(texts.where(F.col("copies") > 1).select("digest", rank))
     best = offers.groupBy("digest").agg(F.min("rank").alias("rank"))
@@ -102,7 +102,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """
     halves = texts.select("digest", "doc_id", F.explode("halves").alias("half"))
     holders = [F.count("*").alias("count"), F.bit_xor(F.xxhash64("digest")).alias("name")]
-    repeated = spool(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    repeated = halves.groupBy("half").count().where(F.col("count") > 1)
     likely = spool(likely_in(halves, repeated, "half"))
     shared = spool(likely.groupBy("half").agg(*holders).where(F.col("count") > 1))
     names = F.col("names")
@@ -153,15 +153,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
     dealt = with_hubs.repartition(shuffle_partitions(pairs.sparkSession), "node")
     verdict = are_linked("text", "hub_text").alias("linked")
     verified = spool(dealt.join(texts, "node").select("node", "hub", verdict))
-    links = verified.where("linked").select("node", "hub")
+    labels = components(verified.where("linked").select("node", "hub"))
 
     # Two members of a bucket are both paired with its hub. So a link between them can add something
     # only if the hub has several partners, and is not linked with all of them.
     is_open = (F.count("*") > 1) & ~F.bool_and("linked")
     hubs = verified.groupBy("hub").agg(is_open.alias("is_open"))
-    open_pairs = lookup(verified, spool(hubs.where("is_open")), ["hub"], "left_semi")
+    open_pairs = lookup(verified, hubs.where("is_open"), ["hub"], "left_semi")
     open_nodes = open_pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     group = F.coalesce("component", "node").alias("group")
-    grouped = spool(open_nodes.join(components(links), "node", "left").select("node", group))
+    grouped = spool(open_nodes.join(labels, "node", "left").select("node", group))
+    if grouped.isEmpty():
+        return labels
     open_texts = spool(likely_in(texts, grouped, "node").join(grouped, "node"))
-    return components(links.union(remaining_links(open_texts, resemblance)))
+    return components(labels.union(remaining_links(open_texts, resemblance)))
