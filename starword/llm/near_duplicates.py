@@ -159,7 +159,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
     # only if the hub has several partners, and is not linked with all of them.
     is_open = (F.count("*") > 1) & ~F.bool_and("linked")
     hubs = verified.groupBy("hub").agg(is_open.alias("is_open"))
-    open_pairs = lookup(verified, hubs.where("is_open"), ["hub"], "left_semi")
+    # Written out, or Spark would take them to be as many as the pairs and shuffle these by hub.
+    open_pairs = lookup(verified, spool(hubs.where("is_open")), ["hub"], "left_semi")
     open_nodes = open_pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     group = F.coalesce("component", "node").alias("group")
     grouped = spool(open_nodes.join(labels, "node", "left").select("node", group))
