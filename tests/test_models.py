@@ -288,6 +288,44 @@ def test_a_rare_synonym_of_a_frequent_word_is_found(spark):
     assert nearest["pool"] == "lido" and "lido" not in nearest
 
 
+def plain_related_words(texts: list[tuple[str, str]], k: int, frequent_from: int) -> dict:
+    """The cosine by word, place and related word, from comparing all words of two-word texts."""
+    counts = Counter(texts) + Counter(text[::-1] for text in texts)
+    totals = Counter(word for text in texts for word in text)
+    words = sorted(totals)
+    numbers = {word: number for number, word in enumerate(words)}
+    vectors = np.zeros((len(words), len(words)))
+    for (word, context), count in counts.items():
+        information = math.log(count * totals.total() / totals[word] / totals[context])
+        vectors[numbers[word], numbers[context]] = max(information, 0) if count >= 2 else 0
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(cosines, 0)
+    return {
+        (word, place, words[other]): row[other]
+        for word, row in zip(words, cosines)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:k], 1)
+        if totals[word] >= frequent_from and row[other] > 0
+    }
+
+
+def test_related_words_in_crowded_contexts_equal_brute_force(spark, no_broadcast):
+    # Made-up reviews: some 600 words stand next to each of 12 others, more than fit in one tile.
+    draw, texts = random.Random(1), []
+    for word in range(1200):
+        for context in draw.sample(range(12), 6):
+            texts += [(f"word{word}", f"near{context}")] * draw.randint(2, 4)
+    # Eighty words that all tie, and two that have only each other.
+    texts += [(f"twin{n}", "same") for n in range(80) for _ in range(2 + n // 4)]
+    texts += [("pool", "deep")] * 20 + [("lido", "deep")] * 2
+    rows = [(str(number), " ".join(text), None, None, None) for number, text in enumerate(texts)]
+    found = related_words(frame(spark, rows, "reviews"), frame(spark, [], "stopwords")).collect()
+    expected = plain_related_words(texts, k=5, frequent_from=20)
+    assert sorted((row.word, row.place, row.related_word) for row in found) == sorted(expected)
+    for row in found:
+        assert row.similarity == pytest.approx(expected[row.word, row.place, row.related_word])
+
+
 def test_clusters_tell_apart_any_of_thousands_of_genres(spark):
     # Eight tastes whose genres lie 1,024 apart by name, among 8,192 genres in all.
     rows = []
