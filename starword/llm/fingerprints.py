@@ -5,6 +5,10 @@ After Kornblum, "Identifying almost identical files using context triggered piec
 below one over the block size. Those places depend only on their context, so an edit changes only
 the pieces that it touches. Each piece becomes one symbol of a signature.
 
+A passage that comes many times would end a piece in all of its copies or in none, so that no block
+size would suit the text. Its copies are therefore numbered, and each is cut at places of its own.
+An edit to one copy can then also move the cuts in later copies.
+
 A fingerprint reads ``block size:signature:signature:signature``, each signature for twice the
 block size of the one before. That lets texts be compared whose lengths differ up to fourfold.
 """
@@ -20,7 +24,13 @@ from starword.llm.texts import map_each_text
 from starword.runtime.session import make_importable
 
 CONTEXT_BYTES = 8
+# Ordinary prose seldom repeats a passage of this length.
+PASSAGE_BYTES = 4 * CONTEXT_BYTES
 MAX_PIECES = 64
+# Only a very short text, or one that repeats its contexts, gives fewer pieces than this.
+FEW_PIECES = 16
+# In other texts, a piece seldom holds more than this share of the bytes.
+LONG_PIECE_SHARE = 0.25
 SIGNATURES = 3
 # Unrelated signatures agree in a fifth of their symbols, but hardly ever in this many in a row.
 MIN_COMMON_RUN = 4
@@ -59,15 +69,12 @@ def fingerprint(text: str) -> str:
     hashes = _rolling_hashes(text.encode())
     if not len(hashes):
         return "1" + ":" * SIGNATURES
-    inner, exponent = hashes[:-1], 0
-    if len(inner) >= MAX_PIECES:
-        one_too_many = int(np.partition(inner, MAX_PIECES - 1)[MAX_PIECES - 1])
-        exponent = 65 - one_too_many.bit_length()
+    triggers = _triggers(hashes[:-1])
+    exponent = _block_exponent(triggers)
 
     signatures = []
     for doublings in range(exponent, exponent + SIGNATURES):
-        starts = np.flatnonzero(inner < (1 << 64 >> doublings)) + 1
-        piece_hashes = np.add.reduceat(hashes, np.append(0, starts)) * _MULTIPLIERS[0]
+        piece_hashes = np.add.reduceat(hashes, _starts(triggers, doublings)) * _MULTIPLIERS[0]
         signatures.append(_SYMBOLS[piece_hashes >> 58].tobytes().decode())
     return ":".join([str(1 << exponent), *signatures])
 
@@ -106,12 +113,55 @@ def edit_distance(a: str, b: str) -> int:
 def _rolling_hashes(data: bytes) -> np.ndarray:
     """At each byte, a scrambled register into which the last ``CONTEXT_BYTES`` were shifted."""
     registers = np.ndarray(len(data), "<u8", _LEAD_IN + data, strides=(1,))
-    hashes = ~registers * _MULTIPLIERS[0]
+    return _scrambled(~registers)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash of each number. Zero stays zero."""
+    hashes = values * _MULTIPLIERS[0]
     hashes ^= hashes >> 32
     hashes *= _MULTIPLIERS[1]
     return hashes
 
 
+def _triggers(hashes: np.ndarray) -> np.ndarray:
+    """The hashes, each mixed with how often the passage that ends there came before.
+
+    Few pieces or a long one are a sign that contexts repeat within differing passages. Then the
+    contexts themselves are counted instead.
+    """
+    passages = hashes.copy()
+    for back in range(CONTEXT_BYTES, PASSAGE_BYTES, CONTEXT_BYTES):
+        passages[back:] = passages[back:] * _MULTIPLIERS[0] + hashes[:-back]
+    triggers = _numbered(hashes, passages)
+    lengths = np.diff(_starts(triggers, _block_exponent(triggers)), append=len(hashes) + 1)
+    if len(lengths) < FEW_PIECES or lengths.max() > LONG_PIECE_SHARE * lengths.sum():
+        return _numbered(hashes, hashes)
+    return triggers
+
+
+def _numbered(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Mix into each hash how often its key came before. That of a first occurrence stays."""
+    ordered = np.sort(keys)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return hashes
+    earlier = np.empty_like(hashes)
+    earlier[np.argsort(keys, kind="stable")] = np.arange(len(keys)) - ordered.searchsorted(ordered)
+    return hashes ^ _scrambled(earlier)
+
+
+def _block_exponent(triggers: np.ndarray) -> int:
+    """The fewest doublings of the block size that leave at most ``MAX_PIECES`` pieces."""
+    if len(triggers) < MAX_PIECES:
+        return 0
+    one_too_many = int(np.partition(triggers, MAX_PIECES - 1)[MAX_PIECES - 1])
+    return 65 - one_too_many.bit_length()
+
+
+def _starts(triggers: np.ndarray, doublings: int) -> np.ndarray:
+    return np.append(0, np.flatnonzero(triggers < (1 << 64 >> doublings)) + 1)
+
+
 def _signatures(text: str) -> dict[int, str]:
     block_size, *signatures = text.split(":")
     return {int(block_size) << place: signature for place, signature in enumerate(signatures)}

@@ -2,8 +2,11 @@
 
 import random
 import string
+from collections import Counter
 from statistics import fmean
 
+import pytest
+
 from starword.llm.fingerprints import (
     edit_distance,
     fingerprint,
@@ -17,24 +20,49 @@ from tests.support import assert_same_rows, frame
 WORD = 2**64
 FIRST, SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# Made-up junk, in which a few contexts come hundreds of times.
+REPETITIVE = {
+    "one letter": "x" * 5000,
+    "runs of words": "".join(f"{word} " * 150 for word in prose(1, 8).split()),
+    "one line": f"{prose(2, 12)}\n" * 200,
+    "two words in no order": " ".join(random.Random(3).choices("ab", k=3000)),
+}
+
 
 def plain_fingerprint(text: str) -> str:
+    def scrambled(value: int) -> int:
+        mixed = value * FIRST % WORD
+        return (mixed ^ mixed >> 32) * SECOND % WORD
+
     register, hashes = WORD - 1, []
     for byte in text.encode():
         register = register >> 8 | byte << 56
-        mixed = ~register * FIRST % WORD
-        hashes.append((mixed ^ mixed >> 32) * SECOND % WORD)
+        hashes.append(scrambled(~register))
+
+    def numbered(width: int) -> list[int]:
+        data, seen, triggers = text.encode(), Counter(), []
+        for place, value in enumerate(hashes, 1):
+            passage = data[max(place - width, 0) : place]
+            triggers.append(value ^ scrambled(seen[passage]))
+            seen[passage] += 1
+        return triggers
 
     def signature(block_size: int) -> str:
         symbols, piece = "", 0
-        for place, value in enumerate(hashes, 1):
+        for place, (value, trigger) in enumerate(zip(hashes, triggers), 1):
             piece += value
-            if value < WORD // block_size or place == len(hashes):
+            if trigger < WORD // block_size or place == len(hashes):
                 symbols += (string.ascii_letters + string.digits + "+/")[piece * FIRST % WORD >> 58]
                 piece = 0
         return symbols
 
-    size = next(2**exponent for exponent in range(66) if len(signature(2**exponent)) <= 64)
+    for width in (32, 8):
+        triggers = numbered(width)
+        size = next(2**exponent for exponent in range(66) if len(signature(2**exponent)) <= 64)
+        cuts = [place for place, trigger in enumerate(triggers[:-1], 1) if trigger < WORD // size]
+        lengths = [end - start for start, end in zip([0, *cuts], [*cuts, len(hashes)])]
+        if len(lengths) >= 16 and 4 * max(lengths) <= len(hashes):
+            break
     return f"{size}:{signature(size)}:{signature(2 * size)}:{signature(4 * size)}"
 
 
@@ -57,6 +85,19 @@ def test_likeness_falls_with_the_edits_wherever_they_are():
     assert mean_likeness(lambda text: prose(99, 600)) < 0.01
 
 
+@pytest.mark.parametrize("kind", REPETITIVE)
+def test_a_repetitive_text_stays_alike_under_edits(kind):
+    text = REPETITIVE[kind]
+    own, half = fingerprint(text), len(text) // 2
+    assert own == plain_fingerprint(text)
+    assert 16 <= len(own.split(":")[1]) <= 64
+    assert 0.9 < likeness(own, fingerprint(text + ".")) < 1
+    assert 0.8 < likeness(own, fingerprint("A new first line.\n" + text)) < 1
+    assert 0.3 < likeness(own, fingerprint(text[:half] + prose(99, 1000)[:half])) < 0.7
+    others = [other for other in REPETITIVE.values() if other != text]
+    assert all(likeness(own, fingerprint(other)) == 0 for other in others)
+
+
 def test_only_compatible_block_sizes_are_compared(spark):
     assert likeness("4:x:y:abcdef", "16:abcdXf:y:z") == 1 - 2 / 12
     assert likeness("4:abcd:abcd:abcd", "32:abcd:abcd:abcd") == 0
