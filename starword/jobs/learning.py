@@ -16,7 +16,7 @@ from starword.models.topics import discover_topics
 from starword.plans.rating_steps import pair_ratings, rated_pairs
 from starword.plans.review_labels import NEGATIVE, POSITIVE
 from starword.runtime.filesystem import check_paths, join_path
-from starword.runtime.scratch import materialize
+from starword.runtime.scratch import materialize, spool
 from starword.runtime.session import run_together
 from starword.sources.dataset import Dataset
 from starword.sources.sinks import write_table
@@ -26,7 +26,7 @@ from starword.sources.text_files import read_reviews, read_users
 def train_taste_model(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Learn users' tastes from their ratings, and test the predictions on held-out pairs."""
     data = Dataset(spark, data_dir).checked(["ratings"], output)
-    pairs = materialize(pair_ratings(data.ratings))
+    pairs = spool(pair_ratings(data.ratings))
     training, held_out = evaluation.split(pairs, evaluation.is_held_out_pair())
     model = TasteModel.fit(training).save(join_path(output, "model"))
     return _report_ratings(model.predict(held_out), training, output)

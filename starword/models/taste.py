@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starword.functions.numbers import hash_fraction, onto_rating_scale, overall_mean
 from starword.models.stored import TableModel
 from starword.operators.graphs import iterate
-from starword.operators.joins import alternating_lookups, lookup
-from starword.runtime.scratch import materialize
+from starword.operators.joins import BLOCK, alternating_lookups, lookup
+from starword.runtime.scratch import materialize, spool
 
 # Ridge penalties, in ratings: how much evidence it takes to move a bias or a factor away from 0.
 BIAS_PENALTY = 4.0
@@ -45,13 +45,18 @@ class TasteModel(TableModel):
         with joins as (with_movies, with_users):
 
             def fit_users(movies: DataFrame) -> DataFrame:
-                return with_movies(movies).groupBy("user_id").agg(best_vector)
+                # Spark forgets the layout of rows that went through Python, so they are dealt anew.
+                return with_movies.grouped(movies).agg(best_vector).drop(BLOCK)
 
             def fit_movies(users: DataFrame) -> DataFrame:
-                return with_users(users).groupBy("movie_id").agg(best_vector)
+                return with_users.grouped(users).agg(best_vector)
 
-            users = iterate(fit_users(start), lambda u: fit_users(fit_movies(u)), iterations - 1)
-            return cls(overall, users, materialize(fit_movies(users)))
+            def refit(movies: DataFrame) -> DataFrame:
+                return fit_movies(fit_users(movies))
+
+            movies = iterate(start, refit, iterations - 1, checkpoint_every=1)
+            users = spool(fit_users(movies))
+            return cls(overall, users, spool(fit_movies(users)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``. A user or movie unseen in training contributes nothing."""
