@@ -1,11 +1,12 @@
 """Each item's nearest items by the exact cosine of the scores that people gave them.
 
-The items are dealt into blocks. Every two blocks make a tile, in which one task adds up the dot
-products and overlaps as two small matrices, and then hands on only each item's best few.
+The items are dealt into blocks, and every pair belongs to the block of its less popular item. A
+person sends each of their blocks one row: their scores from its first item on, rarest item first.
+One task multiplies out and adds up the pairs of a block, so no pair travels until it is known to
+have enough people in common. A hit has few items after it, and so does not crowd its block.
 
-Someone with n items adds to n² pairs. The few pairs of ordinary people are summed before they
-travel, so a popular pair costs one row. A busy person instead sends each tile just their scores in
-its two blocks, and the task multiplies them out.
+A few busy people can make a great many pairs eligible. They bring their items' norms along, with
+which the task hands on only the best few of those pairs.
 """
 
 import math
@@ -17,22 +18,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starword.functions.sparse import best_of_each, spans
+from starword.operators.graphs import both_directions
 from starword.operators.joins import lookup
 from starword.operators.ordered import number_rows
 from starword.operators.ranking import top_k_per_group
-from starword.operators.tiles import with_large_group_size
-from starword.runtime.scratch import materialize, spool
+from starword.runtime.scratch import spool
 from starword.runtime.session import make_importable
-from starword.runtime.sizing import shuffle_partitions
+from starword.runtime.sizing import partitions_for
 
-BLOCK_ITEMS = 1024
+PAIRS_PER_BLOCK = 4_000_000
 BUSY_ABOVE = 64
-PEOPLE_PER_PRODUCT = 512
 # Cosines that agree to this many decimals are a tie, whatever order their terms were added in.
 DECIMALS = 9
 
-_TILE = ["block_a", "block_b"]
-_BEST = "number long, other long, common long, similarity double, closeness double"
+_PAIRS = "number long, other long, common long, dot double"
+_NUMBER_BITS = 32
+
+# Pairs of item numbers packed into one key, their dot products, and their numbers of people.
+_Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def nearest_by_cosine(
@@ -45,129 +49,103 @@ def nearest_by_cosine(
     """
     spark = scores.sparkSession
     make_importable(spark)
-    scores = materialize(scores)
+    scores = spool(scores)
     items = _numbered_items(scores, min_common)
-    count, partitions = items.count(), shuffle_partitions(spark)
-    # Small blocks where there are few items, so that every partition gets several tiles.
-    blocks = max(math.ceil(count / BLOCK_ITEMS), math.isqrt(8 * partitions))
-    placed = lookup(scores, items, ["item"]).select(
-        "person",
-        (F.col("number") % blocks).cast("int").alias("block"),
-        (F.col("number") / blocks).cast("int").alias("slot"),
-        (F.col("score") / F.col("norm")).alias("score"),
-    )
-    placed = materialize(with_large_group_size(materialize(placed), ["person"], busy_above))
-    is_busy = F.col("group_size").isNotNull()
-    terms = _summed_pairs(placed.where(~is_busy)).unionByName(_block_pairs(placed.where(is_busy)))
+    partitions = partitions_for(spark, scores.count())
+    lists = _lists(scores, items, busy_above, partitions)
+    pairs = lists.agg(F.sum(F.size("numbers") ** 2 / 2)).first()[0] or 0
+    blocks = max(math.ceil(pairs / PAIRS_PER_BLOCK), partitions)
 
-    def best_of_tile(
-        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    def eligible_pairs(
+        block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        dots, overlaps = _add_up(batches, count // blocks + 1)
-        a, b = (block.as_py() + blocks * np.arange(len(dots)) for block in tile)
-        if a[0] == b[0]:
-            dots, overlaps = (np.triu(half, 1) + np.triu(half, 1).T for half in (dots, overlaps))
-        else:
-            yield _best(dots.T, overlaps.T, b, a, k, min_common)
-        yield _best(dots, overlaps, a, b, k, min_common)
-
-    found = terms.repartition(partitions, *_TILE).groupBy(*_TILE).applyInArrow(best_of_tile, _BEST)
-    return (
-        top_k_per_group(found, ["number"], "closeness", k, "other")
-        .join(items.select("number", "item"), "number")
-        .join(items.select("number", "item").toDF("other", "other_item"), "other")
-        .select("item", "other_item", "common", "similarity", "place")
+        sums, norms = _add_up(batches, block[0].as_py(), blocks)
+        yield _contenders(sums, norms, k, min_common)
+
+    sent = _to_blocks(lists, blocks).repartitionById(blocks, "block")
+    found = spool(sent.groupBy("block").applyInArrow(eligible_pairs, _PAIRS))
+    own = items.select("number", "item", "norm")
+    theirs = own.toDF("other", "other_item", "other_norm")
+    named = lookup(lookup(found, own, ["number"]), theirs, ["other"], hot_keys_from=found)
+    similarity = (F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("similarity")
+    cosines = named.select("item", "other_item", "common", similarity)
+    closeness = F.rint(F.col("similarity") * 10**DECIMALS)
+    return top_k_per_group(
+        both_directions(cosines, "item", "other_item"), ["item"], closeness, k, "other_item"
     )
 
 
 def _numbered_items(scores: DataFrame, min_common: int) -> DataFrame:
-    """The items that can have a neighbour at all, with their ``norm`` and ``number`` in order."""
+    """The items that can have a neighbour, with ``norm``, ``people`` and ``number`` in order."""
     items = scores.groupBy("item").agg(
         F.sqrt(F.sum(F.col("score") ** 2)).alias("norm"), F.count("*").alias("people")
     )
-    eligible = items.where((F.col("people") >= min_common) & (F.col("norm") > 0)).drop("people")
+    eligible = items.where((F.col("people") >= min_common) & (F.col("norm") > 0))
     return spool(number_rows(eligible, [], ["item"], "number"))
 
 
-def _summed_pairs(placed: DataFrame) -> DataFrame:
-    """Each pair's sum over these people, in the form that ``_block_pairs`` has."""
-    entries = F.sort_array(F.collect_list(F.struct("block", "slot", "score"))).alias("entries")
-    later = F.slice("entries", F.col("place") + 2, F.size("entries"))
-    return (
-        placed.groupBy("person")
-        .agg(entries)
-        .select("entries", F.posexplode("entries").alias("place", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .groupBy("a.block", "b.block", "a.slot", "b.slot")
-        .agg(F.sum(F.col("a.score") * F.col("b.score")), F.count("*"))
-        .toDF(*_TILE, "slot_a", "slot_b", "score_a", "people")
-        .withColumns({name: F.array(name) for name in ("slot_a", "slot_b", "score_a")})
-        .withColumn("score_b", F.lit([1.0]))
+def _lists(scores: DataFrame, items: DataFrame, busy_above: int, partitions: int) -> DataFrame:
+    """Each person's item ``numbers`` and ``scores``, rarest first; if busy, also the ``norms``."""
+    entry = F.struct("people", F.col("number").cast("int").alias("number"), "score", "norm")
+    norms = F.when(F.size("entries") > busy_above, F.col("entries.norm")).otherwise(F.array())
+    return spool(
+        lookup(scores, items, ["item"], partitions=partitions)
+        .repartition(partitions, "person")
+        .groupBy("person")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where(F.size("entries") > 1)
+        .select("entries.number", "entries.score", norms)
+        .toDF("numbers", "scores", "norms")
     )
 
 
-def _block_pairs(placed: DataFrame) -> DataFrame:
-    """For each person and tile, the arrays of their slots and scores in its two blocks."""
-    entries = F.collect_list(F.struct("slot", "score"))
-    parts = placed.groupBy("person", "block").agg(entries["slot"], entries["score"])
-    used = placed.groupBy("person").agg(F.collect_set("block").alias("used"))
-
-    def side(own: str, other: str) -> DataFrame:
-        named = parts.toDF("person", f"block_{own}", f"slot_{own}", f"score_{own}")
-        copies = named.join(used, "person").withColumn(f"block_{other}", F.explode("used"))
-        return copies.where(F.col("block_a") <= F.col("block_b")).drop("used")
+def _to_blocks(lists: DataFrame, blocks: int) -> DataFrame:
+    """Each list once for every ``block`` that has a pair in it, from that block's first item on."""
+    all_but_last = F.slice("numbers", 1, F.size("numbers") - 1)
+    homes = lists.withColumn("homes", F.transform(all_but_last, lambda number: number % blocks))
+    copies = homes.withColumn("block", F.explode_outer(F.array_distinct("homes")))
+    placed = copies.withColumn("first", F.array_position("homes", F.col("block")).cast("int"))
+    rests = [F.slice(name, F.col("first"), F.size(name)).alias(name) for name in lists.columns]
+    return placed.select("block", *rests)
 
-    both = side("a", "b").join(side("b", "a"), ["person", *_TILE])
-    return both.drop("person").withColumn("people", F.lit(1))
 
-
-def _add_up(batches: Iterator[pa.RecordBatch], slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The dot products and the numbers of common people, for every two slots of a tile."""
-    dots, overlaps = np.zeros((2, slots, slots))
+def _add_up(batches: Iterator[pa.RecordBatch], block: int, blocks: int) -> tuple[_Sums, pa.Table]:
+    """The sums of all pairs of a block, and each ``number`` whose ``norm`` came with the lists."""
+    parts, waiting, norms = [], 0, []
     for batch in batches:
-        lengths = [pc.list_value_length(batch[f"slot_{side}"]).to_numpy() for side in "ab"]
-        is_single = lengths[0] * lengths[1] == 1
-        singles, others = batch.filter(is_single), batch.filter(~is_single)
-        a, b = (singles[f"slot_{side}"].flatten().to_numpy() for side in "ab")
-        score_a, score_b = (singles[f"score_{side}"].flatten().to_numpy() for side in "ab")
-        np.add.at(dots, (a, b), score_a * score_b)
-        np.add.at(overlaps, (a, b), singles["people"].to_numpy())
-        for first in range(0, len(others), PEOPLE_PER_PRODUCT):
-            people = others.slice(first, PEOPLE_PER_PRODUCT)
-            (scores_a, has_a), (scores_b, has_b) = (_dense(people, side, slots) for side in "ab")
-            dots += scores_a.T @ scores_b
-            overlaps += has_a.T @ has_b
-    return dots, overlaps
-
-
-def _dense(people: pa.RecordBatch, side: str, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """People by slots: their scores, and a 1 wherever they gave one."""
-    lists = people[f"slot_{side}"]
-    places = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    scores, given = np.zeros((2, len(people), slots))
-    scores[places], given[places] = people[f"score_{side}"].flatten().to_numpy(), 1
-    return scores, given
-
-
-def _best(
-    dots: np.ndarray, overlaps: np.ndarray, own: np.ndarray, others: np.ndarray, k: int, least: int
-) -> pa.RecordBatch:
-    """The ``k`` best columns of each row, among those with at least ``least`` common people."""
-    eligible = overlaps >= max(least, 1)
-    if len(crowded := np.flatnonzero(eligible.sum(axis=1) > k)):
-        rounded = np.where(eligible[crowded], dots[crowded].round(DECIMALS), -np.inf)
-        eligible[crowded] = rounded >= np.partition(rounded, -k)[:, [-k]]
-    rows, columns = np.nonzero(eligible)
-    closeness = dots[rows, columns].round(DECIMALS)
-    order = np.lexsort((-closeness, rows))
-    best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-    rows, columns = rows[best], columns[best]
-    return pa.record_batch(
-        {
-            "number": own[rows],
-            "other": others[columns],
-            "common": overlaps[rows, columns].astype(np.int64),
-            "similarity": dots[rows, columns],
-            "closeness": closeness[best],
-        }
-    )
+        numbers = batch["numbers"].flatten().to_numpy().astype(np.int64)
+        scores = batch["scores"].flatten().to_numpy()
+        people = pc.list_parent_indices(batch["numbers"]).to_numpy()
+        own = np.flatnonzero(numbers % blocks == block)
+        for span, later in spans(own + 1, people.searchsorted(people[own], "right") - own - 1):
+            keys = numbers[own[span]] << _NUMBER_BITS | numbers[later]
+            parts.append((keys, scores[own[span]] * scores[later], np.ones(len(keys), np.int64)))
+            if (waiting := waiting + len(keys)) > PAIRS_PER_BLOCK:
+                parts, waiting = [_merged(parts)], 0
+        busy = batch.filter(pc.greater(pc.list_value_length(batch["norms"]), 0))
+        told = pa.table({"number": busy["numbers"].flatten(), "norm": busy["norms"].flatten()})
+        known = pa.concat_tables([*norms, told])
+        norms = [known.take(np.unique(known["number"].to_numpy(), return_index=True)[1])]
+    return _merged(parts), norms[0]
+
+
+def _merged(parts: list[_Sums]) -> _Sums:
+    keys, dots, common = map(np.concatenate, zip(*parts))
+    order = keys.argsort()
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[firsts]], *(np.add.reduceat(terms[order], firsts) for terms in (dots, common))
+
+
+def _contenders(sums: _Sums, norms: pa.Table, k: int, min_common: int) -> pa.RecordBatch:
+    """The pairs with enough people, less those known to be among neither item's ``k`` best."""
+    keys, dots, common = (column[sums[2] >= min_common] for column in sums)
+    a, b = np.divmod(keys, 1 << _NUMBER_BITS)
+    numbers, norm = (norms[name].to_numpy() for name in ("number", "norm"))
+    kept = ~(np.isin(a, numbers) & np.isin(b, numbers))
+    judged = np.flatnonzero(~kept)
+    ends = a[judged], b[judged]
+    norm_a, norm_b = (norm[numbers.searchsorted(end)] for end in ends)
+    closeness = np.rint(dots[judged] / (norm_a * norm_b) * 10**DECIMALS)
+    for own, other in (ends, ends[::-1]):
+        kept[judged[best_of_each(own, other, closeness, k)]] = True
+    return pa.record_batch({"number": a, "other": b, "common": common, "dot": dots}).filter(kept)

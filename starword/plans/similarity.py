@@ -24,7 +24,7 @@ def similar_movies(
 ) -> DataFrame:
     """Each movie's ``k`` nearest by the exact cosine of their ratings, given enough common users.
 
-    All users count. Those with more than ``busy_above`` movies are added up as matrix products.
+    All users count. The pairs of those with more than ``busy_above`` movies are ranked early.
     """
     scores = pair_ratings(ratings).toDF("person", "item", "score")
     nearest = nearest_by_cosine(scores, k, min_common, busy_above)
