@@ -1,32 +1,15 @@
 """Word meanings from context: words are alike if the same other words stand near them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starword.functions.text import normal_tokens
 from starword.operators.graphs import both_directions
 from starword.operators.joins import lookup
-from starword.operators.ranking import top_k_per_group
-from starword.operators.tiles import TILE_SIDE
+from starword.operators.ordered import number_rows
+from starword.operators.sparse_search import highest_products
 from starword.plans.review_words import distinct_texts, word_sequences
 from starword.runtime.scratch import spool
-from starword.runtime.sizing import shuffle_partitions
-
-# These four affect the speed, never the result.
-# For a first guess, a word is filed under this many of its most telling contexts.
-CONTEXTS_PER_WORD = 30
-# Under each of them it meets this many words, those for which the context is most telling.
-WORDS_PER_CONTEXT = 50
-# For each place in the result, this many of the words that it met are compared with it in full.
-FINALISTS_PER_PLACE = 6
-# The share of a word's floor that the contexts left out of the join may hold; at most 1. A lower
-# share joins more rows, and leaves fewer pairs to be compared in full.
-UNJOINED_SHARE = 0.5
-
-_PAIR = ["word", "related_word"]
-_TILE = ["context", "word_block", "related_word_block"]
-# More than rounding can move a cosine, so that words which tie for the last place are kept.
-_SLACK = 1e-8
 
 
 def word_vectors(texts: DataFrame, window: int = 2, min_count: int = 2) -> DataFrame:
@@ -38,8 +21,13 @@ def word_vectors(texts: DataFrame, window: int = 2, min_count: int = 2) -> DataF
     """
     following = F.explode(F.slice("words", F.col("position") + 2, window)).alias("context")
     placed = texts.select("words", F.posexplode("words").alias("position", "word"))
-    nearby = both_directions(placed.select("word", following), "word", "context")
-    counts = spool(nearby.groupBy("word", "context").count())
+    # Two words are counted once, in sort order, and mirrored afterwards.
+    in_order = F.least("word", "context"), F.greatest("word", "context")
+    nearby = placed.select("word", following).select(*in_order).toDF("word", "context")
+    halves = spool(nearby.groupBy("word", "context").count())
+    is_repeat = F.col("word") == F.col("context")
+    repeats = halves.where(is_repeat).withColumn("count", 2 * F.col("count"))
+    counts = both_directions(halves.where(~is_repeat), "word", "context").unionByName(repeats)
 
     all_counts = counts.agg(F.sum("count")).scalar()
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
@@ -65,91 +53,30 @@ def related_words(
     """For each word that occurs ``frequent_from`` times, exactly the ``k`` nearest of all words.
 
     ``similarity`` is the cosine of the two whole vectors, and ties go to the lower word. Words
-    without a context in common are not related. A quick guess gives each word a floor, which its
-    ``k``-th cosine is known to reach; then every word that could reach it is compared in full.
+    without a context in common are not related. Every two words are compared in full.
     """
     texts = spool(word_sequences(distinct_texts(reviews), stopwords, normal_tokens).select("words"))
     occurrences = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     frequent = spool(occurrences.where(F.col("count") >= frequent_from).select("word"))
     vectors = word_vectors(texts)
 
-    guessed = _nearest(vectors, _finalists(vectors, frequent, k * FINALISTS_PER_PLACE), k)
-    last = frequent.join(guessed.where(F.col("place") == k), "word", "left")
-    floor = F.coalesce("similarity", F.lit(0.0)) - _SLACK
-    floors = spool(last.select("word", floor.alias("floor")))
-    return _nearest(vectors, _contenders(vectors, floors), k)
-
-
-def _nearest(vectors: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Of the given pairs, each word's ``k`` with the highest cosine."""
-    theirs = _as_related(vectors)
-    products = lookup(vectors, pairs, ["word"]).join(theirs, ["related_word", "context"])
-    cosine = F.round(F.sum(F.col("value") * F.col("other")), 9).alias("similarity")
-    cosines = products.groupBy(*_PAIR).agg(cosine)
-    return top_k_per_group(cosines, ["word"], "similarity", k, "related_word")
-
-
-def _finalists(vectors: DataFrame, frequent: DataFrame, count: int) -> DataFrame:
-    """For each frequent word, the words that agree with it most in their telling contexts."""
-    filed = spool(top_k_per_group(vectors, ["word"], "strength", CONTEXTS_PER_WORD, "context"))
-    listed = top_k_per_group(filed, ["context"], "strength", WORDS_PER_CONTEXT, "word")
-    asking = filed.join(frequent, "word", "left_semi")
-    met = lookup(asking, spool(_as_related(listed)), ["context"], hot_keys_from=filed)
-    agreement = F.round(F.sum(F.col("value") * F.col("other")), 9).alias("agreement")
-    pairs = met.where(F.col("word") != F.col("related_word")).groupBy(*_PAIR).agg(agreement)
-    best = top_k_per_group(pairs, ["word"], "agreement", count, "related_word")
-    return spool(best.select(*_PAIR))
-
-
-def _contenders(vectors: DataFrame, floors: DataFrame) -> DataFrame:
-    """All pairs whose cosine can reach the word's ``floor``.
-
-    From any context on, two words gain at most the product of their remaining norms (Anastasiu and
-    Karypis, "L2AP", ICDE 2014). That product only falls, so the common contexts, which come last
-    and would make the most pairs, are not joined but counted at the most that they can add.
-    """
-    entries = _with_remaining_norms(vectors)
-    unjoined = F.greatest(F.col("floor") * UNJOINED_SHARE, F.lit(0.0))
-    asking = lookup(entries, floors, ["word"]).where(F.col("onward") >= unjoined)
-    theirs = entries.withColumnsRenamed(
-        {"word": "related_word", "value": "other", "onward": "other_onward", "after": "other_after"}
-    )
-    met = (
-        _in_tiles(asking, "word", "related_word")
-        .join(_in_tiles(theirs, "related_word", "word").hint("merge"), _TILE)
-        .where(F.col("onward") * F.col("other_onward") >= unjoined)
-        .where(F.col("word") != F.col("related_word"))
+    vocabulary = vectors.select(F.explode(F.array("word", "context")).alias("word")).distinct()
+    numbers = spool(number_rows(vocabulary, [], ["word"], "number"))
+    nearest = spool(highest_products(_packed(vectors, numbers, frequent), k))
+    named = lookup(nearest, numbers.toDF("related_word", "other"), ["other"])
+    return named.join(numbers, "number").select("word", "related_word", "similarity", "place")
+
+
+def _packed(vectors: DataFrame, numbers: DataFrame, frequent: DataFrame) -> DataFrame:
+    """One row for each word's vector, with numbers for words. The frequent words ask."""
+    contexts = numbers.select("word", F.col("number").cast("int")).toDF("context", "dimension")
+    entries = F.collect_list(F.struct("dimension", "value")).alias("entries")
+    return spool(
+        lookup(vectors, contexts, ["context"])
+        .groupBy("word")
+        .agg(entries)
+        .join(numbers, "word")
+        .join(frequent.withColumn("asks", F.lit(True)), "word", "left")
+        .select("number", F.col("asks").isNotNull(), "entries.dimension", "entries.value")
+        .toDF("number", "asks", "dimensions", "values")
     )
-    remainder = F.min(F.least(F.col("after") * F.col("other_after"), unjoined))
-    margin = F.sum(F.col("value") * F.col("other")) + remainder - F.min("floor")
-    pairs = met.groupBy(*_PAIR).agg(margin.alias("margin"))
-    return spool(pairs.where(F.col("margin") >= 0).select(*_PAIR))
-
-
-def _with_remaining_norms(vectors: DataFrame) -> DataFrame:
-    """Add the norm of a word's vector from each context ``onward`` and ``after`` it, rarest first.
-
-    ``blocks`` is the number of blocks that the words of the context are dealt into.
-    """
-    sizes = spool(vectors.groupBy("context").agg(F.count("*").alias("size")))
-    backwards = Window.partitionBy("word").orderBy(F.desc("size"), "context")
-
-    def norm(last: int) -> Column:
-        rows = backwards.rowsBetween(Window.unboundedPreceding, last)
-        return F.sqrt(F.coalesce(F.sum(F.col("value") ** 2).over(rows), F.lit(0.0)))
-
-    added = {"onward": norm(0), "after": norm(-1), "blocks": F.ceil(F.col("size") / TILE_SIDE)}
-    return spool(lookup(vectors, sizes, ["context"]).withColumns(added).drop("size", "strength"))
-
-
-def _in_tiles(entries: DataFrame, own: str, other: str) -> DataFrame:
-    """One side of a join in which every two blocks of a context meet in a tile of their own."""
-    tiled = entries.withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col("blocks")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiled = tiled.withColumn(f"{other}_block", every_block).drop("blocks")
-    # The join yields far more than it reads, so its tasks must not be merged by input size.
-    return tiled.repartition(shuffle_partitions(entries.sparkSession), *_TILE)
-
-
-def _as_related(vectors: DataFrame) -> DataFrame:
-    return vectors.select("word", "context", "value").toDF("related_word", "context", "other")
