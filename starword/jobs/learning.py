@@ -44,7 +44,7 @@ def train_newcomer_model(spark: SparkSession, data_dir: str, output: str) -> Dat
 def train_recommender(spark: SparkSession, data_dir: str, output: str, *, k: int = 10) -> DataFrame:
     """Recommend unrated movies to every active user, and count the hits among held-out pairs."""
     data = Dataset(spark, data_dir).checked(["ratings"], output)
-    pairs = materialize(rated_pairs(data.ratings))
+    pairs = spool(rated_pairs(data.ratings))
     training, held_out = evaluation.split(pairs, evaluation.is_held_out_pair())
 
     def learned() -> DataFrame:

@@ -49,7 +49,7 @@ class AudienceRecommender(TableModel):
         with joins as (with_movies, with_users):
             for _ in range(iterations):
                 memberships = _softmax(_log_likelihoods(with_movies, raters, names), names)
-                raters = materialize(with_users(memberships).groupBy("movie_id").agg(*smoothed))
+                raters = materialize(with_users.grouped(memberships).agg(*smoothed))
             likeliest = (F.array_position(F.array(*names), F.greatest(*names)) - 1).cast("int")
             members = spool(
                 _log_likelihoods(with_movies, raters, names).select(
@@ -79,16 +79,19 @@ def _log_likelihoods(with_movies: JoinWithFacts, raters: DataFrame, names: list[
     """For each user and audience, the log chance that the audience would pick their movies."""
     totals = raters.agg(*[F.sum(name).alias(name) for name in names]).first()
     log_shares = [F.log(F.col(name) / totals[name]).alias(name) for name in names]
-    users = with_movies(raters.select("movie_id", *log_shares)).groupBy("user_id")
+    users = with_movies.grouped(raters.select("movie_id", *log_shares))
     return users.agg(F.count("*").alias("num_movies"), *[F.sum(name).alias(name) for name in names])
 
 
 def _softmax(users: DataFrame, names: list[str]) -> DataFrame:
-    odds = users.withColumn("best", F.greatest(*names)).select(
-        "user_id", *[F.exp(F.col(name) - F.col("best")).alias(name) for name in names]
-    )
-    return odds.withColumn("total", sum(map(F.col, names))).select(
-        "user_id", *[(F.col(name) / F.col("total")).alias(name) for name in names]
+    odds = {name: F.exp(F.col(name) - F.col("best")) for name in names}
+    shares = {name: F.col(name) / F.col("total") for name in names}
+    return (
+        users.withColumn("best", F.greatest(*names))
+        .withColumns(odds)
+        .withColumn("total", sum(map(F.col, names)))
+        .withColumns(shares)
+        .drop("num_movies", "best", "total")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starword.operators.joins import lookup
 from starword.operators.ranking import top_k_per_group
-from starword.runtime.scratch import materialize
+from starword.runtime.scratch import materialize, spool
 from starword.runtime.sizing import fits_broadcast
 
 PAGE_SIZE = 1024
@@ -26,13 +26,18 @@ def first_unseen(
 
     ``people`` gives each person one group, ``ranking`` numbers each group's items from 1 as
     ``rank``, and ``seen`` pairs people with items. The result has the person, the columns of the
-    ranking and ``place``. The first two inputs are read twice, so materialize them.
+    ranking and ``place``. The inputs are read more than once, so materialize them.
 
     People are never paired with a whole ranking. Someone who has seen n items finds what they need
     among the first n + k ranks, so the work is linear in the input. Those ranks are searched in
     pages, which keeps the arrays small even for someone who has seen everything.
+    Ranks that nobody can reach, and the sightings of their items, are left out of all joins.
     """
-    seen_by_group = lookup(seen.select(person, item), people.select(person, group), [person])
+    most_seen = seen.groupBy(person).count().agg(F.max("count")).first()[0] or 0
+    ranking = spool(ranking.where(F.col("rank") <= most_seen + k))
+    reachable = spool(ranking.select(item).distinct())
+    sightings = spool(lookup(seen.select(person, item), reachable, [item], "left_semi"))
+    seen_by_group = lookup(sightings, people.select(person, group), [person])
     seen_ranks = lookup(seen_by_group, ranking.select(group, item, "rank"), [group, item])
     page_of_rank = F.floor((F.col("rank") - 1) / page_size).alias("page")
     taken = materialize(
