@@ -7,12 +7,12 @@ Both are tables with a column for each topic, which expectation-maximisation fit
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starword.functions.numbers import hash_fraction
 from starword.functions.text import normal_tokens
-from starword.operators.joins import JoinWithFacts, alternating_lookups
+from starword.operators.joins import BLOCK, JoinWithFacts, alternating_lookups
 from starword.operators.ranking import top_k_per_group
 from starword.plans.review_words import distinct_texts, remove_stopwords
 from starword.runtime.scratch import materialize, spool
@@ -56,11 +56,10 @@ def discover_topics(
     counts = spool(remove_stopwords(words.dropna(), stopwords).groupBy("text", "word").agg(damped))
 
     with alternating_lookups(counts, "word", "text", topics) as (with_words, with_texts):
-        mixes = _starting_mixes(counts, with_words, with_texts, names, seed)
-        usage = materialize(_weighted(with_texts(mixes), "word", names, mean=False))
+        mixes = _starting_mixes(with_words, with_texts, names, seed)
+        usage = materialize(_weighted(with_texts.grouped(mixes), names, mean=False))
         for _ in range(iterations):
-            rows = with_words(_probabilities(usage, names)).join(mixes, "text")
-            usage, mixes = _reassigned(rows, names)
+            usage, mixes = _reassigned(with_words, with_texts, usage, mixes, names)
 
     weights = texts.join(mixes, "text").select("id", _per_topic(names, "weight"))
     by_review = weights.groupBy("id", "topic").agg(F.avg("weight").alias("weight"))
@@ -68,11 +67,7 @@ def discover_topics(
 
 
 def _starting_mixes(
-    counts: DataFrame,
-    with_words: JoinWithFacts,
-    with_texts: JoinWithFacts,
-    names: list[str],
-    seed: int,
+    with_words: JoinWithFacts, with_texts: JoinWithFacts, names: list[str], seed: int
 ) -> DataFrame:
     """Mixes in which texts with related words are alike.
 
@@ -81,11 +76,11 @@ def _starting_mixes(
     these are then stretched to equal size.
     """
     draws = [hash_fraction(F.struct("word", F.lit(name)), seed).alias(name) for name in names]
-    places = _weighted(counts.select("*", *draws), "text", names)
+    places = _weighted(with_words.facts.select("*", *draws).groupBy(*with_words.opposite), names)
     for _ in range(WALK_STEPS):
-        of_words = materialize(_weighted(with_texts(places), "word", names))
-        places = _weighted(with_words(of_words), "text", names)
-    places = materialize(places)
+        of_words = materialize(_weighted(with_texts.grouped(places), names))
+        places = _weighted(with_words.grouped(of_words), names)
+    places = materialize(places.drop(BLOCK))
 
     covariances = [F.array(*[F.covar_pop(a, b) for b in names]) for a in names]
     moments = places.agg(F.array(*map(F.avg, names)), F.array(*covariances)).first()
@@ -106,13 +101,32 @@ def _probabilities(usage: DataFrame, names: list[str]) -> DataFrame:
     return usage.select("word", *shares)
 
 
-def _reassigned(rows: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Share each occurrence among the topics; add up by word, and average by text."""
-    odds = {name: (F.col(name) + FREE_WEIGHT) ** SHARPNESS * F.col(f"in_{name}") for name in names}
+def _reassigned(
+    with_words: JoinWithFacts,
+    with_texts: JoinWithFacts,
+    usage: DataFrame,
+    mixes: DataFrame,
+    names: list[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Share each occurrence among the topics; add up by word, and average by text.
+
+    The words' and the texts' numbers both come to the occurrences, which stay where they are.
+    """
+    sharp = mixes.withColumns({name: (F.col(name) + FREE_WEIGHT) ** SHARPNESS for name in names})
+    rows = with_words.attach(with_texts.in_blocks(sharp), _probabilities(usage, names))
+    odds = {name: F.col(name) * F.col(f"in_{name}") for name in names}
     shared = _as_shares(rows.withColumns(odds), names)
-    totals = [F.sum(F.col("count") * F.col(name)).alias(name) for name in names]
-    sums = materialize(shared.groupingSets([["word"], ["text"]], "word", "text").agg(*totals))
-    return sums.drop("text").dropna(subset="word"), _as_shares(sums.drop("word").dropna(), names)
+    sides = shared.withColumn("is_word", F.explode(F.lit([True, False])))
+    is_word = F.col("is_word")
+    keys = {"word": F.when(is_word, F.col("word")), "text": F.when(~is_word, F.col("text"))}
+    sums = materialize(_weighted(sides.withColumns(keys).groupBy(BLOCK, *keys), names, mean=False))
+
+    totals = [F.sum(name).alias(name) for name in names]
+    by_word, by_text = (sums.select(key, *names).dropna(subset=key) for key in keys)
+    if BLOCK not in with_words.opposite:
+        # Some text is so long that it lies in several blocks.
+        by_text = by_text.groupBy("text").agg(*totals)
+    return materialize(by_word.groupBy("word").agg(*totals)), _as_shares(by_text, names)
 
 
 def _themes(usage: DataFrame, names: list[str], top_words: int) -> DataFrame:
@@ -132,11 +146,11 @@ def _themes(usage: DataFrame, names: list[str], top_words: int) -> DataFrame:
     )
 
 
-def _weighted(rows: DataFrame, key: str, names: list[str], mean: bool = True) -> DataFrame:
+def _weighted(groups: GroupedData, names: list[str], mean: bool = True) -> DataFrame:
     """The mean or the sum of each topic's column over the occurrences of a key."""
     divisor = F.sum("count") if mean else 1
     totals = [(F.sum(F.col("count") * F.col(name)) / divisor).alias(name) for name in names]
-    return rows.groupBy(key).agg(*totals)
+    return groups.agg(*totals)
 
 
 def _as_shares(rows: DataFrame, names: list[str]) -> DataFrame:
