@@ -33,8 +33,8 @@ def debiased_movie_scores(
     with joins as (with_movies, with_users):
 
         def refit(movie_biases: DataFrame) -> DataFrame:
-            user_biases = with_movies(movie_biases).groupBy("user_id").agg(bias)
-            return with_users(user_biases).groupBy("movie_id").agg(bias)
+            user_biases = with_movies.grouped(movie_biases).agg(bias)
+            return with_users.grouped(user_biases).agg(bias)
 
         first_fit = pairs.groupBy("movie_id").agg(fitted_bias(F.lit(0.0)))
         biases = iterate(first_fit, refit, iterations - 1, checkpoint_every=3)
