@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starword.functions.movies import release_decade
 from starword.operators.aggregates import mean_and_count, pooled_totals
-from starword.operators.joins import lookup
 from starword.operators.ranking import top_k_per_group
+from starword.operators.regrouping import lookup_by_owner
 from starword.operators.rows import explode_with_total
 from starword.plans.rating_steps import (
     SEGMENT_FALLBACKS,
@@ -18,6 +18,7 @@ from starword.plans.rating_steps import (
     user_segments,
 )
 from starword.runtime.scratch import materialize, spool
+from starword.runtime.sizing import partitions_for
 
 
 def segment_totals(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -127,9 +128,12 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     movie_means = movie_totals(ratings).select("movie_id", F.col("avg_rating").alias("movie_avg"))
     movie_facts = spool(movie_means.join(genre_lists(movies), "movie_id", "left"))
-    pairs = mean_and_count(attributed_ratings(ratings), ["user_id", "movie_id"])
+    partitions = partitions_for(ratings.sparkSession, ratings.count())
+    counted = attributed_ratings(ratings)
+    pair = ["user_id", "movie_id"]
+    pairs = mean_and_count(counted.repartition(partitions, *pair), pair)
     per_genre = (
-        lookup(pairs, movie_facts, ["movie_id"], hot_keys_from=ratings)
+        lookup_by_owner(pairs, movie_facts, "movie_id", "user_id", partitions, counted)
         .select("*", explode_with_total(F.col("genres")).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(
