@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starword.operators.joins import JoinWithFacts, alternating_lookups, lookup
-from starword.plans.rating_steps import genre_lists, rated_pairs
+from starword.operators.joins import BLOCK, JoinWithFacts, alternating_lookups
+from starword.operators.regrouping import lookup_by_owner
+from starword.plans.rating_steps import attributed_ratings, genre_lists, rated_pairs
 from starword.runtime.scratch import materialize
+from starword.runtime.sizing import partitions_for
 
 # The starting centres are the best of so many clusterings of so many profiles.
 SEED_PROFILES = 1000
@@ -24,7 +26,11 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int = 5) -
 
     Only distinct rated movies with a genre count, and a user needs ``min_movies`` of them.
     """
-    rated = lookup(rated_pairs(ratings), genre_lists(movies, distinct=True), ["movie_id"])
+    partitions = partitions_for(ratings.sparkSession, ratings.count())
+    counted = attributed_ratings(ratings)
+    pairs = rated_pairs(counted.repartition(partitions, "user_id", "movie_id"))
+    genres = genre_lists(movies, distinct=True)
+    rated = lookup_by_owner(pairs, genres, "movie_id", "user_id", partitions, counted)
     votes = rated.select("user_id", F.posexplode("genres").alias("entry", "genre"))
     per_genre = votes.groupBy("user_id", "genre").agg(
         F.count("*").alias("votes"), F.count_if(F.col("entry") == 0).alias("first_entries")
@@ -85,7 +91,7 @@ def _regrouped(
         (F.sum(F.col("share") * (F.col("cluster_id") == cluster).cast("int")) / sizes[cluster])
         for cluster in names
     ]
-    centres = with_users(members).groupBy("genre").agg(*means).toDF("genre", *names.values())
+    centres = with_users.grouped(members).agg(*means).toDF("genre", *names.values())
     centres = materialize(centres)
     norms = centres.agg(*[F.sum(F.col(name) ** 2) for name in names.values()]).first()
     # The squared distance, less the user's own norm, which is the same for every centre.
@@ -97,7 +103,7 @@ def _regrouped(
         for (cluster, name), norm in zip(names.items(), norms)
     ]
     nearest = F.array_min(F.array(*choices))["cluster_id"].alias("cluster_id")
-    return materialize(with_genres(centres).groupBy("user_id").agg(nearest))
+    return materialize(with_genres.grouped(centres).agg(nearest).drop(BLOCK))
 
 
 def _seed_members(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
