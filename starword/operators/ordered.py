@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starword.operators.skew import Lanes
 from starword.runtime.scratch import materialize
+from starword.runtime.sizing import partitions_for
 
 Order = Sequence[str | Column]
 
@@ -62,12 +64,38 @@ def with_running_totals(
     return rows.join(F.broadcast(carried), _PIECE, "left").select(*df.columns, *totals)
 
 
-def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
+def consecutive_pairs(
+    df: DataFrame, keys: Sequence[str], order: Order, value: str, distinct: bool = False
+) -> DataFrame:
     """Each row's value beside ``next_<value>``, that of the following row of its group.
 
-    The last row of a group gives no pair, and neither does a row with a null key.
+    The last row of a group gives no pair, and neither does a row with a null key. With
+    ``distinct``, copies of a row count once. Only hot groups are sorted into ranges; the others
+    take a single shuffle. The input is read more than once.
     """
-    rows = _sort_into_ranges(df.dropna(subset=list(keys)), keys, order)
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if distinct else rows
+
+    rows = df.dropna(subset=list(keys))
+    if not keys:
+        return _pairs_across_ranges(once(rows), keys, order, value)
+    partitions = partitions_for(df.sparkSession, rows.count())
+    ordinary, hot = Lanes.measure(rows, keys, partitions).separate(rows)
+    following = F.lead(F.struct(value)).over(Window.partitionBy(*keys).orderBy(*order))
+    pairs = (
+        once(ordinary.repartition(partitions, *keys))
+        .withColumn("_next", following)
+        .where(F.col("_next").isNotNull())
+        .select(*keys, value, F.col("_next")[value].alias(f"next_{value}"))
+    )
+    if hot is None:
+        return pairs
+    return pairs.unionByName(_pairs_across_ranges(once(hot), keys, order, value))
+
+
+def _pairs_across_ranges(df: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
+    rows = _sort_into_ranges(df, keys, order)
     # Each range's first row is also lent to the range before it: one row for each partition.
     firsts = rows.where(F.col(_SEQUENCE) == F.shiftleft(F.col(_RANGE).cast("long"), _ROW_BITS))
     lent = firsts.withColumn(_RANGE, F.lag(_RANGE).over(Window.orderBy(_RANGE)))

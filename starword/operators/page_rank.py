@@ -3,15 +3,22 @@
 In each iteration every node gets an equal share of the random jumps and of the score that sits in
 dead ends. That share is carried as one more node, the pool, which links to all nodes and collects
 whatever flows into a dead end. So no separate pass has to total the dead ends.
+
+A node's links are kept in bundles, so that the join handles a row for each bundle, not each link.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starword.operators.graphs import iterate
-from starword.operators.joins import RepeatedLookup, lookup
+from starword.operators.joins import BLOCK_ROWS, RepeatedLookup, lookup
 from starword.operators.rows import union_shards
-from starword.runtime.scratch import materialize, spool
+from starword.runtime.scratch import spool
+
+# A node with more links gets several bundles, which different tasks can take.
+LINKS_PER_BUNDLE = 64
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -19,7 +26,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     ``nodes`` has every integer ``node`` at least once, and ``edges`` has ``node, to_node, weight``.
     """
-    edges = materialize(edges)
+    edges = spool(edges)
     nodes = spool(_with_weights(nodes, edges))
     num_nodes, num_dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
     equal_part = 1 / max(num_nodes, 1)
@@ -30,13 +37,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         nodes.select(*_node("node"), F.lit(equal_part).alias("score")),
         _one_row(nodes).select(*_pool(), F.lit(first_share).alias("score")),
     )
-    with RepeatedLookup(_links(nodes, edges, damping, equal_part), ["pool", "node"]) as outgoing:
+    bundles = spool(_bundles(nodes, edges, damping, num_nodes))
+    # Every task sends a subtotal to nearly every node, so the tasks are few and large.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(edges.count() / BLOCK_ROWS))
+    with RepeatedLookup(bundles, ["pool", "node"], tasks) as outgoing:
 
         def step(scores: DataFrame) -> DataFrame:
-            inflow = F.sum(F.col("score") * F.col("share"))
-            score = inflow + F.when(F.col("to_pool"), jumps).otherwise(0.0)
-            arrived = outgoing.join(scores).groupBy("to_pool", "to_node").agg(score)
-            return arrived.toDF("pool", "node", "score")
+            links = F.posexplode("targets").alias("link", "target")
+            flows = outgoing.join(scores).select("score", "shares", links)
+            is_pool = F.col("target").isNull()
+            inflow = F.sum(F.col("score") * F.col("shares")[F.col("link")])
+            score = inflow + F.when(is_pool, jumps).otherwise(0.0)
+            arrived = flows.groupBy("target").agg(score.alias("score"))
+            node = F.coalesce("target", F.lit(0))
+            return arrived.select(is_pool.alias("pool"), node.alias("node"), "score")
 
         scores = iterate(start, step, iterations).where(~F.col("pool"))
     return nodes.join(scores, "node").select("node", "in_weight", "score")
@@ -53,38 +68,53 @@ def _with_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum("in_weight"), F.lit(0)).alias("in_weight"),
             F.sum("out_weight").alias("out_weight"),
+            F.count("out_weight").alias("out_links"),
             F.sum("out_weight").isNull().alias("dead_end"),
         )
     )
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float, equal_part: float) -> DataFrame:
-    """The ``share`` of its score that each node, or the pool, passes to another in an iteration."""
-    weighted = lookup(edges, nodes.select("node", "out_weight"), ["node"])
-    passed_on = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    to_nodes = union_shards(
-        weighted.select(*_node("node"), *_node("to_node", "to_"), passed_on),
-        nodes.select(*_pool(), *_node("node", "to_"), F.lit(1.0).alias("share")),
-    )
+def _bundles(nodes: DataFrame, edges: DataFrame, damping: float, num_nodes: int) -> DataFrame:
+    """The ``shares`` of its score that a node, or the pool, passes to ``targets`` in an iteration.
 
-    # Whatever reaches a dead end in this iteration is handed out to all nodes in the next.
-    dead_ends = nodes.where("dead_end").select(F.col("node").alias("to_node"))
-    to_dead_ends = lookup(to_nodes, dead_ends, ["to_node"], "left_semi", hot_keys_from=edges)
-    handed_out = (F.col("share") * damping * equal_part).alias("share")
+    A null target is the pool.
+    """
+    nobody = F.lit(None).cast(nodes.schema["node"].dataType)
+
+    def bundled(links: DataFrame, share: Column, out_links: Column) -> DataFrame:
+        bundle = F.pmod(F.xxhash64("to_node"), F.ceil(out_links / LINKS_PER_BUNDLE))
+        entries = F.collect_list(F.struct("to_node", share.alias("share")))
+        # Whatever reaches a dead end in this iteration is handed out to all nodes in the next.
+        handed_out = F.sum(F.when(F.col("dead_end"), share)) * damping / max(num_nodes, 1)
+
+        def listed(field: str, for_pool: Column) -> Column:
+            with_pool = F.array_append(entries[field], for_pool)
+            return F.when(handed_out.isNull(), entries[field]).otherwise(with_pool)
+
+        lists = listed("to_node", nobody), listed("share", handed_out)
+        grouped = links.groupBy("pool", "node", bundle).agg(*lists)
+        return grouped.toDF("pool", "node", "bundle", "targets", "shares").drop("bundle")
+
+    dead_ends = spool(nodes.where("dead_end").select(F.col("node").alias("to_node"), "dead_end"))
+    sources = nodes.select(*_node("node"), "out_weight", "out_links")
+    marked = lookup(edges, dead_ends, ["to_node"], "left")
+    weighted = lookup(marked, sources, ["node"], hot_keys_from=edges)
+    to_all = nodes.select(*_pool(), F.col("node").alias("to_node"), "dead_end")
+    # Keeps the pool among the scores where there are no dead ends.
+    to_itself = F.array(nobody).alias("targets"), F.lit([0.0]).alias("shares")
     return union_shards(
-        to_nodes,
-        to_dead_ends.select("pool", "node", *_pool("to_"), handed_out),
-        # Keeps the pool among the scores where there are no dead ends.
-        _one_row(nodes).select(*_pool(), *_pool("to_"), F.lit(0.0).alias("share")),
+        bundled(weighted, damping * F.col("weight") / F.col("out_weight"), F.col("out_links")),
+        bundled(to_all, F.lit(1.0), F.lit(max(num_nodes, 1))),
+        _one_row(nodes).select(*_pool(), *to_itself),
     )
 
 
-def _node(column: str, prefix: str = "") -> list[Column]:
-    return [F.lit(False).alias(f"{prefix}pool"), F.col(column).alias(f"{prefix}node")]
+def _node(column: str) -> list[Column]:
+    return [F.lit(False).alias("pool"), F.col(column).alias("node")]
 
 
-def _pool(prefix: str = "") -> list[Column]:
-    return [F.lit(True).alias(f"{prefix}pool"), F.lit(0).alias(f"{prefix}node")]
+def _pool() -> list[Column]:
+    return [F.lit(True).alias("pool"), F.lit(0).alias("node")]
 
 
 def _one_row(df: DataFrame) -> DataFrame:

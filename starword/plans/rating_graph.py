@@ -48,8 +48,8 @@ def debiased_movie_scores(
 
 def movie_transitions(ratings: DataFrame) -> DataFrame:
     """How often, as ``weight``, users rated ``next_movie_id`` right after another ``movie_id``."""
-    visits = _visits(ratings).distinct()
-    steps = consecutive_pairs(visits, ["user_id"], ["ts", "movie_id"], "movie_id")
+    visits = _visits(ratings)
+    steps = consecutive_pairs(visits, ["user_id"], ["ts", "movie_id"], "movie_id", distinct=True)
     moves = steps.where(F.col("movie_id") != F.col("next_movie_id"))
     return moves.groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("weight"))
 
