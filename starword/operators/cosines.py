@@ -5,8 +5,12 @@ person sends each of their blocks one row: their scores from its first item on,
 One task multiplies out and adds up the pairs of a block, so no pair travels until it is known to
 have enough people in common. A hit has few items after it, and so does not crowd its block.
 
-A few busy people can make a great many pairs eligible. They bring their items' norms along, with
-which the task hands on only the best few of those pairs.
+A few busy people can make a great many pairs eligible. With the items' norms, the task hands on
+only the best few of those pairs.
+
+A list is sent many times over, so it leaves out what two small tables of fixed size tell every
+task: the most frequent scores, for which the list has codes, and the most popular items' norms.
+Other scores travel in full, and busy people bring the norms of their other items along.
 """
 
 import math
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starword.functions.sparse import best_of_each, spans
@@ -29,6 +33,10 @@ from starword.runtime.sizing import partitions_for
 
 PAIRS_PER_BLOCK = 4_000_000
 BUSY_ABOVE = 64
+# Every task gets the norms of at most so many items, which is about 1 MB.
+POPULAR_ITEMS = 100_000
+# As many as there are positive ``tinyint`` values.
+SCORE_CODES = 127
 # Cosines that agree to this many decimals are a tie, whatever order their terms were added in.
 DECIMALS = 9
 
@@ -51,15 +59,19 @@ def nearest_by_cosine(
     make_importable(spark)
     scores = spool(scores)
     items = _numbered_items(scores, min_common)
-    partitions = partitions_for(spark, scores.count())
-    lists = _lists(scores, items, busy_above, partitions)
+    rows, coded_scores = _count_and_frequent_scores(scores)
+    popular_norms, popular_above = _popular_norms(items)
+    partitions = partitions_for(spark, rows)
+    entries = _entries(scores, items, coded_scores, popular_above, partitions)
+    lists = _lists(entries, busy_above)
     pairs = lists.agg(F.sum(F.size("numbers") ** 2 / 2)).first()[0] or 0
     blocks = max(math.ceil(pairs / PAIRS_PER_BLOCK), partitions)
 
     def eligible_pairs(
         block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        sums, norms = _add_up(batches, block[0].as_py(), blocks)
+        sums, other_norms = _add_up(batches, block[0].as_py(), blocks, coded_scores)
+        norms = pa.concat_tables([popular_norms, other_norms]).sort_by("number")
         yield _contenders(sums, norms, k, min_common)
 
     sent = _to_blocks(lists, blocks).repartitionById(blocks, "block")
@@ -84,18 +96,67 @@ def _numbered_items(scores: DataFrame, min_common: int) -> DataFrame:
     return spool(number_rows(eligible, [], ["item"], "number"))
 
 
-def _lists(scores: DataFrame, items: DataFrame, busy_above: int, partitions: int) -> DataFrame:
-    """Each person's item ``numbers`` and ``scores``, rarest first; if busy, also the ``norms``."""
-    entry = F.struct("people", F.col("number").cast("int").alias("number"), "score", "norm")
-    norms = F.when(F.size("entries") > busy_above, F.col("entries.norm")).otherwise(F.array())
-    return spool(
+def _count_and_frequent_scores(scores: DataFrame) -> tuple[int, list[float]]:
+    """The number of rows, and the scores that get a code. Which they are affects only the speed."""
+    frequent = F.call_function("approx_top_k", F.col("score").cast("double"), F.lit(SCORE_CODES))
+    return tuple(scores.agg(F.count("*"), frequent["item"]).first())
+
+
+def _popular_norms(items: DataFrame) -> tuple[pa.Table, int]:
+    """The most popular items' ``number`` and ``norm``, and the most people any other item has."""
+    ranked = items.select(F.col("number").cast("int"), "norm", "people").orderBy(F.desc("people"))
+    top = ranked.limit(POPULAR_ITEMS + 1).toArrow()
+    popular_above = top["people"][-1].as_py() if len(top) > POPULAR_ITEMS else 0
+    return top.select(["number", "norm"]).slice(0, POPULAR_ITEMS), popular_above
+
+
+def _entries(
+    scores: DataFrame,
+    items: DataFrame,
+    coded_scores: list[float],
+    popular_above: int,
+    partitions: int,
+) -> DataFrame:
+    """Each person's ``entries``, rarest item first, if they have at least two.
+
+    A score's ``code`` is its place among the coded ones, or 0. A popular item's ``norm`` is null.
+    """
+    code = F.array_position(F.lit(coded_scores).cast("array<double>"), F.col("score"))
+    entry = F.struct(
+        "people",
+        F.col("number").cast("int").alias("number"),
+        code.cast("tinyint").alias("code"),
+        "score",
+        F.when(F.col("people") <= popular_above, F.col("norm")).alias("norm"),
+    )
+    return (
         lookup(scores, items, ["item"], partitions=partitions)
         .repartition(partitions, "person")
         .groupBy("person")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") > 1)
-        .select("entries.number", "entries.score", norms)
-        .toDF("numbers", "scores", "norms")
+    )
+
+
+def _lists(entries: DataFrame, busy_above: int) -> DataFrame:
+    """Each person's item ``numbers``, with ``codes`` if all scores have one and else ``scores``.
+
+    A busy person also has the ``norms`` of the items that come before the popular ones.
+    """
+
+    def only_if(condition: Column, values: Column) -> Column:
+        # Empty rather than null: Spark is very slow to pass runs of null arrays to Python.
+        return F.when(condition, values).otherwise(F.array())
+
+    is_coded = F.array_min("entries.code") > 0
+    is_busy = F.size("entries") > busy_above
+    return spool(
+        entries.select(
+            only_if(is_busy, F.array_compact("entries.norm")).alias("norms"),
+            only_if(~is_coded, F.col("entries.score")).alias("scores"),
+            only_if(is_coded, F.col("entries.code")).alias("codes"),
+            F.col("entries.number").alias("numbers"),
+        )
     )
 
 
@@ -109,26 +170,43 @@ def _to_blocks(lists: DataFrame, blocks: int) -> DataFrame:
     return placed.select("block", *rests)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], block: int, blocks: int) -> tuple[_Sums, pa.Table]:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], block: int, blocks: int, coded_scores: list[float]
+) -> tuple[_Sums, pa.Table]:
     """The sums of all pairs of a block, and each ``number`` whose ``norm`` came with the lists."""
     parts, waiting, norms = [], 0, []
     for batch in batches:
         numbers = batch["numbers"].flatten().to_numpy().astype(np.int64)
-        scores = batch["scores"].flatten().to_numpy()
         people = pc.list_parent_indices(batch["numbers"]).to_numpy()
+        scores = _scores_of(batch, people, coded_scores)
         own = np.flatnonzero(numbers % blocks == block)
         for span, later in spans(own + 1, people.searchsorted(people[own], "right") - own - 1):
             keys = numbers[own[span]] << _NUMBER_BITS | numbers[later]
             parts.append((keys, scores[own[span]] * scores[later], np.ones(len(keys), np.int64)))
             if (waiting := waiting + len(keys)) > PAIRS_PER_BLOCK:
                 parts, waiting = [_merged(parts)], 0
-        busy = batch.filter(pc.greater(pc.list_value_length(batch["norms"]), 0))
-        told = pa.table({"number": busy["numbers"].flatten(), "norm": busy["norms"].flatten()})
-        known = pa.concat_tables([*norms, told])
+        known = pa.concat_tables([*norms, _norms_of(batch)])
         norms = [known.take(np.unique(known["number"].to_numpy(), return_index=True)[1])]
     return _merged(parts), norms[0]
 
 
+def _scores_of(batch: pa.RecordBatch, people: np.ndarray, coded_scores: list[float]) -> np.ndarray:
+    """The score of every entry of the lists. ``people`` has the list that each entry is in."""
+    is_coded = batch["codes"].value_lengths().to_numpy()[people] > 0
+    scores = np.empty(len(people))
+    scores[is_coded] = np.array(coded_scores)[batch["codes"].flatten().to_numpy() - 1]
+    scores[~is_coded] = batch["scores"].flatten().to_numpy()
+    return scores
+
+
+def _norms_of(batch: pa.RecordBatch) -> pa.Table:
+    """Each ``norm`` that the lists bring, beside the ``number`` at the same place in its list."""
+    numbers, norms = batch["numbers"], batch["norms"]
+    steps = spans(numbers.offsets.to_numpy()[:-1], norms.value_lengths().to_numpy())
+    places = np.concatenate([positions for _, positions in steps])
+    return pa.table({"number": numbers.values.take(places), "norm": norms.flatten()})
+
+
 def _merged(parts: list[_Sums]) -> _Sums:
     keys, dots, common = map(np.concatenate, zip(*parts))
     order = keys.argsort()
@@ -146,6 +224,8 @@ def _contenders(sums: _Sums, norms: pa.Table, k: int, min_common: int) -> pa.Rec
     ends = a[judged], b[judged]
     norm_a, norm_b = (norm[numbers.searchsorted(end)] for end in ends)
     closeness = np.rint(dots[judged] / (norm_a * norm_b) * 10**DECIMALS)
+    # Scores so large that they overflow give NaN, which Spark ranks above every number.
+    closeness[np.isnan(closeness)] = np.inf
     for own, other in (ends, ends[::-1]):
         kept[judged[best_of_each(own, other, closeness, k)]] = True
     return pa.record_batch({"number": a, "other": b, "common": common, "dot": dots}).filter(kept)

@@ -1,12 +1,15 @@
-"""Pairs of movies are added up inside the tasks."""
+"""Pairs of movies are added up inside the tasks, from lists that travel light."""
 
 import math
 import random
 
+import pytest
+
+from starword.functions.numbers import RATING_SCALE
 from starword.operators import cosines
 from starword.plans.similarity import similar_movies
 from starword.sources.dataset import Dataset
-from tests.support import assert_matches_definition, frame
+from tests.support import assert_matches_definition, assert_same_rows, frame
 from tests.traffic import traffic_of
 
 
@@ -33,3 +36,50 @@ def test_the_size_of_a_block_changes_no_similarity(spark, odd_data, monkeypatch,
     monkeypatch.setattr(cosines, "PAIRS_PER_BLOCK", 1000)
     found = similar_movies(Dataset(spark, odd_data).ratings)
     assert_matches_definition(found, "similar_movies", odd_data)
+
+
+def test_the_copies_of_a_list_repeat_neither_full_scores_nor_popular_norms(spark, monkeypatch):
+    monkeypatch.setattr(cosines, "PAIRS_PER_BLOCK", 100_000)
+    draw = random.Random(1)
+    rows = [
+        (user, movie, draw.choice(RATING_SCALE), 0, 1)
+        for user in range(1000)
+        for movie in draw.sample(range(10_000), 100)
+    ]
+    moved = traffic_of(spark, lambda: similar_movies(frame(spark, rows, "ratings")).collect())
+    assert moved.bytes < 5 * 1000 * math.comb(100, 2)
+
+
+@pytest.mark.parametrize(("popular_items", "score_codes"), [(0, 1), (20, 6)])
+def test_which_norms_and_scores_are_left_out_changes_no_similarity(
+    spark, odd_data, monkeypatch, popular_items, score_codes
+):
+    monkeypatch.setattr(cosines, "POPULAR_ITEMS", popular_items)
+    monkeypatch.setattr(cosines, "SCORE_CODES", score_codes)
+    found = similar_movies(Dataset(spark, odd_data).ratings, busy_above=3)
+    assert_matches_definition(found, "similar_movies", odd_data)
+
+
+def test_incomplete_ratings_drop_and_repeats_are_averaged(spark):
+    incomplete = [(None, 1, 4.0), (1, None, 4.0), (1, 1, None), (1, 2, math.nan), (2, 2, math.inf)]
+    repeated = [(user, 1, rating) for user in range(5) for rating in (1.0, 1.0, 2.0)]
+    off_scale = [(user, 2, rating) for user, rating in enumerate([-70.1, 0.0, 0.0, 0.0, 0.0])]
+
+    def similar(rows):
+        return similar_movies(frame(spark, [(*row, 0, 1) for row in rows], "ratings"))
+
+    cosine = -1 / math.sqrt(5)
+    expected = [(1, 2, 5, cosine, 1), (2, 1, 5, cosine, 1)]
+    assert_same_rows(similar(incomplete + repeated + off_scale), expected)
+    assert_same_rows(similar(incomplete), [])
+    assert_same_rows(similar([]), [])
+
+
+def test_a_similarity_that_overflows_ranks_first(spark):
+    rows = [
+        (user, movie, 1e200 if movie in (0, 59) else 3.0, 0, 1)
+        for user in range(5)
+        for movie in range(60)
+    ]
+    overflown = similar_movies(frame(spark, rows, "ratings")).where("isnan(similarity)")
+    assert_same_rows(overflown, [(0, 59, 5, math.nan, 1), (59, 0, 5, math.nan, 1)])

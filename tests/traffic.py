@@ -1,4 +1,4 @@
-"""Counting the rows that Spark shuffles, from its event log."""
+"""Counting what Spark shuffles, from its event log."""
 
 import json
 import tempfile
@@ -14,6 +14,7 @@ NUM_RATINGS = 40_000
 class Traffic(NamedTuple):
     rows: int
     most_read_by_a_task: int
+    bytes: int
 
 
 def traffic_of(spark: SparkSession, action: Callable[[], object]) -> Traffic:
@@ -39,6 +40,7 @@ def traffic_of(spark: SparkSession, action: Callable[[], object]) -> Traffic:
     return Traffic(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
     )
 
 
