@@ -102,16 +102,19 @@ def current_movie_ratings(ratings: DataFrame, output: str, every: str | None = N
         movies = tallies.read().groupBy("movie_id").agg(*figures)
         return movies.toDF("movie_id", "num_users", "avg_rating", "changed_users")
 
-    changes = tally_changes(ratings, _vote_buckets(spark, join_path(output, "layout")))
+    changes = tally_changes(ratings, *_vote_buckets(spark, join_path(output, "layout")))
     return LiveResult([maintain(changes, tallies, tallies.merge, every)], read)
 
 
-def _vote_buckets(spark: SparkSession, path: str) -> int:
-    """The number of buckets. Like the partitions of the state, it is fixed at the first start."""
-    layout = AppendTable(spark, path, "buckets bigint")
+def _vote_buckets(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The numbers of buckets and of the state's partitions. Both are fixed at the first start."""
+    layout = AppendTable(spark, path, "buckets bigint, partitions int")
     buckets = F.lit(VOTE_BUCKETS_PER_PARTITION * shuffle_partitions(spark)).alias("buckets")
-    layout.append("first-start", spark.range(0, 1, numPartitions=1).select(buckets))
-    return layout.read().first().buckets
+    partitions = F.lit(spark.conf.get("spark.sql.shuffle.partitions")).alias("partitions")
+    layout.append("first-start", spark.range(0, 1, numPartitions=1).select(buckets, partitions))
+    fixed = layout.read().first()
+    # Earlier versions recorded only the buckets.
+    return fixed.buckets, fixed.partitions or fixed.buckets // VOTE_BUCKETS_PER_PARTITION
 
 
 def _pool_tallies(tallies: DataFrame) -> DataFrame:

@@ -31,23 +31,28 @@ _VOTE = np.dtype(
 TALLY_SCHEMA = "movie_id bigint, rating double, votes bigint, changed_users bigint"
 
 
-def tally_changes(ratings: DataFrame, buckets: int) -> DataFrame:
+def tally_changes(ratings: DataFrame, buckets: int, partitions: int) -> DataFrame:
     """By how much each batch changes the ``votes`` and ``changed_users`` of a movie and a rating.
 
     A replaced vote counts -1 for its old value and +1 for its new one. ``buckets`` has to stay the
-    same for as long as the stream's checkpoint is used.
+    same for as long as the stream's checkpoint is used. ``partitions`` is the number that the state
+    has; any other gives the same result, at the cost of a second shuffle.
     """
     make_importable(ratings.sparkSession)
+    # The columns with few values stand together, where the shuffle compresses them as one run.
     offers = attributed_ratings(ratings).select(
-        F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).alias("bucket"),
-        "user_id",
-        "movie_id",
         F.col("ts").isNotNull().alias("has_ts"),
-        F.coalesce("ts", F.lit(0)).alias("ts"),
-        "rating",
         F.lit(False).alias("changed"),
+        "rating",
+        "movie_id",
+        "user_id",
+        F.coalesce("ts", F.lit(0)).alias("ts"),
     )
-    by_bucket = offers.mapInPandas(_thin_out, offers.schema).groupBy("bucket")
+    # The bucket is worked out again after the shuffle instead of travelling with every vote.
+    # Spark sees that the rows already lie as its state does, and adds no second shuffle.
+    bucket = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets))
+    dealt = offers.mapInPandas(_thin_out, offers.schema).repartition(partitions, bucket)
+    by_bucket = dealt.withColumn("bucket", bucket).groupBy("bucket")
     return by_bucket.applyInPandasWithState(
         _update, TALLY_SCHEMA, "votes binary", "update", GroupStateTimeout.NoTimeout
     )
@@ -56,7 +61,7 @@ def tally_changes(ratings: DataFrame, buckets: int) -> DataFrame:
 def _thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Settle votes before the shuffle too, so that a flood from one user stays where it is."""
     for frame in frames:
-        yield pd.DataFrame(_winners(_as_votes(frame)))
+        yield pd.DataFrame(_winners(_as_votes(frame)))[frame.columns]
 
 
 def _update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -80,8 +85,8 @@ def _update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 
 def _as_votes(frame: pd.DataFrame) -> np.ndarray:
-    votes = np.empty(len(frame), _VOTE)
-    for name in _VOTE.names:
+    votes = np.zeros(len(frame), _VOTE)
+    for name in frame.columns:
         votes[name] = frame[name].to_numpy()
     return votes
 
