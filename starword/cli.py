@@ -93,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            _add_argument(command, parameter)
+            # Rows can be handed to a job only from Python.
+            if parameter.annotation != DataFrame | None:
+                _add_argument(command, parameter)
     return parser
 
 

all_review_reports_run: read and split the reviews once

Symptom: all_review_reports_run read 19.1 million rows for 500,000 review lines.
Fix: the text is split once into a table with a row per annotation, which feeds the export, the word counts and the labels in small splits; shared caches are filled before the reports start. A restart still counts from a finished export.
Effect: at 1 GB of input CPU 955 -> 878 s, shuffle 0.73 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 3.21 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5506 -> 3322 s, shuffle 4.29 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 119.19 -> 19.12 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 986 -> 835 s, shuffle 0.73 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 3.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,7 @@ from starword.operators.ranking import order_by_count
 from starword.plans import review_labels, review_words
 from starword.plans.review_labels import NEGATIVE, POSITIVE, filter_sentiment
 from starword.runtime.filesystem import check_paths, join_path, require_inputs
-from starword.runtime.scratch import materialize
+from starword.runtime.scratch import materialize, spooled_in_small_splits
 from starword.sources.sinks import (
     delimited_lines,
     is_published,
@@ -19,14 +19,24 @@ from starword.sources.sinks import (
 from starword.sources.text_files import read_reports, read_reviews, read_stopwords, read_words
 
 CLEAN_WORDS_FOLDER = "clean_words"
+# Parquet stores a word as a code of about two bytes. With an id and labels it takes about fifty.
+WORD_ROW_GROWTH = 25
 
 
 def clean_reviews(
-    spark: SparkSession, review_file: str, stopword_file: str, output: str
+    spark: SparkSession,
+    review_file: str,
+    stopword_file: str,
+    output: str,
+    *,
+    already_read: DataFrame | None = None,
 ) -> DataFrame:
-    """Write every word of every review, lowercased and without stop words, with its labels."""
+    """Write every word of every review, lowercased and without stop words, with its labels.
+
+    A caller in Python that has the rows of the review file can pass them as ``already_read``.
+    """
     check_paths(spark, [review_file, stopword_file], output)
-    write_delimited(_read_clean_words(spark, review_file, stopword_file), output)
+    write_delimited(_read_clean_words(spark, review_file, stopword_file, already_read), output)
     return read_words(spark, output)
 
 
@@ -110,11 +120,20 @@ def all_review_reports(
     """
     require_inputs(spark, review_file, stopword_file)
     words_folder = join_path(output, CLEAN_WORDS_FOLDER)
-    if not is_published(spark, words_folder):
-        clean_reviews(spark, review_file, stopword_file, words_folder)
+    reviews = read_reviews(spark, review_file)
+    if is_published(spark, words_folder):
+        return _write_missing_reports(reviews, read_words(spark, words_folder), output)
+
+    # With a row for each annotation, this table is far cheaper to read again than the export.
+    with spooled_in_small_splits(review_words.cut_into_tokens(reviews), WORD_ROW_GROWTH) as cut:
+        clean_reviews(spark, review_file, stopword_file, words_folder, already_read=cut)
+        words = _read_clean_words(spark, review_file, stopword_file, cut)
+        return _write_missing_reports(cut, words, output)
 
-    counts = review_words.word_counts(read_words(spark, words_folder), "sentiment", "category")
-    annotations = review_labels.distinct_annotations(read_reviews(spark, review_file))
+
+def _write_missing_reports(reviews: DataFrame, words: DataFrame, output: str) -> DataFrame:
+    counts = review_words.word_counts(words, "sentiment", "category")
+    annotations = review_labels.distinct_annotations(reviews)
     statistics = _statistics(annotations, counts, review_words.FREQUENT_ABOVE)
     reports = {
         **{name: delimited_lines(df) for name, df in statistics.items()},
@@ -122,13 +141,17 @@ def all_review_reports(
         **_sentiment_word_reports(review_words.top_sentiment_words(counts)),
         "related_words": _top_word_lines(review_words.top_related_words(counts)),
     }
-    write_outputs(unfinished(reports, output), output, shared=[counts, annotations])
-    return read_reports(spark, output, list(reports))
+    missing = unfinished(reports, output)
+    needed = {counts if name.endswith("words") else annotations for name in missing}
+    write_outputs(missing, output, shared=list(needed))
+    return read_reports(reviews.sparkSession, output, list(reports))
 
 
-def _read_clean_words(spark: SparkSession, review_file: str, stopword_file: str) -> DataFrame:
-    reviews, stopwords = read_reviews(spark, review_file), read_stopwords(spark, stopword_file)
-    return review_words.clean_review_tokens(reviews, stopwords)
+def _read_clean_words(
+    spark: SparkSession, review_file: str, stopword_file: str, already_read: DataFrame | None = None
+) -> DataFrame:
+    reviews = read_reviews(spark, review_file) if already_read is None else already_read
+    return review_words.clean_review_tokens(reviews, read_stopwords(spark, stopword_file))
 
 
 def _statistics(reviews: DataFrame, words: DataFrame, threshold: int) -> dict[str, DataFrame]:

@@ -25,9 +25,18 @@ STATISTICS = ("category", "aspect", "words")
 SHORT_LIST_BYTES = 64 * 1024
 
 
+def cut_into_tokens(reviews: DataFrame) -> DataFrame:
+    """Make each ``review`` the array of its tokens.
+
+    ``split_reviews`` takes such rows too, so a job that stores them cuts each text only once.
+    """
+    return reviews.withColumn("review", text.tokens(F.col("review")))
+
+
 def split_reviews(reviews: DataFrame) -> DataFrame:
     """Replace ``review`` by ``word``, with one row for each piece of the lowercased text."""
-    word = F.explode(text.pieces(F.col("review"))).alias("word")
+    is_cut = ("review", "array<string>") in reviews.dtypes
+    word = F.explode(F.col("review") if is_cut else text.pieces(F.col("review"))).alias("word")
     return reviews.select(*[word if name == "review" else name for name in reviews.columns])
 
 

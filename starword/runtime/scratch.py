@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -10,7 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starword.runtime.filesystem import join_path, make_temporary_folder
-from starword.runtime.session import is_single_machine
+from starword.runtime.session import is_single_machine, with_setting
+from starword.runtime.sizing import split_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +55,20 @@ def spool(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def spooled_in_small_splits(df: DataFrame, growth: int) -> Iterator[DataFrame]:
+    """``spool`` rows for a block whose actions expand them to ``growth`` times their stored size.
+
+    In the block the session cuts files that much finer, so a task has no more to do than usual.
+    """
+    spark = df.sparkSession
+    size = str(math.ceil(split_bytes(spark) / growth))
+    with with_setting(spark, "parquet.block.size", size):
+        rows = spool(df)
+    with with_setting(spark, "spark.sql.files.maxPartitionBytes", size):
+        yield rows
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a block. This leaves no files behind, which suits streams."""

@@ -60,6 +60,20 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """For the time of a block, give a setting a value, whether or not it has one."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -88,6 +88,8 @@ def write_outputs(
     with ExitStack() as caches:
         for df in shared:
             caches.enter_context(cached(df))
+        # Every write that finds a cache empty would start a job of its own to fill it.
+        run_together(spark, [df.write.format("noop").mode("append").save for df in shared])
         run_together(spark, [partial(write_lines, lines, path) for path, lines in targets.items()])
 
 

@@ -1,16 +1,21 @@
 """Jobs read their input once, and an update never opens a file that it has applied."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from starword.jobs import review_reports, upkeep
 from starword.plans.review_words import review_statistics
 from starword.queries.ratings import rating_shard_audit
+from starword.runtime.scratch import spooled_in_small_splits
 from starword.sources.dataset import SCHEMAS
 from starword.sources.text_files import read_reviews
-from tests.support import arrow_table, assert_same_rows, frame, physical_plan, write_text
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan, tuples, write_text
+from tests.traffic import traffic_of
 
 
 def test_the_shard_audit_scans_the_ratings_once(spark, small_data):
@@ -41,6 +46,51 @@ def test_cleaned_words_come_back_from_the_output_exactly(spark, tmp_path):
     assert_same_rows(words, [("\ufeff1", word, None, "X", None) for word in "ab"])
 
 
+def test_all_review_reports_do_not_read_their_word_export_back(spark, tmp_path):
+    lines = [f"{number};{'pool bar the ' * 50};C;A;positive" for number in range(200)]
+    reviews = write_text(tmp_path / "reviews.txt", lines)
+    stopwords = write_text(tmp_path / "stop.txt", ["the"])
+    paths = reviews, stopwords, str(tmp_path / "out")
+    moved = traffic_of(spark, lambda: review_reports.all_review_reports(spark, *paths))
+    assert moved.rows_scanned < 5 * len(lines)
+
+
+@pytest.mark.parametrize(
+    ("lines", "related_words"),
+    [
+        (
+            # Made-up annotations: repeated, without an id, a text or labels, and with extra fields.
+            ["", "\ufeff1;Pool, the (pool);C;A;positive", *["2;bar;C;A;negative;x"] * 2]
+            + [";spa;C;A;negative", "3;;D;A;positive", "4;the;D", "5;gym", ";;;;", "6"],
+            [";gym;1", "C;bar;2", "C;pool;2", "C;spa;0"],
+        ),
+        ([], []),
+    ],
+    ids=["odd", "empty"],
+)
+def test_an_unbroken_run_reports_what_a_restart_finds_in_the_export(
+    spark, tmp_path, lines, related_words
+):
+    inputs = write_text(tmp_path / "reviews.txt", lines), write_text(tmp_path / "stop.txt", ["the"])
+    unbroken, restarted = tmp_path / "unbroken", tmp_path / "restarted"
+    rows = sorted(tuples(review_reports.all_review_reports(spark, *inputs, str(unbroken))))
+    assert [line for report, _, line in rows if report == "related_words"] == related_words
+    shutil.copytree(unbroken / "clean_words", restarted / "clean_words")
+    assert_same_rows(review_reports.all_review_reports(spark, *inputs, str(restarted)), rows)
+
+
+@pytest.mark.parametrize("chosen", [None, "64m"])
+def test_rows_that_will_grow_are_read_in_small_splits_for_the_time_of_a_block(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if chosen:
+        session.conf.set(setting, chosen)
+    numbers = session.range(0, 100_000, numPartitions=1).select(F.xxhash64("id").alias("number"))
+    with spooled_in_small_splits(numbers, growth=2000) as rows:
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_an_update_of_the_totals_opens_only_new_files(spark, tmp_path):
     def deliver(shard: int, rating: float) -> Path:
         file = tmp_path / "my data" / "ratings.parquet" / f"{shard}.parquet"

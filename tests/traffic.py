@@ -1,4 +1,4 @@
-"""Counting what Spark shuffles, from its event log."""
+"""Counting what Spark shuffles and scans, from its event log."""
 
 import json
 import tempfile
@@ -15,6 +15,7 @@ class Traffic(NamedTuple):
     rows: int
     most_read_by_a_task: int
     bytes: int
+    rows_scanned: int
 
 
 def traffic_of(spark: SparkSession, action: Callable[[], object]) -> Traffic:
@@ -41,6 +42,7 @@ def traffic_of(spark: SparkSession, action: Callable[[], object]) -> Traffic:
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
     )
 
 
