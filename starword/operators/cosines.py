@@ -62,8 +62,7 @@ def nearest_by_cosine(
     rows, coded_scores = _count_and_frequent_scores(scores)
     popular_norms, popular_above = _popular_norms(items)
     partitions = partitions_for(spark, rows)
-    entries = _entries(scores, items, coded_scores, popular_above, partitions)
-    lists = _lists(entries, busy_above)
+    lists = _lists(_entries(scores, items, popular_above, partitions), coded_scores, busy_above)
     pairs = lists.agg(F.sum(F.size("numbers") ** 2 / 2)).first()[0] or 0
     blocks = max(math.ceil(pairs / PAIRS_PER_BLOCK), partitions)
 
@@ -110,25 +109,10 @@ def _popular_norms(items: DataFrame) -> tuple[pa.Table, int]:
     return top.select(["number", "norm"]).slice(0, POPULAR_ITEMS), popular_above
 
 
-def _entries(
-    scores: DataFrame,
-    items: DataFrame,
-    coded_scores: list[float],
-    popular_above: int,
-    partitions: int,
-) -> DataFrame:
-    """Each person's ``entries``, rarest item first, if they have at least two.
-
-    A score's ``code`` is its place among the coded ones, or 0. A popular item's ``norm`` is null.
-    """
-    code = F.array_position(F.lit(coded_scores).cast("array<double>"), F.col("score"))
-    entry = F.struct(
-        "people",
-        F.col("number").cast("int").alias("number"),
-        code.cast("tinyint").alias("code"),
-        "score",
-        F.when(F.col("people") <= popular_above, F.col("norm")).alias("norm"),
-    )
+def _entries(scores: DataFrame, items: DataFrame, popular_above: int, partitions: int) -> DataFrame:
+    """Each person's two or more ``entries``, rarest first. A popular item's ``norm`` is null."""
+    norm = F.when(F.col("people") <= popular_above, F.col("norm")).alias("norm")
+    entry = F.struct("people", F.col("number").cast("int").alias("number"), "score", norm)
     return (
         lookup(scores, items, ["item"], partitions=partitions)
         .repartition(partitions, "person")
@@ -138,23 +122,27 @@ def _entries(
     )
 
 
-def _lists(entries: DataFrame, busy_above: int) -> DataFrame:
+def _lists(entries: DataFrame, coded_scores: list[float], busy_above: int) -> DataFrame:
     """Each person's item ``numbers``, with ``codes`` if all scores have one and else ``scores``.
 
-    A busy person also has the ``norms`` of the items that come before the popular ones.
+    A code is a place among the coded scores, from 1. A busy person also has the ``norms`` of the
+    items that come before the popular ones.
     """
 
+    def code_of(score: Column) -> Column:
+        return F.array_position(F.lit(coded_scores).cast("array<double>"), score).cast("tinyint")
+
     def only_if(condition: Column, values: Column) -> Column:
         # Empty rather than null: Spark is very slow to pass runs of null arrays to Python.
         return F.when(condition, values).otherwise(F.array())
 
-    is_coded = F.array_min("entries.code") > 0
+    is_coded = F.array_min("codes") > 0
     is_busy = F.size("entries") > busy_above
     return spool(
-        entries.select(
+        entries.withColumn("codes", F.transform("entries.score", code_of)).select(
             only_if(is_busy, F.array_compact("entries.norm")).alias("norms"),
             only_if(~is_coded, F.col("entries.score")).alias("scores"),
-            only_if(is_coded, F.col("entries.code")).alias("codes"),
+            only_if(is_coded, F.col("codes")).alias("codes"),
             F.col("entries.number").alias("numbers"),
         )
     )
